@@ -21,6 +21,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def record(names: Iterable[str]) -> Column:
+    """The named columns as one struct."""
+    return F.expr(f"struct({', '.join(map(quoted, names))})")
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Raise `ValueError` unless `df` has all of these columns."""
     known = df.columns

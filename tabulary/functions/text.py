@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabulary.functions.columns import ColumnOrName, column
+from tabulary.functions.columns import ColumnOrName, column, constant_array
 
 # The ways in which hand-kept files say that a value is missing.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
@@ -16,7 +16,7 @@ UNKNOWN = "-"
 def null_if_marker(text: ColumnOrName, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Null for text that is exactly a missing-value marker. Nothing is trimmed."""
     text = column(text)
-    return F.when(~text.isin(*markers), text)
+    return F.when(~F.array_contains(constant_array(markers, "string"), text), text)
 
 
 def canonical_place(place: ColumnOrName, token: str = "London") -> Column:

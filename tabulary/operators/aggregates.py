@@ -1,13 +1,13 @@
-"""Grouped counts, means and pivots. Unless stated otherwise, rows with a missing key are left out."""
+"""Grouped counts, means and pivots. Rows with a missing key are left out unless stated."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.functions.columns import column, quoted, require_columns
+from tabulary.functions.columns import column, quoted, record, require_columns
 from tabulary.operators.joins import attach
-from tabulary.operators.projections import drop_incomplete, nulls_for_nan
+from tabulary.operators.projections import drop_incomplete, nulls_for_nan, select_fields
 
 MAX_PIVOT_COLUMNS = 10_000
 
@@ -88,11 +88,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], choose) -> DataFrame:
     # An aggregate, unlike a window, reduces a hot key in every task before the shuffle.
-    rest = F.struct(*(quoted(name) for name in df.columns if name not in keys))
-    chosen = choose(rest, F.struct(*map(quoted, order))).alias("_row")
-    groups = [quoted(key) for key in keys]
-    rows = df.groupBy(*groups).agg(chosen).select(*groups, "_row.*")
-    return rows.select(*map(quoted, df.columns))
+    rest = [name for name in df.columns if name not in keys]
+    rows = df.groupBy(*map(quoted, keys)).agg(choose(record(rest), record(order)).alias("_row"))
+    return select_fields(rows.selectExpr("*", "_row.*"), df.columns)
 
 
 def superseding_rows(
@@ -102,7 +100,7 @@ def superseding_rows(
 
     Merging these rows gives the same table however the input is cut into batches or repeated.
     """
-    rank = F.struct(*map(quoted, order))
+    rank = record(order)
     held = stored.select(*map(quoted, keys), rank.alias("_stored_rank"))
     return (
         attach(last_per_key(incoming, keys, order), held, keys)

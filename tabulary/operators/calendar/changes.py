@@ -22,7 +22,6 @@ from tabulary.operators.calendar.events import (
 from tabulary.operators.calendar.ids import free_ids
 from tabulary.operators.calendar.slots import admit_in_order
 from tabulary.operators.calendar.validation import validate_events
-from tabulary.operators.joins import attach
 from tabulary.operators.ranking import with_row_number, with_running_total
 from tabulary.scratch import materialise
 from tabulary.sources.store import DELETED
@@ -59,7 +58,7 @@ def insert_events(events: DataFrame, requests: DataFrame) -> Changes:
     queue = with_row_number(
         admitted, REQUEST_ORDER, ["calendar_id"], keep=["calendar_id", "request_id"]
     )
-    assigned = queue.join(free_ids(events, queue), ["calendar_id", "row_no"]).select(
+    assigned = queue.join(free_ids(events, valid), ["calendar_id", "row_no"]).select(
         "request_id", F.col("free_id").alias("event_id")
     )
     is_created = F.col("event_id").isNotNull()

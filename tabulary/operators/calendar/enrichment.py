@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.functions.dates import is_weekend, parse_date
+from tabulary.functions.dates import format_clock, format_date, is_weekend, parse_date
 from tabulary.functions.documents import to_document
 from tabulary.functions.links import event_link, neighbour_link
 from tabulary.functions.text import UNKNOWN
-from tabulary.operators.calendar.events import EVENT_KEY, scheduled
+from tabulary.operators.calendar.events import EVENT_KEY, lookup_events, scheduled
 from tabulary.operators.forecasts import forecast_asof
 from tabulary.operators.holidays import holiday_lookup
 from tabulary.operators.ranking import with_neighbours
@@ -72,6 +72,26 @@ def event_outlook(
     return with_day_marks(totals, holidays).select(*keys, "weekend", "holiday", *measures)
 
 
+def event_responses(requests: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Answer each request to read one event with its `enrich_events` row as a nested `document`.
+
+    The document is null where the calendar has no such scheduled event.
+    """
+    layout = {
+        "id": "event_id",
+        "name": "event_name",
+        "date": format_date("event_date"),
+        "from": format_clock("start_min"),
+        "to": format_clock("end_min"),
+        "location": "locations",
+        "description": "description",
+        "_metadata": {name: name for name in (*WEATHER, "weekend", "holiday")},
+        "_links": {side: {"href": f"{side}_href"} for side in ("self", "previous", "next")},
+    }
+    document = F.when(F.col("is_found"), to_document(layout)).alias("document")
+    return lookup_events(requests, enriched).select("request_id", "is_found", document)
+
+
 def event_documents(stored: DataFrame) -> DataFrame:
     """Each stored event, as the client typed it, as a nested `document` beside its calendar."""
     layout = {

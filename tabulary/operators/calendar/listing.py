@@ -9,7 +9,7 @@ from tabulary.functions.geo import location_suburb
 from tabulary.functions.links import next_page_link, page_link
 from tabulary.functions.numbers import quotient
 from tabulary.operators.calendar.events import EVENT_KEY, distinct_requests, with_event_count
-from tabulary.operators.joins import attach
+from tabulary.operators.joins import attach, broadcast_if_few
 from tabulary.operators.ranking import explode_range, with_row_number
 from tabulary.operators.sorting import require_page_size
 from tabulary.scratch import materialise
@@ -89,7 +89,9 @@ def _rank_under_orderings(events: DataFrame, orderings: DataFrame) -> DataFrame:
     The n-th item of an ordering fills either the n-th ascending or the n-th descending sort key,
     with text that sorts like the field, and leaves the other null.
     """
-    sortable = {field: F.col(name).cast("string") for field, name in FIELDS.items() if field != "id"}
+    items = F.split("ordering", ",")
+    ordering_count, most_items = orderings.agg(F.count("*"), F.max(F.size(items))).first()
+    sortable = {f: F.col(name).cast("string") for f, name in FIELDS.items() if f != "id"}
     sortable |= {field: F.lpad(sortable[field], 4, "0") for field in ("from", "to")}
     by_field = F.create_map(*(part for f, text in sortable.items() for part in (F.lit(f), text)))
 
@@ -98,15 +100,15 @@ def _rank_under_orderings(events: DataFrame, orderings: DataFrame) -> DataFrame:
         return F.struct(F.when(ascending, text).alias("up"), F.when(~ascending, text).alias("down"))
 
     order = []
-    for place in range(len(sortable)):
+    for place in range((most_items or 1) - 1):
         keys = F.get("keys", place)
         order += [keys["up"].asc_nulls_last(), keys["down"].desc_nulls_last()]
     ids_descend = F.col("ordering").endswith("-id")
     order.append(F.when(ids_descend, F.bitwise_not("event_id")).otherwise(F.col("event_id")))
 
-    copies = attach(events, orderings, ["calendar_id"], "inner")
+    copies = attach(events, broadcast_if_few(orderings, ordering_count), ["calendar_id"], "inner")
     return with_row_number(
-        copies.withColumn("keys", F.transform(F.split("ordering", ","), keys_of)),
+        copies.withColumn("keys", F.transform(items, keys_of)),
         order,
         ["calendar_id", "ordering"],
         name="position",

@@ -67,7 +67,7 @@ def replay_requests(events: DataFrame, requests: DataFrame, wave_size: int = WAV
         decisions = waves.decide_in_turn(tracked, pending, wave_size, -(-longest // wave_size))
 
     decided = decisions.select(
-        "request_id", "turn", "outcome", F.col("event_id").alias("decided_id"), *_TRACKED
+        "request_id", "outcome", F.col("event_id").alias("decided_id"), *_TRACKED
     )
     answered = materialise(
         asked.drop(*_TRACKED)
@@ -124,8 +124,9 @@ class _Waves:
         addressed = events.join(keys, list(EVENT_KEY), "left_semi")
         bystanders = events.join(keys, list(EVENT_KEY), "left_anti")
         days = requests.select(*DAY).union(addressed.select(*DAY)).distinct()
-        nearby = attach(bystanders, broadcast_if_few(days, 2 * self.request_count), DAY, "left_semi")
-        steps = [_steps(requests), _steps(addressed, "EVENT"), _steps(longest_slots(nearby), "BUSY")]
+        days = broadcast_if_few(days, 2 * self.request_count)
+        busy = longest_slots(attach(bystanders, days, DAY, "left_semi"))
+        steps = [_steps(requests), _steps(addressed, "EVENT"), _steps(busy, "BUSY")]
         if self.needs_ids:
             unused = free_ids(events, requests.where(F.col("verb") == "POST"))
             steps.append(_steps(unused.withColumnRenamed("free_id", "event_id"), "FREE"))
@@ -152,7 +153,8 @@ class _Waves:
             events = self.calendars_of(asked, events)
             self.decide(events, asked).write.parquet(f"{folder}/decided/wave={wave}")
             decided = spark.read.parquet(f"{folder}/decided/wave={wave}")
-            last = last_per_key(decided.where(F.col("outcome").isin(*ACCEPTED)), EVENT_KEY, ["turn"])
+            accepted = decided.where(F.col("outcome").isin(*ACCEPTED))
+            last = last_per_key(accepted, EVENT_KEY, ["turn"])
             changed = last.select(*events.columns, (F.col("outcome") == "deleted").alias(DELETED))
             events = Changes(decided, changed).applied_to(events)
         return spark.read.parquet(f"{folder}/decided")
@@ -168,7 +170,8 @@ def _steps(rows: DataFrame, fact: str | None = None) -> DataFrame:
     def coded(name: str, number: Column) -> Column:
         if name not in present:
             return F.lit(INVALID)
-        return F.when(given(f"sets_{name}", True), F.coalesce(number, F.lit(INVALID))).otherwise(KEEP)
+        is_set = given(f"sets_{name}", True)
+        return F.when(is_set, F.coalesce(number, F.lit(INVALID))).otherwise(KEEP)
 
     return rows.select(
         "calendar_id",

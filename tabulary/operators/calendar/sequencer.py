@@ -7,7 +7,9 @@ requests can touch. What is left is bookkeeping on a bounded number of rows.
 import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import count
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,37 +55,47 @@ class _Event(NamedTuple):
     event_name: str | None = None
 
     def minutes(self) -> int:
-        """One bit for each minute covered; none if the slot is invalid."""
+        """The minutes covered; none if the slot is invalid."""
         is_valid = self.day != INVALID and 0 <= self.start_min < self.end_min
-        return (1 << self.end_min) - (1 << self.start_min) if is_valid else 0
+        return _minutes(self.start_min, self.end_min) if is_valid else 0
 
 
 _NOTHING = _Event()
 _Decision = tuple[str, int | None, _Event]
 
 
+def _minutes(start: int, end: int) -> int:
+    """One bit for each minute of a slot."""
+    return (1 << end) - (1 << start)
+
+
+def _event_of(step: Step) -> _Event:
+    return _Event(step.day, step.start_min, step.end_min, step.event_name)
+
+
 class _Calendar:
     """The booked minutes, addressed events and free ids of one calendar."""
 
     def __init__(self):
-        # Stored events may overlap, so minutes are counted, not just marked: bit m of a day's
-        # n-th integer is the n-th binary digit of the number of events covering minute m.
+        # Per day, the minutes of the events that no request addresses.
+        self.fixed: dict[int, int] = defaultdict(int)
+        # The other events can leave and may overlap, so their minutes are counted: bit m of a
+        # day's n-th integer is the n-th binary digit of the number of events covering minute m.
         self.days: dict[int, list[int]] = defaultdict(list)
         self.events: dict[int, _Event] = {}
         self.free_ids: list[int] = []
 
     def take(self, step: Step) -> _Decision | None:
         """Decide a request, or note a fact and return nothing."""
-        given = _Event(step.day, step.start_min, step.end_min, step.event_name)
         match step.verb:
             case "BUSY":
-                self._count(given, booked=True)
+                self.fixed[step.day] |= _minutes(step.start_min, step.end_min)
             case "EVENT":
-                self._add(step.event_id, given)
+                self._add(step.event_id, _event_of(step))
             case "FREE":
                 heapq.heappush(self.free_ids, step.event_id)
             case "POST":
-                return self._create(given)
+                return self._create(_event_of(step))
             case _ if step.event_id not in self.events:
                 return "not_found", step.event_id, _NOTHING
             case "PUT":
@@ -127,8 +139,8 @@ class _Calendar:
         return fault or ("overlap" if self._overlaps(event) else None)
 
     def _overlaps(self, event: _Event) -> bool:
-        minutes = event.minutes()
-        return any(digit & minutes for digit in self.days[event.day])
+        taken = reduce(or_, self.days[event.day], self.fixed[event.day])
+        return bool(taken & event.minutes())
 
     def _add(self, event_id: int, event: _Event) -> None:
         self.events[event_id] = event

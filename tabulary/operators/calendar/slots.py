@@ -165,7 +165,8 @@ def admit_in_order(
         return F.exists(taken, lambda other: overlaps(slot, other)).eqNullSafe(True)
 
     def admit(admitted: Column, slot: Column) -> Column:
-        return F.when(is_blocked(slot, admitted), admitted).otherwise(F.array_append(admitted, slot))
+        extended = F.array_append(admitted, slot)
+        return F.when(is_blocked(slot, admitted), admitted).otherwise(extended)
 
     queue = F.col("queue")
     if booked is not None:

@@ -34,15 +34,16 @@ def event_totals(events: DataFrame, today: dt.date) -> DataFrame:
     def count_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("event_count")).otherwise(0))
 
-    days = F.sort_array(F.collect_list(F.struct(date, format_date(date).alias("text"), "event_count")))
+    in_this_month = F.trunc(date, "month") == today.replace(day=1)
+    day = F.struct(date, format_date(date).alias("text"), "event_count")
     return (
         daily_totals(events)
         .groupBy("calendar_id")
         .agg(
             F.sum("event_count").alias("total"),
             count_where(date.between(today, sunday)).alias("total_current_week"),
-            count_where(F.trunc(date, "month") == today.replace(day=1)).alias("total_current_month"),
-            days.alias("days"),
+            count_where(in_this_month).alias("total_current_month"),
+            F.sort_array(F.collect_list(day)).alias("days"),
         )
         .withColumn("per_day", F.to_json(F.map_from_arrays("days.text", "days.event_count")))
         .drop("days")

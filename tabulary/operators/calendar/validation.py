@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulary.functions.columns import all_of
 from tabulary.functions.dates import parse_clock, parse_date
-from tabulary.functions.documents import elements, is_number, is_string, members, parse_json
+from tabulary.functions.documents import is_number, is_string, read_json
 from tabulary.operators.calendar.events import SLOT, distinct_requests, slot_fault
 from tabulary.operators.projections import with_fields_of
 from tabulary.sources.layouts import LOCATIONS
@@ -26,6 +26,9 @@ UNCHANGED = "-"
 QUARANTINE = ("request_id", "calendar_id", "received_at", "payload", "reject_reason")
 
 _PARSERS = {"date": parse_date, "from": parse_clock, "to": parse_clock}
+# Variants keep each value's JSON type, and tell a JSON null from an absent property.
+_BODY = "struct<" + ",".join(f"`{name}`:variant" for name in (*PROPERTIES, "id")) + ">"
+_ADDRESSES = "array<struct<" + ",".join(f"{name}:variant" for name in ADDRESS_PROPERTIES) + ">>"
 
 
 def read_payloads(requests: DataFrame) -> DataFrame:
@@ -55,13 +58,13 @@ def read_payloads(requests: DataFrame) -> DataFrame:
     def is_allowed(name: Column) -> Column:
         return name.isin(*PROPERTIES) | (is_update & (name == "id"))
 
-    given_id = body["id"]
+    given_id, names = body["id"], F.json_object_keys("payload")
     same_id = is_number(given_id) & (given_id.try_cast("decimal(38,18)") == F.col("event_id"))
     checks = {
         "fault": F.when(~all_of(type_checks), "bad_type").when(
             is_update & given_id.isNotNull() & ~same_id.eqNullSafe(True), "id_changed"
         ),
-        "stray_property": F.when(~F.forall(F.map_keys(body), is_allowed), "unknown_property"),
+        "stray_property": F.when(~F.forall(names, is_allowed), "unknown_property"),
     }
     added = {**values, **flags, **checks}
     fields = F.struct(*(value.alias(name) for name, value in added.items()))
@@ -80,7 +83,7 @@ def requested_slots(requests: DataFrame) -> DataFrame:
 
 
 def _with_body(requests: DataFrame) -> DataFrame:
-    return with_fields_of(requests, F.struct(members(parse_json("payload")).alias("_body")))
+    return with_fields_of(requests, F.struct(read_json("payload", _BODY).alias("_body")))
 
 
 def _string(value: Column) -> Column:
@@ -92,7 +95,7 @@ def _is_address_list(value: Column) -> Column:
         texts = (fields[name].isNull() | is_string(fields[name]) for name in ADDRESS_PROPERTIES)
         return fields.isNotNull() & all_of(texts)
 
-    return F.forall(F.transform(elements(value), members), is_address).eqNullSafe(True)
+    return F.forall(value.try_cast(_ADDRESSES), is_address).eqNullSafe(True)
 
 
 def creation_fault() -> Column:

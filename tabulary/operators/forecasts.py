@@ -57,10 +57,11 @@ def flatten_forecast(docs: DataFrame, product: str) -> DataFrame:
     if product not in _PRODUCTS:
         raise ValueError(f"Unknown forecast product {product!r}; choose from {list(_PRODUCTS)}")
     step_type, fields = _PRODUCTS[product]
+    steps = F.posexplode(forecast_steps(step_type)).alias("step_no", "step")
     return (
         docs.where(F.col("product") == product)
         .dropDuplicates(["fetch_id"])
-        .select("fetch_id", F.posexplode(forecast_steps(step_type)).alias("step_no", "step"), *POINT)
+        .select("fetch_id", steps, *POINT)
         .withColumns(fields(F.col("step")))
         .drop("step")
     )

@@ -13,7 +13,7 @@ MAX_BROADCAST_KEYS = 500_000
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a table of fixed-width keys for broadcast if its `count` of rows is within the limit."""
+    """Mark a table of short keys for broadcast if its `count` of rows is within the limit."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 

@@ -34,8 +34,10 @@ class KdTree:
             self._extents[node] = floor[axis], ceiling[axis]
             if cut < np.inf and 2 * node < len(self.cuts):
                 above, on_axis = points[:, axis] > cut, np.arange(len(low)) == axis
-                pending.append((2 * node, points[~above], floor, np.where(on_axis, cut, ceiling)))
-                pending.append((2 * node + 1, points[above], np.where(on_axis, cut, floor), ceiling))
+                pending += [
+                    (2 * node, points[~above], floor, np.where(on_axis, cut, ceiling)),
+                    (2 * node + 1, points[above], np.where(on_axis, cut, floor), ceiling),
+                ]
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that holds each point."""

@@ -83,7 +83,7 @@ def _prediction(model: LinearModel | None) -> Column:
 def _factors(
     df: DataFrame, features: Sequence[str], label: str, part: Column
 ) -> dict[int, np.ndarray]:
-    """For each part, a few rows with the same inner products as its columns (1, features, label)."""
+    """Per part, a few rows whose columns (1, features, label) have the part's inner products."""
     values = F.array_prepend(feature_vector([*features, label]), 1.0)
     merged = (
         df.select(part.alias("part"), values.alias("values"))

@@ -85,8 +85,9 @@ def trend_confidence_band(
     )
     spread = F.sort_array(F.zip_with("shifts", "tilts", lambda shift, tilt: shift + tilt * run))
     tail = (1 - confidence) / 2
+    positions = rows.select("group", "x").distinct()
     return (
-        attach(rows.select("group", "x").distinct(), lines.join(deviations, "group"), ["group"], "inner")
+        attach(positions, lines.join(deviations, "group"), ["group"], "inner")
         .withColumn("spread", spread)
         .select(
             F.col("group").alias(group),

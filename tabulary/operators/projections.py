@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tabulary.functions.columns import all_present, column, quoted, require_columns
 from tabulary.functions.numbers import null_if_nan, round_half_even
@@ -20,7 +20,7 @@ def columns_of_type(df: DataFrame, *types: str) -> list[str]:
 def select_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Keep the named columns, in the given order. An unknown name is an error."""
     require_columns(df, fields)
-    return df.select(*map(quoted, fields))
+    return df.selectExpr(*map(quoted, fields))
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -71,14 +71,7 @@ def fill_nulls(
     """Replace null and NaN by `value`: a number fills numeric columns, a text fills text ones."""
     names = df.columns if names is None else names
     require_columns(df, names)
-    fits = StringType if isinstance(value, str) else NumericType
-    return nulls_for_nan(df).withColumns(
-        {
-            field.name: F.coalesce(column(field.name), F.lit(value).cast(field.dataType))
-            for field in df.schema
-            if field.name in names and isinstance(field.dataType, fits)
-        }
-    )
+    return df.fillna(value, [quoted(name) for name in names])
 
 
 def drop_incomplete(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -113,4 +106,5 @@ def with_fields_of(df: DataFrame, record: Column) -> DataFrame:
 
     After a plain projection Spark would copy the expression into every later filter on a field.
     """
-    return df.select("*", F.inline(F.array(record)))
+    computed = df.withColumn("_record", record)
+    return computed.selectExpr("* EXCEPT (_record)", "inline(array(_record))")

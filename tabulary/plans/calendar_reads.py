@@ -16,7 +16,7 @@ from tabulary.operators.calendar.events import (
     typed_events,
 )
 from tabulary.operators.ranking import with_row_number
-from tabulary.operators.sorting import parse_order
+from tabulary.operators.sorting import paginate, parse_order
 from tabulary.scratch import materialise
 from tabulary.sources.layouts import CALENDAR_EVENTS, EVENT_REQUESTS
 from tabulary.sources.store import write_table
@@ -92,6 +92,18 @@ def calendar_pages(spark: SparkSession, data_dir: str, size: int = 10) -> DataFr
     return listing.calendar_pages(load(spark, data_dir, CALENDAR_EVENTS), size)
 
 
+def events_page(
+    spark: SparkSession,
+    data_dir: str,
+    order: str = "+event_date,+start_min",
+    page: int = 1,
+    size: int = 10,
+) -> DataFrame:
+    """Show one page of the events of all calendars, sorted by any of the shown columns."""
+    shown = listing.listed_fields(_events(spark, data_dir))
+    return paginate(shown, f"{order},+calendar_id,+event_id", page, size).rows
+
+
 def sort_events(spark: SparkSession, data_dir: str, order: str = "+date,-name") -> DataFrame:
     """Give every event its place in one order over all calendars."""
     keys = [*parse_order(order, listing.FIELDS), *EVENT_KEY]

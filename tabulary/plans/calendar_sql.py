@@ -189,6 +189,14 @@ FROM numbered
 GROUP BY calendar_id, page_no, max_page
 """
 
+EARLIEST_EVENTS = f"""
+WITH {EVENTS}
+SELECT * EXCLUDE (locations), row_number() OVER (
+    ORDER BY event_date NULLS LAST, start_min NULLS LAST, calendar_id, event_id) AS row_no
+FROM typed
+QUALIFY row_no <= 10
+"""
+
 EVENTS_BY_DATE_AND_NAME = f"""
 WITH {EVENTS}
 SELECT calendar_id, event_id, event_date, event_name, row_number() OVER (

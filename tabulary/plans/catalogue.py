@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tabulary.operators import catalogue, joins, profiling, sorting
 from tabulary.operators.catalogue import PLACE, YEAR
-from tabulary.operators.projections import columns_of_type, drop_columns, nulls_for_markers
+from tabulary.operators.projections import (
+    columns_of_type,
+    drop_columns,
+    filter_rows,
+    nulls_for_markers,
+    select_fields,
+)
 from tabulary.sources.delimited import read_delimited
 from tabulary.sources.layouts import BOOK_CITIES, BOOKS
 from tabulary.sources.store import write_table
@@ -61,6 +67,19 @@ def publications_after(
     return write_table(books, output, "publications_after", "csv")
 
 
+def search_catalogue(
+    spark: SparkSession,
+    data_dir: str,
+    condition: str = "date_of_publication > :year AND place_of_publication != :place",
+    place: str = "London",
+    year: int = 1866,
+    fields: Sequence[str] = ("identifier", "title", PLACE, YEAR),
+) -> DataFrame:
+    """Show the cleaned books that meet a SQL condition, which may use :place and :year."""
+    books = catalogue.clean_catalogue(load(spark, data_dir, BOOKS))
+    return select_fields(filter_rows(books, condition, place=place, year=year), fields)
+
+
 def publications_by_country(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

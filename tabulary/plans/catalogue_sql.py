@@ -37,6 +37,12 @@ WITH {_CLEANED}
 SELECT * FROM cleaned WHERE place_of_publication = 'London' AND date_of_publication > 1866
 """
 
+LATER_BOOKS_OUTSIDE_LONDON = f"""
+WITH {_CLEANED}
+SELECT identifier, title, place_of_publication, date_of_publication
+FROM cleaned WHERE place_of_publication <> 'London' AND date_of_publication > 1866
+"""
+
 PUBLICATIONS_BY_COUNTRY = f"""
 WITH {_CLEANED}
 SELECT country, count(*) AS publications

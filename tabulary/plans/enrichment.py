@@ -10,12 +10,14 @@ from tabulary.operators import forecasts, holidays, places
 from tabulary.operators.calendar import enrichment
 from tabulary.operators.calendar.enrichment import WEATHER
 from tabulary.operators.calendar.events import EVENT_KEY, scheduled, typed_events
+from tabulary.operators.projections import cast_columns
 from tabulary.plans.calendar_reads import DEFAULT_TODAY
 from tabulary.sources.delimited import read_delimited
 from tabulary.sources.json_records import read_json_records
 from tabulary.sources.layouts import (
     CALENDAR_EVENTS,
     CITY_POPULATIONS,
+    EVENT_REQUESTS,
     FORECAST_DOCS,
     HOLIDAY_FEEDS,
     SUBURBS,
@@ -43,6 +45,13 @@ def holidays_ingest(spark: SparkSession, json_path: str, output: str | None = No
     )
 
 
+def holiday_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each event whether it falls on a weekend, and on which holiday."""
+    events = scheduled(typed_events(load(spark, data_dir, CALENDAR_EVENTS)))
+    feeds = holidays.holidays_of_feeds(load(spark, data_dir, HOLIDAY_FEEDS))
+    return enrichment.with_day_marks(events.select(*EVENT_KEY, "event_date"), feeds)
+
+
 def suburbs_ingest(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
     """Store the semicolon-separated gazetteer, and return each suburb's point and shape length."""
     suburbs = read_delimited(spark, csv_path, SUBURBS).withColumn("point", geo_point("geo_point"))
@@ -137,6 +146,16 @@ def enrich_events(
     )
 
 
+def event_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: dt.date = DEFAULT_TODAY
+) -> DataFrame:
+    """Write the full JSON answer, with metadata and links, to every request to read one event."""
+    enriched = enrichment.enrich_events(*_event_context(spark, data_dir), today)
+    responses = enrichment.event_responses(load(spark, data_dir, EVENT_REQUESTS), enriched)
+    written = write_table(responses, output, "event_responses", "json")
+    return cast_columns(written, {"document": "string"})
+
+
 def event_outlook(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Summarise the coming days' events by date and expected weather."""
     return enrichment.event_outlook(*_event_context(spark, data_dir), today)

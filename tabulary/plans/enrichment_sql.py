@@ -57,6 +57,13 @@ daily AS (
            {_integer("$.temp2m.max")} AS temp_max, {_integer("$.temp2m.min")} AS temp_min
     FROM steps WHERE product = 'daily')"""
 
+EVENT_HOLIDAYS = f"""
+WITH {EVENTS}, {HOLIDAYS}
+SELECT calendar_id, event_id, event_date, isodow(event_date) >= 6 AS weekend,
+       coalesce(local_name, '-') AS holiday
+FROM scheduled LEFT JOIN first_holidays USING (event_date)
+"""
+
 BOUNDARY_VERTICES = f"""
 WITH shapes AS (
     SELECT suburb_no, TRY_CAST(geo_shape AS JSON) AS shape

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabulary.operators.aggregates import mean_by
 from tabulary.operators.ml import encoding, metrics, neighbours, regression, selection, trends
 from tabulary.operators.ml.models import LinearPredictor, NeighbourPredictor
-from tabulary.operators.projections import fill_nulls
+from tabulary.operators.projections import drop_incomplete, fill_nulls
 from tabulary.sources.delimited import read_delimited, read_header
 from tabulary.sources.layouts import ATM_RECORDS, DIET_TRIALS
 from tabulary.sources.store import Store, write_table
@@ -146,9 +146,13 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, max_k: int = 40) -> DataFram
     return NeighbourPredictor.fit(train, FEATURES, KEY, "rating").accuracy_by_k(test, max_k)
 
 
+def _numeric_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sites = load(spark, data_dir, ATM_RECORDS)
+    return split_sites(fill_nulls(sites, 0, [*NUMERIC_FEATURES, "rating"]))
+
+
 def _numeric_neighbours(spark: SparkSession, data_dir: str, k: int, reach: float) -> DataFrame:
-    sites = fill_nulls(load(spark, data_dir, ATM_RECORDS), 0, [*NUMERIC_FEATURES, "rating"])
-    train, test = split_sites(sites)
+    train, test = _numeric_sites(spark, data_dir)
     return neighbours.nearest_neighbours(train, test, NUMERIC_FEATURES, KEY, "rating", k, reach)
 
 
@@ -164,6 +168,13 @@ def knn_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     )
 
 
+def knn_classify(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Predict ratings from the numeric features alone, as a yardstick for the cheaper search."""
+    train, test = _numeric_sites(spark, data_dir)
+    votes = neighbours.knn_classify(train, test, NUMERIC_FEATURES, KEY, "rating", k)
+    return votes.withColumnRenamed("prediction", "predicted_rating")
+
+
 def approx_knn_classify(
     spark: SparkSession, data_dir: str, k: int = 20, reach: float = 0.5
 ) -> DataFrame:
@@ -212,3 +223,9 @@ def predict_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     people = load(spark, data_dir, DIET_TRIALS)
     fitted = regression.linear_regression(people, DIET_FEATURES, "weight_6_weeks")
     return fitted.select("person_id", "in_training", F.col("prediction").alias("predicted_weight"))
+
+
+def weight_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Estimate the weight model's error by cross-validation on the people with complete rows."""
+    people = drop_incomplete(load(spark, data_dir, DIET_TRIALS))
+    return regression.cross_validate(people, DIET_FEATURES, "weight_6_weeks", "person_id", folds)

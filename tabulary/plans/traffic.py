@@ -27,6 +27,11 @@ def _seats(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, AIRLINE_SEATS).drop("loaded_at")
 
 
+def traffic_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how much of each traffic column is null or NaN."""
+    return profiling.null_profile(_traffic(spark, data_dir))
+
+
 def flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each traffic row's passengers, freight and mail as mainly in, mainly out or balanced."""
     return flows.flow_direction(_traffic(spark, data_dir))
@@ -107,6 +112,11 @@ def route_month_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilisation.route_month_utilisation(_traffic(spark, data_dir), _seats(spark, data_dir))
 
 
+def monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the routes' seat utilisation per month, region and direction."""
+    return utilisation.monthly_utilisation(route_month_utilisation(spark, data_dir))
+
+
 def approx_utilisation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of the routes' utilisation per region and direction."""
     return utilisation.utilisation_quantiles(route_month_utilisation(spark, data_dir))

@@ -8,6 +8,14 @@ TRAFFIC = """traffic AS (
         if(isnan(mail_out_tonnes), NULL, mail_out_tonnes) AS mail_out_tonnes)
     FROM route_traffic)"""
 
+MISSING_BY_COLUMN = f"""
+WITH {TRAFFIC}
+SELECT column_name, missing_rows,
+       100.0::DOUBLE * missing_rows / (SELECT nullif(count(*), 0) FROM traffic) AS missing_percent
+FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (loaded_at))) FROM traffic)
+      ON COLUMNS(*) INTO NAME column_name VALUE missing_rows)
+"""
+
 FLOW_DIRECTION = f"""
 WITH {TRAFFIC}
 SELECT * EXCLUDE (loaded_at),

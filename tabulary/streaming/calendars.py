@@ -50,8 +50,8 @@ def validate_creations(
         )
         if version.has("hourly_outcomes"):
             counts = counts.unionByName(version.read("hourly_outcomes"))
-        totals = counts.groupBy("hour_start", "outcome")
-        version.replace("hourly_outcomes", totals.agg(F.sum("request_count").alias("request_count")))
+        total = F.sum("request_count").alias("request_count")
+        version.replace("hourly_outcomes", counts.groupBy("hour_start", "outcome").agg(total))
 
     creations = distinct_requests(requests, "POST")
     return start_into_store(creations, store, "validation", write, interval=interval)

@@ -30,7 +30,8 @@ def track_period_averages(
 
     def write(version: Draft, sums: DataFrame) -> None:
         averages = flows.per_period(flows.period_totals(materialise(sums)))
-        version.replace("period_averages", averages.withColumnRenamed("period_count", "month_count"))
+        averages = averages.withColumnRenamed("period_count", "month_count")
+        version.replace("period_averages", averages)
 
     return start_into_store(monthly, store, "period_averages", write, "complete", interval)
 
@@ -54,10 +55,10 @@ def track_seat_utilisation(
         month = (F.coalesce(f"traffic.{name}", f"seats.{name}").alias(name) for name in MONTH)
         months = batch.select(*month).dropna().distinct()
         year = F.col("report_year")
-        first_year, last_year, month_count = months.agg(F.min(year), F.max(year), F.count("*")).first()
+        earliest, latest, month_count = months.agg(F.min(year), F.max(year), F.count("*")).first()
 
         def touched(table: str) -> DataFrame:
-            in_those_years = version.read(table).where(year.between(first_year, last_year))
+            in_those_years = version.read(table).where(year.between(earliest, latest))
             return attach(in_those_years, broadcast_if_few(months, month_count), MONTH, "left_semi")
 
         route_months = utilisation.utilisation_of(touched("demand"), touched("supply"))

@@ -96,7 +96,8 @@ def route_traffic(rng):
 def airline_seats(rng):
     def row():
         year, month, home, foreign, country = _route_month(rng)
-        flag, airline = rng.choice(["I", "O", "I", "O", "o", "O "]), rng.choice(["Air", "air", "Jet"])
+        flag = rng.choice(["I", "O", "I", "O", "o", "O "])
+        airline = rng.choice(["Air", "air", "Jet"])
         region, seats = rng.choice(["North", "North", "South"]), rng.choice([0, 0, 40, 150])
         values = [year, month, flag, home, foreign, airline, "A-B", country, region, seats]
         return _delivery(rng, layouts.AIRLINE_SEATS, values)
@@ -125,7 +126,9 @@ def _locations(rng):
 
 
 def calendar_events(rng):
-    keys = {(_calendar(rng), _sometimes(rng, 0.03, [-4, 2**50], rng.randrange(90))) for _ in range(260)}
+    keys = {
+        (_calendar(rng), _sometimes(rng, 0.03, [-4, 2**50], rng.randrange(90))) for _ in range(260)
+    }
     rows = [
         dict(zip(("event_date", "from_time", "to_time"), _slot(rng)))
         | {
@@ -221,7 +224,8 @@ def city_populations(rng):
     def row(number):
         place = rng.randint(1, 6)
         values = [number, rng.choice(TEXTS), -place - 0.5, float(place), rng.choice([5, 90, 90])]
-        return _with_nulls(rng, dict(zip(layouts.CITY_POPULATIONS.columns, values)), 0.1, ["city_no"])
+        city = dict(zip(layouts.CITY_POPULATIONS.columns, values))
+        return _with_nulls(rng, city, 0.1, keep=["city_no"])
 
     return [row(number) for number in range(30)]
 
@@ -229,7 +233,7 @@ def city_populations(rng):
 def holiday_feeds(_rng):
     first = [{"date": "2023-03-16", "localName": None}, {"localName": "Undated"}, 5, None]
     first += [{"date": "2023-03-15", "localName": 'Ides "é"', "counties": ["A"]}]
-    first += [{"date": "2023-3-19", "localName": "Unpadded"}, {"date": "2023-02-30", "localName": 7}]
+    first += [{"date": "2023-3-19", "localName": "Short"}, {"date": "2023-02-30", "localName": 7}]
     second = [{"date": f"2023-03-{day}", "localName": f"Day {day}"} for day in (22, 16, 15, 22)]
     payloads = [json.dumps(second)[:-1], json.dumps(first, indent=2), json.dumps(second)]
     payloads += [None, "", "[]", json.dumps(second[0])]
@@ -307,7 +311,7 @@ def diet_trials(rng):
         values = [person_id, 1, rng.randrange(18, 70), rng.randrange(60, 200), weight, 2, after]
         return _with_nulls(rng, dict(zip(layouts.DIET_TRIALS.columns, values)), keep=["person_id"])
 
-    other_diet = {"person_id": 99, "gender": 0, "age": 30, "height": 170, "pre_weight": 70, "diet": 3}
+    other_diet = dict(zip(layouts.DIET_TRIALS.columns, [99, 0, 30, 170, 70, 3, None]))
     return [row(person_id) for person_id in range(60)] + [other_diet]
 
 

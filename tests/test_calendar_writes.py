@@ -153,9 +153,8 @@ def test_a_refused_creation_blocks_nothing_and_gaps_are_reused(spark):
 def test_a_doubly_booked_slot_is_free_only_when_both_events_are_gone(spark):
     events = calendar_of(spark, (0, "9:00", "10:00"), (1, "9:00", "10:00"))
     create = ("POST", None, "9:00", "9:30")
-    log = log_of(
-        spark, ("DELETE", 0, "", ""), create, ("PUT", 1, "9:30", "10:30"), create, ("GET", 0, "", "")
-    )
+    move = ("PUT", 1, "9:30", "10:30")
+    log = log_of(spark, ("DELETE", 0, "", ""), create, move, create, ("GET", 0, "", ""))
     assert tuples(replay.replay_requests(events, log).outcomes.select(*VERDICT)) == [
         (0, "deleted", 0),
         (1, "overlap", None),
@@ -187,6 +186,7 @@ def test_storing_twice_equals_storing_once(spark, awkward_dir, tmp_path):
     events = PlainCalendars(input_rows(awkward_dir, CALENDAR_EVENTS)).events()
     for _ in range(2):
         calendar_writes.calendar_store(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(read_table(spark, tmp_path, "events"), [e for e in events if not slot_fault(e)])
-    reasons = [row["reject_reason"] for row in table_rows(read_table(spark, tmp_path, "invalid_events"))]
+    store = Store(spark, tmp_path)
+    assert_same_rows(store.read("events"), [event for event in events if not slot_fault(event)])
+    reasons = [row["reject_reason"] for row in table_rows(store.read("invalid_events"))]
     assert sorted(reasons) == sorted(filter(None, map(slot_fault, events)))

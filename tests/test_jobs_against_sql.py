@@ -21,11 +21,13 @@ STATEMENTS = {
     catalogue.catalogue_profile_and_trim: catalogue_sql.MISSING_BY_COLUMN,
     catalogue.catalogue_clean: catalogue_sql.CLEAN_PLACES_AND_YEARS,
     catalogue.publications_after: catalogue_sql.LONDON_PUBLICATIONS_AFTER_1866,
+    catalogue.search_catalogue: catalogue_sql.LATER_BOOKS_OUTSIDE_LONDON,
     catalogue.publications_by_country: catalogue_sql.PUBLICATIONS_BY_COUNTRY,
     catalogue.books_with_cities: catalogue_sql.BOOKS_WITH_CITIES,
     catalogue.unmatched_places: catalogue_sql.UNMATCHED_PLACES,
     catalogue.column_value_profile: catalogue_sql.COLUMN_VALUE_PROFILE,
     catalogue.preview: catalogue_sql.FIRST_BOOKS,
+    traffic.traffic_null_profile: traffic_sql.MISSING_BY_COLUMN,
     traffic.flow_direction: traffic_sql.FLOW_DIRECTION,
     traffic.direction_counts: traffic_sql.DIRECTION_COUNTS,
     traffic.period_average: traffic_sql.PERIOD_AVERAGE,
@@ -39,6 +41,7 @@ STATEMENTS = {
     traffic.country_year_totals: traffic_sql.COUNTRY_YEAR_TOTALS,
     traffic.traffic_seats_reconciliation: traffic_sql.UNMATCHED_ROUTE_MONTHS,
     traffic.route_month_utilisation: traffic_sql.ROUTE_MONTH_UTILISATION,
+    traffic.monthly_utilisation: traffic_sql.MONTHLY_UTILISATION,
     traffic.seat_utilisation: traffic_sql.YEARLY_UTILISATION,
     traffic.traffic_upsert: traffic_sql.CURRENT_TRAFFIC,
     calendar_reads.lookup_by_key: calendar_sql.EVENTS_BY_KEY,
@@ -50,12 +53,14 @@ STATEMENTS = {
     calendar_reads.validate_list_requests: calendar_sql.LISTING_VERDICTS,
     calendar_reads.list_events: calendar_sql.LISTED_EVENTS,
     calendar_reads.calendar_pages: calendar_sql.CALENDAR_PAGES,
+    calendar_reads.events_page: calendar_sql.EARLIEST_EVENTS,
     calendar_reads.sort_events: calendar_sql.EVENTS_BY_DATE_AND_NAME,
     calendar_reads.adjacent_events: calendar_sql.ADJACENT_EVENTS,
     calendar_reads.event_statistics: calendar_sql.EVENT_STATISTICS,
     calendar_reads.events_per_day: calendar_sql.EVENTS_PER_DAY,
     calendar_writes.delete_events: calendar_sql.DELETION_OUTCOMES,
     calendar_writes.calendar_store: calendar_sql.STORED_CALENDAR,
+    enrichment.holiday_lookup: enrichment_sql.EVENT_HOLIDAYS,
     enrichment.suburb_base_map: enrichment_sql.BOUNDARY_VERTICES,
     enrichment.geocode_lookup: enrichment_sql.EVENT_POINTS,
     enrichment.flatten_hourly_forecast: enrichment_sql.HOURLY_STEPS,
