@@ -5,13 +5,14 @@ is therefore parsed inside an envelope, whose closing field is only reached if t
 one complete value.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType, StructType
 
-from tabulary.functions.columns import ColumnOrName, column, let
+from tabulary.functions.columns import ColumnOrName, column, let, quoted
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,39 +21,9 @@ _STRICT = {
 }
 
 
-def _enveloped(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"body":['), column(text), F.lit('],"whole":true}'))
-
-
-def parse_json(text: ColumnOrName) -> Column:
-    """The text as a variant, or null if it isn't valid JSON as a whole.
-
-    Of a repeated property the last one counts. Spark offers that only as a session setting, which
-    this function switches on.
-    """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    def body(envelope: Column) -> Column:
-        values = elements(member(envelope, "body"))
-        is_whole = member(envelope, "whole").isNotNull() & (F.size(values) == 1)
-        return F.when(is_whole, F.get(values, 0))
-
-    return let(F.try_parse_json(_enveloped(text)), body)
-
-
-def member(value: Column, name: str) -> Column:
-    """A property of a variant object. It is null if absent; a JSON null is a value."""
-    return F.try_variant_get(value, f'$["{name}"]', "variant")
-
-
-def elements(value: Column) -> Column:
-    """The elements of a variant array; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
-def members(value: Column) -> Column:
-    """The properties of a variant object as a map; null for any other value."""
-    return value.try_cast("map<string,variant>")
+def allow_repeated_properties(spark: SparkSession) -> None:
+    """Let the last of a repeated property count in variants too; this is a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_string(value: Column) -> Column:
@@ -62,32 +33,53 @@ def is_string(value: Column) -> Column:
 
 def is_number(value: Column) -> Column:
     """Whether a variant is a JSON number."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
-def read_json(text: ColumnOrName, schema: str) -> Column:
-    """The text as a value of the type `schema`, or null if it isn't valid JSON as a whole.
+def read_json(name: str, schema: str) -> Column:
+    """The named text column as a value of the type `schema`; null unless it is valid JSON.
 
     A number, array or object of the wrong type becomes null and leaves its neighbours alone.
-    Where a string is declared, any other value is taken as its JSON text. Documents that fit the
-    schema take one streaming parse; only the others are picked apart value by value.
+    Where a string is declared, any other value is taken as its JSON text. Of a repeated property
+    the last one counts. Documents that fit the schema take one streaming parse; only the others
+    are picked apart value by value.
     """
+    allow_repeated_properties(SparkSession.active())
+    return _reader(name, schema)
+
+
+@cache
+def _reader(name: str, schema: str) -> Column:
+    enveloped = F.concat(F.lit('{"body":['), column(name), F.lit('],"whole":true}'))
+
+    def is_whole(envelope: Column) -> Column:
+        return envelope["whole"] & (F.size(envelope["body"]) == 1)
 
-    def body(envelope: Column) -> Column:
-        fits = envelope["fault"].isNull() & envelope["whole"] & (F.size(envelope["body"]) == 1)
-        salvaged = let(parse_json(text), lambda value: _conform(value, DataType.fromDDL(schema)))
-        return F.when(fits, F.get(envelope["body"], 0)).otherwise(salvaged)
+    def salvage(envelope: Column) -> Column:
+        value = _conform(F.get(envelope["body"], 0), DataType.fromDDL(schema))
+        return F.when(is_whole(envelope), value)
 
-    envelope_schema = f"body array<{schema}>, whole boolean, fault string"
-    return let(F.from_json(_enveloped(text), envelope_schema, _STRICT), body)
+    def take(envelope: Column) -> Column:
+        untyped = F.try_parse_json(enveloped).try_cast("struct<body:array<variant>,whole:boolean>")
+        fits = envelope["fault"].isNull() & is_whole(envelope)
+        return F.when(fits, F.get(envelope["body"], 0)).otherwise(let(untyped, salvage))
+
+    typed = F.from_json(enveloped, f"body array<{schema}>, whole boolean, fault string", _STRICT)
+    return let(typed, take)
 
 
 def _conform(value: Column, wanted: DataType) -> Column:
+    """A variant as the wanted type, with null for each part that has another JSON type."""
     if isinstance(wanted, StructType):
-        fields = [_conform(member(value, f.name), f.dataType).alias(f.name) for f in wanted]
-        return F.when(members(value).isNotNull(), F.struct(*fields))
+
+        def conformed(parts: Column) -> Column:
+            fields = (_conform(parts[f.name], f.dataType).alias(f.name) for f in wanted)
+            return F.when(parts.isNotNull(), F.struct(*fields))
+
+        return let(value.try_cast(struct_of_variants(wanted.names)), conformed)
     if isinstance(wanted, ArrayType):
-        return F.transform(elements(value), lambda item: _conform(item, wanted.elementType))
+        items = value.try_cast("array<variant>")
+        return F.transform(items, lambda item: _conform(item, wanted.elementType))
     converted = value.try_cast(wanted.simpleString())
     if isinstance(wanted, IntegralType):
         return F.when(F.schema_of_variant(value) == "BIGINT", converted)
@@ -96,6 +88,11 @@ def _conform(value: Column, wanted: DataType) -> Column:
     return converted
 
 
+def struct_of_variants(names: Iterable[str]) -> str:
+    """An object type whose fields keep their JSON types, and are null only if absent."""
+    return "struct<" + ",".join(f"{quoted(name)}:variant" for name in names) + ">"
+
+
 def to_document(layout: Mapping[str, ColumnOrName | Mapping]) -> Column:
     """Nest flat columns into the struct that a nested mapping describes."""
     return F.struct(

@@ -23,7 +23,7 @@ def geo_point(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_POINT), point(lon, lat))
 
 
-def exterior_ring(geojson: ColumnOrName) -> Column:
+def exterior_ring(geojson: str) -> Column:
     """The points of a Polygon's outer ring, or of that of a MultiPolygon's first polygon.
 
     Other shapes and unreadable text give null.

@@ -40,10 +40,11 @@ class Changes(NamedTuple):
     outcomes: DataFrame
     events: DataFrame
 
-    def applied_to(self, events: DataFrame) -> DataFrame:
-        """The whole calendar table after the batch."""
-        untouched = events.join(self.events.select(*EVENT_KEY), list(EVENT_KEY), "left_anti")
-        return untouched.unionByName(self.events.where(~F.col(DELETED)).drop(DELETED))
+
+def with_changes(events: DataFrame, changed: DataFrame) -> DataFrame:
+    """The whole table of events after a batch, given the `events` of its `Changes`."""
+    untouched = events.join(changed.select(*EVENT_KEY), list(EVENT_KEY), "left_anti")
+    return untouched.unionByName(changed.where(~F.col(DELETED)).select(*events.columns))
 
 
 def insert_events(events: DataFrame, requests: DataFrame) -> Changes:

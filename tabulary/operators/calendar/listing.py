@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulary.functions.columns import constant_array
 from tabulary.functions.dates import format_clock, format_date
 from tabulary.functions.documents import to_document
 from tabulary.functions.geo import location_suburb
@@ -91,25 +92,24 @@ def _rank_under_orderings(events: DataFrame, orderings: DataFrame) -> DataFrame:
     """
     items = F.split("ordering", ",")
     ordering_count, most_items = orderings.agg(F.count("*"), F.max(F.size(items))).first()
-    sortable = {f: F.col(name).cast("string") for f, name in FIELDS.items() if f != "id"}
-    sortable |= {field: F.lpad(sortable[field], 4, "0") for field in ("from", "to")}
-    by_field = F.create_map(*(part for f, text in sortable.items() for part in (F.lit(f), text)))
+    texts = {field: F.col(name).cast("string") for field, name in FIELDS.items() if field != "id"}
+    texts |= {field: F.lpad(texts[field], 4, "0") for field in ("from", "to")}
 
-    def keys_of(item: Column) -> Column:
-        text, ascending = by_field[F.substr(item, F.lit(2))], item.startswith("+")
-        return F.struct(F.when(ascending, text).alias("up"), F.when(~ascending, text).alias("down"))
-
-    order = []
+    field_numbers, order = {}, []
     for place in range((most_items or 1) - 1):
-        keys = F.get("keys", place)
-        order += [keys["up"].asc_nulls_last(), keys["down"].desc_nulls_last()]
+        for sign, direction in (("+", F.asc_nulls_last), ("-", F.desc_nulls_last)):
+            key = f"key_{len(order)}"
+            known = constant_array((sign + field for field in texts), "string")
+            field_numbers[key] = F.nullifzero(F.array_position(known, F.get(items, place)))
+            order.append(direction(key))
+    keys = {key: F.elt(F.col(key).cast("int"), *texts.values()) for key in field_numbers}
     ids_descend = F.col("ordering").endswith("-id")
-    order.append(F.when(ids_descend, F.bitwise_not("event_id")).otherwise(F.col("event_id")))
+    keys["last_key"] = F.when(ids_descend, F.bitwise_not("event_id")).otherwise(F.col("event_id"))
 
-    copies = attach(events, broadcast_if_few(orderings, ordering_count), ["calendar_id"], "inner")
+    choices = broadcast_if_few(orderings.withColumns(field_numbers), ordering_count)
     return with_row_number(
-        copies.withColumn("keys", F.transform(items, keys_of)),
-        order,
+        attach(events, choices, ["calendar_id"], "inner").withColumns(keys),
+        [*order, "last_key"],
         ["calendar_id", "ordering"],
         name="position",
         keep=[*EVENT_KEY, "ordering"],

@@ -10,7 +10,7 @@ sees at most that many of its requests and the facts they need, never the whole
 """
 
 import datetime as dt
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabulary.functions.numbers import quotient
 from tabulary.operators.aggregates import last_per_key
-from tabulary.operators.calendar.changes import REQUEST_COLUMNS, Changes
+from tabulary.operators.calendar.changes import REQUEST_COLUMNS, Changes, with_changes
 from tabulary.operators.calendar.events import (
     DAY,
     EVENT_COLUMNS,
@@ -51,20 +51,12 @@ def replay_requests(events: DataFrame, requests: DataFrame, wave_size: int = WAV
     The outcome of an accepted creation or update shows the event's slot and name just after it.
     """
     asked = materialise(_read_requests(requests))
-    pending = asked.where(F.col("refusal").isNull()).drop("refusal", *_BULKY)
-    queues = pending.groupBy("calendar_id").agg(
-        F.count("*").alias("length"), F.count_if(F.col("verb") == "POST").alias("creations")
-    )
-    longest, request_count, creations = (
-        value or 0
-        for value in queues.agg(F.max("length"), F.sum("length"), F.sum("creations")).first()
-    )
-    waves = _Waves(request_count, needs_ids=creations > 0)
+    pending = _Queue(asked.where(F.col("refusal").isNull()).drop("refusal", *_BULKY))
     tracked = events.select(*EVENT_KEY, *_TRACKED)
-    if longest <= wave_size:
-        decisions = waves.decide(waves.calendars_of(pending, tracked), pending)
+    if pending.longest <= wave_size:
+        decisions = pending.decide(pending.calendars_in(tracked))
     else:
-        decisions = waves.decide_in_turn(tracked, pending, wave_size, -(-longest // wave_size))
+        decisions = _decide_in_waves(pending, tracked, wave_size)
 
     decided = decisions.select(
         "request_id", "outcome", F.col("event_id").alias("decided_id"), *_TRACKED
@@ -80,7 +72,7 @@ def replay_requests(events: DataFrame, requests: DataFrame, wave_size: int = WAV
             *_BULKY,
         )
     )
-    return Changes(answered.drop(*_BULKY), _final_states(events, answered, request_count))
+    return Changes(answered.drop(*_BULKY), _final_states(events, answered, pending.size))
 
 
 def patch_events(events: DataFrame, requests: DataFrame, wave_size: int = WAVE_SIZE) -> Changes:
@@ -106,87 +98,79 @@ def _read_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-class _Waves:
-    """Feeds the sequencer. Key tables drawn from the requests are no larger than their count."""
+class _Queue:
+    """Requests awaiting the sequencer, with the counts that bound the key tables made of them."""
 
-    def __init__(self, request_count: int, needs_ids: bool):
-        self.request_count = request_count
-        self.needs_ids = needs_ids
+    def __init__(self, requests: DataFrame):
+        self.requests = requests
+        queues = requests.groupBy("calendar_id").agg(
+            F.count("*").alias("length"), F.count_if(F.col("verb") == "POST").alias("creations")
+        )
+        counts = queues.agg(F.count("*"), F.sum("length"), F.max("length"), F.sum("creations"))
+        self.calendars, self.size, self.longest, self.creations = counts.fillna(0).first()
 
-    def calendars_of(self, requests: DataFrame, events: DataFrame) -> DataFrame:
+    def calendars_in(self, events: DataFrame) -> DataFrame:
         """The events of the calendars that the requests go to."""
-        calendars = broadcast_if_few(requests.select("calendar_id").distinct(), self.request_count)
+        calendars = broadcast_if_few(self.requests.select("calendar_id").distinct(), self.calendars)
         return materialise(attach(events, calendars, ["calendar_id"], "left_semi"))
 
-    def decide(self, events: DataFrame, requests: DataFrame) -> DataFrame:
-        """Decide one wave of requests against the events as they are before it."""
-        keys = broadcast_if_few(requests.select(*EVENT_KEY).dropna().distinct(), self.request_count)
+    def decide(self, events: DataFrame) -> DataFrame:
+        """Decide all the requests against the events as they are before the first."""
+        requests = self.requests
+        keys = broadcast_if_few(requests.select(*EVENT_KEY).dropna().distinct(), self.size)
         addressed = events.join(keys, list(EVENT_KEY), "left_semi")
         bystanders = events.join(keys, list(EVENT_KEY), "left_anti")
         days = requests.select(*DAY).union(addressed.select(*DAY)).distinct()
-        days = broadcast_if_few(days, 2 * self.request_count)
-        busy = longest_slots(attach(bystanders, days, DAY, "left_semi"))
-        steps = [_steps(requests), _steps(addressed, "EVENT"), _steps(busy, "BUSY")]
-        if self.needs_ids:
+        nearby = attach(bystanders, broadcast_if_few(days, 2 * self.size), DAY, "left_semi")
+        facts = {"EVENT": addressed, "BUSY": longest_slots(nearby)}
+        if self.creations:
             unused = free_ids(events, requests.where(F.col("verb") == "POST"))
-            steps.append(_steps(unused.withColumnRenamed("free_id", "event_id"), "FREE"))
+            facts["FREE"] = unused.withColumnRenamed("free_id", "event_id")
+        steps = requests
+        for verb, rows in facts.items():
+            marked = rows.withColumn("verb", F.lit(verb))
+            steps = steps.unionByName(marked, allowMissingColumns=True)
+        # Facts have no time of arrival, so they sort before the requests.
         return (
-            reduce(DataFrame.union, steps)
+            _in_number_codes(steps)
             .repartition("calendar_id")
-            .sortWithinPartitions("calendar_id", "is_request", *REQUEST_ORDER)
+            .sortWithinPartitions("calendar_id", *REQUEST_ORDER)
             .select(*Step._fields)
             .mapInArrow(decide, from_arrow_schema(DECISIONS))
             .withColumn("event_date", F.date_from_unix_date(F.col("day") + _DAY_ZERO))
         )
 
-    def decide_in_turn(
-        self, events: DataFrame, requests: DataFrame, wave_size: int, wave_count: int
-    ) -> DataFrame:
-        """Decide `wave_size` requests per calendar at a time, carrying the events forward."""
-        spark = events.sparkSession
-        folder = new_folder(spark, "replay")
-        numbered = with_row_number(requests, REQUEST_ORDER, ["calendar_id"])
-        wave_of = quotient(F.col("row_no") - 1, wave_size)
-        numbered.withColumn("wave", wave_of).write.parquet(f"{folder}/asked", partitionBy="wave")
-        for wave in range(wave_count):
-            asked = spark.read.schema(requests.schema).parquet(f"{folder}/asked/wave={wave}")
-            events = self.calendars_of(asked, events)
-            self.decide(events, asked).write.parquet(f"{folder}/decided/wave={wave}")
-            decided = spark.read.parquet(f"{folder}/decided/wave={wave}")
-            accepted = decided.where(F.col("outcome").isin(*ACCEPTED))
-            last = last_per_key(accepted, EVENT_KEY, ["turn"])
-            changed = last.select(*events.columns, (F.col("outcome") == "deleted").alias(DELETED))
-            events = Changes(decided, changed).applied_to(events)
-        return spark.read.parquet(f"{folder}/decided")
-
-
-def _steps(rows: DataFrame, fact: str | None = None) -> DataFrame:
-    """Requests, or facts of one kind, in the sequencer's columns and number codes."""
-    present = rows.columns
-
-    def given(name: str, default) -> Column:
-        return F.col(name) if name in present else F.lit(default).alias(name)
+
+def _decide_in_waves(pending: _Queue, events: DataFrame, wave_size: int) -> DataFrame:
+    """Decide `wave_size` requests per calendar at a time, carrying the events forward."""
+    spark = events.sparkSession
+    folder = new_folder(spark, "replay")
+    numbered = with_row_number(pending.requests, REQUEST_ORDER, ["calendar_id"], name="wave")
+    in_waves = numbered.withColumn("wave", quotient(F.col("wave") - 1, wave_size))
+    in_waves.write.parquet(f"{folder}/asked", partitionBy="wave")
+    for number in range(math.ceil(pending.longest / wave_size)):
+        wave = _Queue(spark.read.parquet(f"{folder}/asked/wave={number}"))
+        events = wave.calendars_in(events)
+        wave.decide(events).write.parquet(f"{folder}/decided/wave={number}")
+        decided = spark.read.parquet(f"{folder}/decided/wave={number}")
+        last = last_per_key(decided.where(F.col("outcome").isin(*ACCEPTED)), EVENT_KEY, ["turn"])
+        events = with_changes(events, last.withColumn(DELETED, F.col("outcome") == "deleted"))
+    return spark.read.parquet(f"{folder}/decided")
+
+
+def _in_number_codes(steps: DataFrame) -> DataFrame:
+    """Give the sequencer integer columns without nulls, which Arrow hands over fastest."""
 
     def coded(name: str, number: Column) -> Column:
-        if name not in present:
-            return F.lit(INVALID)
-        is_set = given(f"sets_{name}", True)
-        return F.when(is_set, F.coalesce(number, F.lit(INVALID))).otherwise(KEEP)
-
-    return rows.select(
-        "calendar_id",
-        F.lit(fact is None).alias("is_request"),
-        given("received_at", None),
-        given("request_id", 0),
-        given("verb", fact),
-        F.coalesce(given("event_id", 0), F.lit(0)).alias("event_id"),
-        coded("event_date", F.unix_date("event_date") - _DAY_ZERO).alias("day"),
-        coded("start_min", F.col("start_min")).alias("start_min"),
-        coded("end_min", F.col("end_min")).alias("end_min"),
-        given("event_name", None),
-        given("sets_event_name", True),
-        given("fault", None),
-    )
+        return F.when(~F.col(f"sets_{name}"), KEEP).otherwise(F.coalesce(number, F.lit(INVALID)))
+
+    codes = {
+        "day": coded("event_date", F.unix_date("event_date") - _DAY_ZERO),
+        "start_min": coded("start_min", F.col("start_min")),
+        "end_min": coded("end_min", F.col("end_min")),
+    }
+    unused = {"request_id": 0, "event_id": 0, "sets_event_name": True}
+    return steps.withColumns(codes).fillna(unused)
 
 
 def _final_states(events: DataFrame, answered: DataFrame, request_count: int) -> DataFrame:

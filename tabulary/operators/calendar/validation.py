@@ -1,11 +1,13 @@
 """The rules that the JSON payload of a creation or an update must meet."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.functions.columns import all_of
 from tabulary.functions.dates import parse_clock, parse_date
-from tabulary.functions.documents import is_number, is_string, read_json
+from tabulary.functions.documents import is_number, is_string, read_json, struct_of_variants
 from tabulary.operators.calendar.events import SLOT, distinct_requests, slot_fault
 from tabulary.operators.projections import with_fields_of
 from tabulary.sources.layouts import LOCATIONS
@@ -26,9 +28,8 @@ UNCHANGED = "-"
 QUARANTINE = ("request_id", "calendar_id", "received_at", "payload", "reject_reason")
 
 _PARSERS = {"date": parse_date, "from": parse_clock, "to": parse_clock}
-# Variants keep each value's JSON type, and tell a JSON null from an absent property.
-_BODY = "struct<" + ",".join(f"`{name}`:variant" for name in (*PROPERTIES, "id")) + ">"
-_ADDRESSES = "array<struct<" + ",".join(f"{name}:variant" for name in ADDRESS_PROPERTIES) + ">>"
+_BODY = struct_of_variants([*PROPERTIES, "id"])
+_ADDRESSES = f"array<{struct_of_variants(ADDRESS_PROPERTIES)}>"
 
 
 def read_payloads(requests: DataFrame) -> DataFrame:
@@ -38,11 +39,18 @@ def read_payloads(requests: DataFrame) -> DataFrame:
     `sets_<column>`, which is false where an update leaves it alone. `fault` is bad_type or
     id_changed if the payload is unusable, and `stray_property` is unknown_property if it has one.
     """
-    body = F.col("_body")
-    is_update = F.col("verb") == "PUT"
-    parsed = _with_body(requests)
-    strings = F.struct(*(_string(body[name]).alias(f"_{name}") for name in PROPERTIES))
+    texts = with_fields_of(_with_body(requests), _string_properties())
+    return with_fields_of(texts, _findings()).drop("_body", *(f"_{name}" for name in PROPERTIES))
+
+
+@cache
+def _string_properties() -> Column:
+    return F.struct(*(_string(F.col("_body")[name]).alias(f"_{name}") for name in PROPERTIES))
+
 
+@cache
+def _findings() -> Column:
+    body, is_update = F.col("_body"), F.col("verb") == "PUT"
     values, flags, type_checks = {}, {}, [body.isNotNull()]
     for name, target in PROPERTIES.items():
         absent, text = body[name].isNull(), F.col(f"_{name}")
@@ -66,9 +74,7 @@ def read_payloads(requests: DataFrame) -> DataFrame:
         ),
         "stray_property": F.when(~F.forall(names, is_allowed), "unknown_property"),
     }
-    added = {**values, **flags, **checks}
-    fields = F.struct(*(value.alias(name) for name, value in added.items()))
-    return with_fields_of(with_fields_of(parsed, strings), fields).select(*requests.columns, *added)
+    return F.struct(*(value.alias(name) for name, value in (values | flags | checks).items()))
 
 
 def requested_slots(requests: DataFrame) -> DataFrame:

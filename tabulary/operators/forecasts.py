@@ -10,7 +10,7 @@ from tabulary.functions.documents import read_json
 from tabulary.functions.geo import location_suburb
 from tabulary.functions.text import format_label, or_unknown
 from tabulary.operators.aggregates import last_per_key
-from tabulary.operators.joins import attach, broadcast_if_few
+from tabulary.operators.joins import attach, narrow_if_few
 from tabulary.operators.places import suburb_points
 from tabulary.operators.sorting import top_k
 
@@ -144,7 +144,6 @@ def city_weather(
 ) -> DataFrame:
     """The `k` most populous cities with their forecast for `day` and a `label` for the map."""
     largest = top_k(cities, "-population,+city_no", k)
-    points = broadcast_if_few(largest.select("lat", F.col("lng").alias("lon")), k)
-    their_docs = attach(docs, points, POINT, "left_semi")
+    their_docs = narrow_if_few(docs, largest.select("lat", F.col("lng").alias("lon")), k)
     label = format_label(CITY_LABEL, "city", "weather", "temp_max", "temp_min")
     return forecast_for_day(largest, their_docs, day, today).withColumn("label", label)

@@ -29,6 +29,16 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def narrow_if_few(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Shed the rows that match none of `keys`, if those are few enough to do so without a shuffle.
+
+    This only saves work ahead of a step that would ignore such rows anyway.
+    """
+    if count > MAX_BROADCAST_KEYS:
+        return rows
+    return attach(rows, F.broadcast(keys), keys.columns, "left_semi")
+
+
 def left_lookup(
     left: DataFrame,
     right: DataFrame,

@@ -12,6 +12,17 @@ from tabulary.operators.ml.selection import best_features, varying_features
 from tabulary.sources.store import Draft, Snapshot
 
 
+def _prepare(
+    train: DataFrame, features: Sequence[str], label: str
+) -> tuple[OrdinalEncoder, DataFrame, list[str]]:
+    """The codes, the encoded training rows, and the features that aren't nearly constant."""
+    if train.isEmpty():
+        raise ValueError("There are no training rows")
+    encoder = OrdinalEncoder.fit(train, features)
+    encoded = encoder.transform(train, [*features, label])
+    return encoder, encoded, varying_features(encoded, features)
+
+
 @dataclass(frozen=True)
 class LinearPredictor:
     """Least squares on the encoded features that aren't nearly constant."""
@@ -22,12 +33,8 @@ class LinearPredictor:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], label: str) -> "LinearPredictor":
         """Learn from raw rows, in which a missing feature or label counts as 0."""
-        encoder = OrdinalEncoder.fit(train, features)
-        encoded = encoder.transform(train, [*features, label])
-        model = fit_linear(encoded, varying_features(encoded, features), label)
-        if model is None:
-            raise ValueError("There are no training rows")
-        return cls(encoder, model)
+        encoder, encoded, varying = _prepare(train, features, label)
+        return cls(encoder, fit_linear(encoded, varying, label))
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction to raw rows, whose features are replaced by their encoded form."""
@@ -69,9 +76,8 @@ class NeighbourPredictor:
         cls, train: DataFrame, features: Sequence[str], key: str, label: str, max_features: int = 8
     ) -> "NeighbourPredictor":
         """Learn from raw rows, in which a missing feature or label counts as 0."""
-        encoder = OrdinalEncoder.fit(train, features)
-        encoded = encoder.transform(train, [*features, label])
-        best = best_features(encoded, varying_features(encoded, features), label, max_features)
+        encoder, encoded, varying = _prepare(train, features, label)
+        best = best_features(encoded, varying, label, max_features)
         return cls(encoder, encoded, best, key, label)
 
     def predict(self, rows: DataFrame, k: int = 20, name: str = "prediction") -> DataFrame:

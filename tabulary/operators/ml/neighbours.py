@@ -52,10 +52,12 @@ def nearest_neighbours(
     identified = [column(key).alias("id"), vector.alias("vector")]
     points = materialise(_first_copies(train.select(*identified, column(label).alias("label")), k))
     tree = _cut_into_cells(points, max(len(features), 1), k, tile_rows)
-    points = points.withColumn("cell", _cell_of(tree))
-
     types = dict(points.dtypes)
     neighbour = f"struct<distance:double,neighbour_id:{types['id']},label:{types['label']}>"
+    if tree is None:
+        return test.select(quoted(key), constant_array([], neighbour).alias("neighbours"))
+
+    points = points.withColumn("cell", _cell_of(tree))
     schema = (
         f"id {dict(test.dtypes)[key]}, vector array<double>, neighbours array<{neighbour}>,"
         " radius double, onward array<bigint>"
@@ -83,14 +85,17 @@ def _first_copies(points: DataFrame, k: int) -> DataFrame:
     return points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
 
 
-def _cut_into_cells(points: DataFrame, width: int, k: int, tile_rows: int) -> KdTree:
-    """Cells that each hold at least `k` points, unless there are fewer in all."""
+def _cut_into_cells(points: DataFrame, width: int, k: int, tile_rows: int) -> KdTree | None:
+    """Cells that each hold at least `k` points, unless there are fewer in all; None without any.
+
+    The sample only places the cuts, and so affects the balance of the tasks but not the result.
+    """
     axes = [F.col("vector")[axis] for axis in range(width)]
     count, low, high = points.agg(
         F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
     ).first()
     if not count:
-        raise ValueError("There are no training rows")
+        return None
     per_core = count / points.sparkSession.sparkContext.defaultParallelism
     samples_per_cell = 4 * k
     depth = min(
@@ -99,7 +104,7 @@ def _cut_into_cells(points: DataFrame, width: int, k: int, tile_rows: int) -> Kd
     )
     sample = np.empty((0, width))
     if depth:
-        is_drawn = F.pmod(F.xxhash64("id"), F.lit(count)) < (samples_per_cell << depth)
+        is_drawn = F.abs(F.xxhash64("id") / 2.0**63) < (samples_per_cell << depth) / count
         sample = to_matrix(points.where(is_drawn).select("vector").toArrow()["vector"])
     return KdTree(sample, depth, k, np.array(low, dtype=float), np.array(high, dtype=float))
 

@@ -25,6 +25,7 @@ from tabulary.operators.calendar.events import (
 )
 from tabulary.operators.calendar.listing import listed_fields
 from tabulary.operators.calendar.slots import repair_calendar
+from tabulary.operators.joins import narrow_if_few
 from tabulary.scratch import materialise
 from tabulary.sources.layouts import CALENDAR_EVENTS, EVENT_REQUESTS
 from tabulary.sources.store import Draft, Store
@@ -58,14 +59,17 @@ def apply_requests(
     operator: Callable[[DataFrame, DataFrame], Changes] = replay.replay_requests,
 ) -> None:
     """Write what those requests do that have no outcome yet: changed events and their outcomes."""
+    events = version.read("events")
     if version.has("outcomes"):
+        earliest, count = requests.agg(F.min("received_at").cast("string"), F.count("*")).first()
+        # A later batch is usually small, and then the other calendars need not be shuffled.
+        events = narrow_if_few(events, requests.select("calendar_id"), count)
         # Copies of a request share their time, so only the outcomes since then need to be read.
-        earliest = requests.agg(F.min("received_at").cast("string")).first()[0]
         answered = version.read("outcomes").where(
             F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz")
         )
         requests = requests.join(answered, "request_id", "left_anti")
-    result = operator(version.read("events"), requests)
+    result = operator(events, requests)
     reported = result.outcomes.columns
     outcomes = result.outcomes.select(
         [

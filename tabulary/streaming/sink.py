@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tabulary.functions.documents import allow_repeated_properties
 from tabulary.sources.store import Draft, Store
 
 
@@ -35,6 +36,8 @@ def start_into_store(
             write(version, batch)
             version.marks[mark] = batch_no
 
+    # A query works on a copy of the session's settings, taken when it starts.
+    allow_repeated_properties(stream.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(deliver)

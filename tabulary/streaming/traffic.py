@@ -53,7 +53,7 @@ def track_seat_utilisation(
         version.append("demand", utilisation.passenger_demand(batch.select("traffic.*")))
         version.append("supply", utilisation.seat_supply(batch.select("seats.*")))
         month = (F.coalesce(f"traffic.{name}", f"seats.{name}").alias(name) for name in MONTH)
-        months = batch.select(*month).dropna().distinct()
+        months = materialise(batch.select(*month).dropna().distinct())
         year = F.col("report_year")
         earliest, latest, month_count = months.agg(F.min(year), F.max(year), F.count("*")).first()
 

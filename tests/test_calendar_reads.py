@@ -1,4 +1,4 @@
-"""Validation details, JSON documents and date parameters. All payloads are made up for the tests."""
+"""Validation details, JSON documents and parameters. All payloads are made up for the tests."""
 
 import datetime as dt
 import json
@@ -9,6 +9,7 @@ import pytest
 
 from tabulary.operators.calendar import statistics, validation
 from tabulary.plans import calendar_reads, calendar_sql, enrichment, enrichment_sql
+from tabulary.scratch import materialise
 from tabulary.sources.layouts import CALENDAR_EVENTS, EVENT_REQUESTS
 from tabulary.sources.store import Store, read_table
 from tests.plain_calendar import date_of
@@ -50,12 +51,14 @@ def test_of_a_repeated_property_the_last_counts(spark):
         '"DATE": 1': "unknown_property",
     }
     checked = validation.validate_events(requests_with(spark, "POST", reasons))
-    assert tuples(checked.select("request_id", "reject_reason")) == list(enumerate(reasons.values()))
+    verdicts = materialise(checked).select("request_id", "reject_reason")
+    assert tuples(verdicts) == list(enumerate(reasons.values()))
 
 
 def test_an_update_may_repeat_its_id_only_as_that_number(spark):
     same, other = ["5", "5.0", "5e0"], ["6", "5.5", '"5"', '"-"', "null", "true", "[5]", "1e300"]
-    read = validation.read_payloads(requests_with(spark, "PUT", [f'"id": {x}' for x in same + other]))
+    updates = requests_with(spark, "PUT", [f'"id": {given}' for given in same + other])
+    read = validation.read_payloads(updates)
     faults = [fault for _, fault in tuples(read.select("request_id", "fault"))]
     assert faults == [None] * len(same) + ["id_changed"] * len(other)
 

@@ -77,7 +77,7 @@ def test_a_busy_calendar_is_decided_in_waves_with_the_same_result(spark, awkward
     events = typed_events(load(spark, awkward_dir, CALENDAR_EVENTS))
     result = replay.replay_requests(events, load(spark, awkward_dir, EVENT_REQUESTS), wave_size=90)
     assert_same_rows(result.outcomes.select(*VERDICT), only(answers, *VERDICT))
-    assert_same_rows(result.applied_to(events), expected)
+    assert_same_rows(changes.with_changes(events, result.events), expected)
 
 
 @pytest.mark.parametrize(

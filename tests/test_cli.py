@@ -24,7 +24,8 @@ def test_a_job_writes_its_own_tables(spark, awkward_dir, tmp_path, capsys):
     cli.main(["publications_after", awkward_dir, *options])
     assert "Saint Malo" in capsys.readouterr().out
     books = read_table(spark, tmp_path, "publications_after").collect()
-    assert {(b.place_of_publication, b.date_of_publication) for b in books} == {("Saint Malo", 1901)}
+    published = {(book.place_of_publication, book.date_of_publication) for book in books}
+    assert published == {("Saint Malo", 1901)}
 
 
 def test_the_result_of_any_other_job_is_stored_whole(spark, awkward_dir, tmp_path):

@@ -32,7 +32,8 @@ def test_only_exact_markers_are_missing(spark):
 
 
 def test_labels_need_all_their_values(spark):
-    check(spark, lambda x: text.format_label("<{}|{}>", x, F.lit(2)), [("a", "<a|2>"), (None, None)])
+    cases = [("a", "<a|2>"), (None, None)]
+    check(spark, lambda x: text.format_label("<{}|{}>", x, F.lit(2)), cases)
     check(spark, links.neighbour_link, [(3, "/events/3"), (None, "nan")], "bigint")
     with pytest.raises(ValueError):
         text.format_label("{} {}", "x")
@@ -86,7 +87,8 @@ def test_geo_point(spark):
 def test_json_must_be_valid_as_a_whole(spark):
     invalid = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]}', '{"a": 1', "{'a': 1}"]
     invalid += ['{"a": 1,}', '{"a": 1, "b": NaN}', '{"a": 01}', '[{"a": 1}]', "null", "", None]
-    valid = [(' {"a":\n1}\n', {"a": 1}), ('{"a": "x", "a": 2}', {"a": 2}), ('{"A": 1}', {"a": None})]
+    valid = [(' {"a":\n1}\n', {"a": 1}), ('{"a": "x", "a": 2}', {"a": 2})]
+    valid += [('{"A": 1}', {"a": None})]
     cases = valid + [(given, None) for given in invalid]
     check(spark, lambda x: documents.read_json(x, "struct<a:int>"), cases)
 

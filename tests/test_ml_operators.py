@@ -9,7 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabulary.operators.ml import encoding, kdtree, metrics, neighbours, regression, selection, trends
+from tabulary.operators.ml import (
+    encoding,
+    kdtree,
+    metrics,
+    neighbours,
+    regression,
+    selection,
+    trends,
+)
 from tabulary.operators.ml.models import LinearPredictor
 from tabulary.sources.store import Store
 from tests.support import table_rows, tuples
@@ -28,7 +36,7 @@ def test_codes_follow_code_points_and_ignore_test_rows(spark, max_inline):
 
 
 def test_a_saved_predictor_with_many_codes_predicts_the_same(spark, tmp_path):
-    train = spark.range(600).selectExpr("id", "format_string('s%04d', id) AS site", "2 * id + 1 AS y")
+    train = spark.range(600).selectExpr("format_string('s%04d', id) AS site", "2 * id + 1 AS y")
     with Store(spark, tmp_path).commit() as version:
         LinearPredictor.fit(train, ["site"], "y").save(version, "model")
     predictor = LinearPredictor.load(Store(spark, tmp_path).snapshot(), "model")

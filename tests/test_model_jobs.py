@@ -51,18 +51,30 @@ def test_regression_metrics(spark, awkward_dir):
     assert_same_rows(models.regression_metrics(spark, awkward_dir), [expected], TOLERANCE)
 
 
-def test_cross_validation(spark, awkward_dir):
-    sites = PlainSites(awkward_dir)
-    expected = []
+def fold_errors(rows, features, label, key):
+    errors = []
     for fold in range(5):
-        held_out = [row for row in sites.train if row["row_id"] % 5 == fold]
-        others = [row for row in sites.train if row["row_id"] % 5 != fold]
-        predicted = least_squares(others, held_out, sites.revenue_features(), "revenue")
-        error = np.mean((matrix(held_out, ["revenue"])[:, 0] - predicted) ** 2)
-        expected.append({"fold": fold, "held_out_rows": len(held_out), "mean_squared_error": error})
+        held_out = [row for row in rows if row[key] % 5 == fold]
+        others = [row for row in rows if row[key] % 5 != fold]
+        predicted = least_squares(others, held_out, features, label)
+        error = np.mean((matrix(held_out, [label])[:, 0] - predicted) ** 2)
+        errors.append({"fold": fold, "held_out_rows": len(held_out), "mean_squared_error": error})
+    return errors
+
+
+def test_revenue_cross_validation(spark, awkward_dir):
+    sites = PlainSites(awkward_dir)
+    expected = fold_errors(sites.train, sites.revenue_features(), "revenue", "row_id")
     assert_same_rows(models.revenue_cross_validation(spark, awkward_dir), expected, TOLERANCE)
 
 
+def test_weight_cross_validation(spark, awkward_dir):
+    people = input_rows(awkward_dir, DIET_TRIALS)
+    complete = [row for row in people if np.isfinite(matrix([row], row)).all()]
+    expected = fold_errors(complete, models.DIET_FEATURES, "weight_6_weeks", "person_id")
+    assert_same_rows(models.weight_cross_validation(spark, awkward_dir), expected, TOLERANCE)
+
+
 def test_confusion_matrix(spark, awkward_dir):
     pairs = rating_pairs(PlainSites(awkward_dir))
     classes = {rating for pair in pairs for rating in pair}
@@ -136,6 +148,12 @@ def test_exact_neighbours(spark, many_sites):
     assert_same_rows(models.knn_neighbours(spark, folder), expected)
 
 
+def test_votes_of_the_exact_neighbours(spark, many_sites):
+    folder, sites, found = many_sites
+    expected = per_test_site(sites, predicted_rating=map(vote, found))
+    assert_same_rows(models.knn_classify(spark, folder), expected)
+
+
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, many_sites):
     folder, sites, found = many_sites
     by_id = {row["row_id"]: row for row in sites.train}

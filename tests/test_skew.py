@@ -99,7 +99,7 @@ def test_only_few_keys_are_broadcast(skewed):
 
 def test_tiles_are_bounded_and_every_pair_meets_once(skewed):
     rows = skewed.where("id < 600")
-    left, right = joins.tile(rows.select("key", "id"), rows.select("key", "x", "id"), ["key"], 50, 20)
+    left, right = joins.tile(rows.drop("x"), rows, ["key"], left_rows=50, right_rows=20)
     tile = ["key", "shard", "lane"]
     assert left.groupBy(*tile).count().agg(F.max("count")).first()[0] < 75
     assert right.groupBy(*tile).count().agg(F.max("count")).first()[0] < 40
@@ -126,8 +126,8 @@ def test_a_flood_of_events_on_one_day(spark):
     assert tuples(slots.free_slots(flood)) == [(1, day, 0, 540), (1, day, 660, 1439)]
     verdicts = slots.repair_calendar(flood).groupBy("kept", "blocked_by").count()
     assert tuples(verdicts) == [(False, 0, 99_999), (False, 2, 49_999), (True, None, 2)]
-    conflicts = slots.interval_overlap(flood, flood)
-    assert tuples(conflicts.groupBy("start_min", "conflict_count", "first_conflict_id").count()) == [
+    checked = slots.interval_overlap(flood, flood)
+    assert tuples(checked.groupBy("start_min", "conflict_count", "first_conflict_id").count()) == [
         (540, 100_000, 0, 50_000),
         (570, 150_000, 0, 50_000),
         (600, 100_000, 1, 50_000),

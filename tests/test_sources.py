@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, duckdb_rows, tuples
 
 # Made-up text, chosen to trip up a CSV writer or reader.
 TRICKY = [None, "", " ", " a ", "a\rb", "a\r\nb", "\n", "a\n\nb", '"', '""', '"\n"', "\\", '\\"']
-TRICKY += ["a\\", "#x", "\0", "\N{BYTE ORDER MARK}x", "\t", ",", ";", '","', "NA", "😀", "x" * 50_000]
+TRICKY += ["a\\", "#x", "\0", "\N{BYTE ORDER MARK}x", "\t", ",", ";", '","', "NA"]
+TRICKY += ["😀", "x" * 50_000]
 
 
 def write(path, text):

@@ -50,7 +50,8 @@ def test_upserts_and_appends_read_the_same_before_and_after_merging(spark, tmp_p
     store, expected = Store(spark, tmp_path), {}
     steps = [(1, False), (None, False), (1, True), (None, False), (1, False), (None, True)]
     for step, (key, deleted) in enumerate(steps):
-        change = rows_of(spark, f"(int({key or 'null'}), {step}, {deleted})", columns="k, v, _deleted")
+        values = f"(int({key or 'null'}), {step}, {deleted})"
+        change = rows_of(spark, values, columns="k, v, _deleted")
         with store.commit() as version:
             version.upsert("current", change, ["k"])
             version.append("log", change.select("v"))

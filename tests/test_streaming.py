@@ -95,7 +95,8 @@ def test_validation(awkward_dir, store, stream_of, run_with_stops):
         return duckdb_rows(awkward_dir, f"WITH {calendar_sql.CREATIONS} FROM creations {select}")
 
     hourly = """SELECT date_trunc('hour', received_at) AS hour_start,
-                coalesce(reject_reason, 'valid') AS outcome, count(*) AS request_count GROUP BY ALL"""
+                coalesce(reject_reason, 'valid') AS outcome, count(*) AS request_count
+                GROUP BY ALL"""
     assert_same_rows(store.read("hourly_outcomes"), of_creations(hourly))
     valid = of_creations("SELECT request_id WHERE reject_reason IS NULL")
     assert_same_rows(store.read("valid_requests").select("request_id"), valid)
@@ -118,8 +119,8 @@ def test_enrichment(spark, awkward_dir, store, stream_of, run_with_stops):
 def test_daily_totals(spark, awkward_dir, store, stream_of, run_with_stops):
     events = stream_of(layouts.CALENDAR_EVENTS)
     run_with_stops(lambda: calendars.track_daily_totals(events, store))
-    at_once = statistics.daily_totals(typed_events(load(spark, awkward_dir, layouts.CALENDAR_EVENTS)))
-    assert_same_rows(store.read("daily_totals"), table_rows(at_once))
+    all_events = typed_events(load(spark, awkward_dir, layouts.CALENDAR_EVENTS))
+    assert_same_rows(store.read("daily_totals"), table_rows(statistics.daily_totals(all_events)))
 
 
 def test_latest_forecasts(awkward_dir, store, stream_of, run_with_stops):
@@ -151,7 +152,7 @@ def test_seat_utilisation(awkward_dir, store, stream_of, run_with_stops):
     assert_same_rows(store.read("monthly_utilisation"), expected)
 
 
-def test_scoring_keeps_the_model_it_saved_first(spark, awkward_dir, store, stream_of, run_with_stops):
+def test_scoring_keeps_its_first_model(spark, awkward_dir, store, stream_of, run_with_stops):
     rows = input_rows(awkward_dir, layouts.ATM_RECORDS)
     unlabelled = [r | {"rating": None, "revenue": None} for r in rows if r["source_file"] == "test"]
     sites = stream_of(layouts.ATM_RECORDS, unlabelled)

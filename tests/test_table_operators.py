@@ -24,7 +24,8 @@ def ids(df):
 def test_selecting_dropping_and_renaming(people):
     assert projections.select_fields(people, [LOAD, WEIGHT]).columns == [LOAD, WEIGHT]
     assert projections.drop_columns(people, [WEIGHT]).columns == ["id", PLACE, LOAD]
-    assert projections.rename_columns(people).columns[1:] == ["Place_of_Birth", WEIGHT, "Load_(`t`)"]
+    renamed = projections.rename_columns(people)
+    assert renamed.columns == ["id", "Place_of_Birth", WEIGHT, "Load_(`t`)"]
     for operator in (projections.select_fields, projections.drop_columns):
         with pytest.raises(ValueError, match="Unknown columns"):
             operator(people, ["height"])

@@ -63,8 +63,8 @@ def test_deliveries_merge_the_same_in_any_order_and_when_repeated(spark, awkward
         traffic.merge_deliveries(store, deliveries.where(F.pmod(F.hash("*"), F.lit(2)) == half))
     assert_same_rows(store.read("traffic"), duckdb_rows(awkward_dir, traffic_sql.CURRENT_TRAFFIC))
     key = "report_year || report_month || home_port || foreign_port || country"
-    unkeyed = duckdb_rows(awkward_dir, f"WITH {traffic_sql.TRAFFIC} FROM traffic WHERE {key} IS NULL")
-    assert_same_rows(store.read("quarantine"), unkeyed)
+    unkeyed = f"WITH {traffic_sql.TRAFFIC} FROM traffic WHERE {key} IS NULL"
+    assert_same_rows(store.read("quarantine"), duckdb_rows(awkward_dir, unkeyed))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
