@@ -3,7 +3,7 @@
 import json
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,4 +51,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal that reaches the JVM in one piece instead of element by element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return _parsed_constant(json.dumps(list(values)), f"array<{element_type}>")
+
+
+@lru_cache(maxsize=64)
+def _parsed_constant(text: str, kind: str) -> Column:
+    return F.from_json(F.lit(text), kind)

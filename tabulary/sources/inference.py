@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.columns import column
+from tabulary.functions.columns import quoted
 from tabulary.functions.dates import ISO_DATE
 from tabulary.operators.projections import cast_columns, nulls_for_markers
 from tabulary.sources.delimited import read_text_fields
@@ -38,8 +38,9 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     A column stays text if it has no values, mixes unrelated types or holds a value that its type
     cannot represent, such as an integer beyond bigint.
     """
-    seen = text.agg(*(F.bit_or(_type_bit(column(name))) for name in text.columns)).first()
-    return {name: _common_type(bits or 0) for name, bits in zip(text.columns, seen)}
+    cells = text.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("place", "value"))
+    seen = dict(cells.groupBy("place").agg(F.bit_or(_type_bit(F.col("value")))).collect())
+    return {name: _common_type(seen.get(place, 0)) for place, name in enumerate(text.columns)}
 
 
 def read_inferred(
