@@ -6,7 +6,7 @@ import numpy as np
 
 LEAF_POINTS = 256
 _SLAB_QUERIES = 8_192
-_MATRIX_CELLS = 1 << 18
+_MATRIX_CELLS = 1 << 15
 # Distances and their bounds add the same terms in different orders; this covers the difference.
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -104,13 +104,14 @@ def nearest(
     def visit(query_numbers: np.ndarray, leaves: np.ndarray) -> None:
         for leaf, visitors in _by_leaf(query_numbers, leaves):
             held = members[leaf]
-            coordinates = np.ascontiguousarray(points[held].T)
-            for rows in _slices(visitors, max(1, _MATRIX_CELLS // len(held))):
-                distances = np.zeros((len(rows), len(held)))
-                for theirs, ours in zip(queries[rows].T, coordinates):
-                    distances += np.abs(theirs[:, None] - ours)
-                contenders = np.hstack([best[rows], distances + 1j * held])
-                best[rows] = np.partition(contenders, k - 1, axis=1)[:, :k]
+            inside, asking = points[held], queries[visitors]
+            gaps = np.abs(asking - asking.clip(inside.min(axis=0), inside.max(axis=0))).sum(axis=1)
+            hopeful = visitors[gaps <= best[visitors, k - 1].real * _ROUNDING_MARGIN]
+            for rows in _slices(hopeful, max(1, _MATRIX_CELLS // len(held))):
+                distances = _distances(queries[rows], inside)
+                gains = distances.min(axis=1) <= best[rows, k - 1].real
+                contenders = np.hstack([best[rows[gains]], distances[gains] + 1j * held])
+                best[rows[gains]] = np.partition(contenders, k - 1, axis=1)[:, :k]
 
     homes = tree.leaves_of(queries)
     visit(np.arange(len(queries)), homes)
@@ -122,6 +123,13 @@ def nearest(
     return best.real, np.where(positions < len(points), positions, -1)
 
 
+def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    total, step = np.zeros((2, len(queries), len(points)))
+    for asked, held in zip(queries.T, np.ascontiguousarray(points.T)):
+        total += np.abs(np.subtract(asked[:, None], held, out=step), out=step)
+    return total
+
+
 def _by_leaf(items: np.ndarray, leaves: np.ndarray):
     order = np.argsort(leaves, kind="stable")
     found, starts = np.unique(leaves[order], return_index=True)

@@ -19,6 +19,7 @@ from tabulary.operators.calendar.events import (
     EVENT_COLUMNS,
     EVENT_KEY,
     SLOT,
+    distinct_requests,
     invalid_events,
     scheduled,
     typed_events,
@@ -29,8 +30,9 @@ from tabulary.operators.joins import narrow_if_few
 from tabulary.scratch import materialise
 from tabulary.sources.layouts import CALENDAR_EVENTS, EVENT_REQUESTS
 from tabulary.sources.store import Draft, Store
-from tabulary.sources.tables import load
+from tabulary.sources.tables import load, locate, read_input
 
+CHANGING_VERBS = ("POST", "PUT", "DELETE")
 OUTCOME_COLUMNS = {
     "request_id": "bigint",
     "calendar_id": "bigint",
@@ -57,8 +59,8 @@ def apply_requests(
     version: Draft,
     requests: DataFrame,
     operator: Callable[[DataFrame, DataFrame], Changes] = replay.replay_requests,
-) -> None:
-    """Write what those requests do that have no outcome yet: changed events and their outcomes."""
+) -> DataFrame:
+    """Apply the requests that have no outcome yet, and return the outcomes written for them."""
     events = version.read("events")
     if version.has("outcomes"):
         earliest, count = requests.agg(F.min("received_at").cast("string"), F.count("*")).first()
@@ -79,23 +81,24 @@ def apply_requests(
     )
     version.upsert("events", result.events, EVENT_KEY)
     version.append("outcomes", outcomes)
+    return outcomes
 
 
-def _apply_log(
-    spark: SparkSession, data_dir: str, output: str | None, operator: Callable, *verbs: str
-) -> tuple[DataFrame, DataFrame]:
-    """Apply the logged requests with these verbs, and return the stored events and outcomes."""
+def _apply_verb(
+    spark: SparkSession, data_dir: str, output: str | None, operator: Callable, verb: str
+) -> DataFrame:
+    """Apply the logged requests with one verb, and return all stored outcomes of that verb."""
     store = Store(spark, output)
     create_calendars(store, load(spark, data_dir, CALENDAR_EVENTS))
-    is_meant = F.col("verb").isin(*verbs)
+    is_meant = F.col("verb") == verb
     with store.commit() as version:
         apply_requests(version, load(spark, data_dir, EVENT_REQUESTS).where(is_meant), operator)
-    return version.read("events"), version.read("outcomes").where(is_meant)
+    return version.read("outcomes").where(is_meant)
 
 
 def insert_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the creations: refuse invalid and overlapping ones, and give the others an id."""
-    _, outcomes = _apply_log(spark, data_dir, output, changes.insert_events, "POST")
+    outcomes = _apply_verb(spark, data_dir, output, changes.insert_events, "POST")
     last_update = F.when(F.col("outcome") == "created", format_timestamp("received_at"))
     return outcomes.select(
         "request_id",
@@ -109,23 +112,39 @@ def insert_events(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def patch_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the partial updates, checking each merged event for validity and overlap."""
-    _, outcomes = _apply_log(spark, data_dir, output, replay.patch_events, "PUT")
+    outcomes = _apply_verb(spark, data_dir, output, replay.patch_events, "PUT")
     return outcomes.select("request_id", *EVENT_KEY, "outcome", "event_name", *SLOT)
 
 
 def delete_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the deletions, reporting unknown ids and how many events each calendar has left."""
-    _, outcomes = _apply_log(spark, data_dir, output, changes.delete_events, "DELETE")
+    outcomes = _apply_verb(spark, data_dir, output, changes.delete_events, "DELETE")
     return outcomes.select("request_id", *EVENT_KEY, "outcome", "events_left")
 
 
-def calendar_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the whole mixed log of changes and return the resulting calendars.
+def replay_log(
+    spark: SparkSession, calendar_path: str, log_path: str, output: str | None = None
+) -> DataFrame:
+    """Apply a mixed log of creations, updates and deletions, and return the resulting calendars.
 
-    Refused requests are in the store's `outcomes` with their reasons.
+    Refused requests are also added to the table `refusals`, with their payloads and reasons.
     """
-    events, _ = _apply_log(spark, data_dir, output, replay.replay_requests, "POST", "PUT", "DELETE")
-    return listed_fields(events)
+    store = Store(spark, output)
+    create_calendars(store, read_input(spark, calendar_path, CALENDAR_EVENTS))
+    log = read_input(spark, log_path, EVENT_REQUESTS).where(F.col("verb").isin(*CHANGING_VERBS))
+    with store.commit() as version:
+        outcomes = apply_requests(version, log)
+        refused = outcomes.where(~F.col("outcome").isin(*replay.ACCEPTED))
+        reasons = refused.select("request_id", F.col("outcome").alias("reject_reason"))
+        sent = distinct_requests(log.drop("list_args"), *CHANGING_VERBS)
+        version.append("refusals", sent.join(reasons, "request_id"))
+    return listed_fields(version.read("events"))
+
+
+def calendar_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the calendars of a data folder up to date with its whole log of changes."""
+    paths = (locate(spark, data_dir, layout) for layout in (CALENDAR_EVENTS, EVENT_REQUESTS))
+    return replay_log(spark, *paths, output)
 
 
 def calendar_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -222,6 +222,13 @@ def write_table(
     return draft.read(name)
 
 
+def append_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Add rows to one table of the store at `output`, creating it if absent, and return it all."""
+    with Store(rows.sparkSession, output).commit() as draft:
+        draft.append(name, rows)
+    return draft.read(name)
+
+
 def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The current rows of one table of the store at `output`."""
     return Store(spark, output).read(name)

@@ -6,18 +6,30 @@ from tabulary.sources.delimited import read_delimited
 from tabulary.sources.files import Folder
 from tabulary.sources.layouts import Layout
 
+DELIMITED_SUFFIXES = (".csv", ".tsv")
 
-def load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Read `<name>.parquet`, `<name>.csv` or `<name>.tsv`, a file or a folder, as declared."""
+
+def locate(spark: SparkSession, data_dir: str, layout: Layout) -> str:
+    """The path of a table in a data folder: `<name>.parquet`, `<name>.csv` or `<name>.tsv`."""
     folder = Folder(spark, data_dir)
-    if folder.exists(f"{layout.name}.parquet"):
-        return spark.read.schema(layout.schema).parquet(f"{folder.path}/{layout.name}.parquet")
-    for name in (f"{layout.name}.csv", f"{layout.name}.tsv"):
-        if folder.exists(name):
-            return read_delimited(spark, f"{folder.path}/{name}", layout)
+    for suffix in (".parquet", *DELIMITED_SUFFIXES):
+        if folder.exists(layout.name + suffix):
+            return f"{folder.path}/{layout.name}{suffix}"
     raise FileNotFoundError(f"{folder.path} has no {layout.name}.parquet, .csv or .tsv")
 
 
+def read_input(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read a file or folder as declared: as delimited text if its name says so, else as Parquet."""
+    if path.rstrip("/").endswith(DELIMITED_SUFFIXES):
+        return read_delimited(spark, path, layout)
+    return spark.read.schema(layout.schema).parquet(path)
+
+
+def load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """Read a table of a data folder with its declared columns."""
+    return read_input(spark, locate(spark, data_dir, layout), layout)
+
+
 def load_stream(
     spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:

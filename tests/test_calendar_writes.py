@@ -16,6 +16,7 @@ from tests.plain_calendar import PlainCalendars, only, overlap, slot_fault
 from tests.support import assert_same_rows, frame, input_rows, table_rows, tuples
 
 ALL_VERBS = ("POST", "PUT", "DELETE", "GET")
+ACCEPTED = ("created", "updated", "deleted")
 VERDICT = ("request_id", "outcome", "event_id")
 
 
@@ -55,6 +56,9 @@ def test_mixed_log(spark, data_dir, tmp_path):
     assert_same_rows(read_table(spark, tmp_path, "events"), events)
     outcomes = read_table(spark, tmp_path, "outcomes")
     assert_same_rows(outcomes.select(*VERDICT), only(answers, *VERDICT))
+    refused = [a | {"reject_reason": a["outcome"]} for a in answers if a["outcome"] not in ACCEPTED]
+    refusals = read_table(spark, tmp_path, "refusals").drop("event_id")
+    assert_same_rows(refusals, only(refused, *refusals.columns))
     for event in events:
         event["suburb"] = ((event["locations"] or [None])[0] or {}).get("suburb")
     assert_same_rows(result, only(events, *result.columns))

@@ -7,7 +7,7 @@ import pytest
 
 from tabulary import scratch
 from tabulary.sources import store as store_module
-from tabulary.sources.store import Store
+from tabulary.sources.store import Store, append_table, write_table
 from tests.support import tuples
 
 
@@ -63,6 +63,12 @@ def test_upserts_and_appends_read_the_same_before_and_after_merging(spark, tmp_p
     assert [len(store.snapshot().folders(name)) for name in ("current", "log")] == [3, 4]
 
 
+def test_appending_nothing_creates_a_table_but_leaves_an_existing_one(spark, tmp_path):
+    assert tuples(append_table(spark.range(0), tmp_path, "numbers")) == []
+    assert tuples(write_table(spark.range(1), tmp_path, "numbers")) == [(0,)]
+    assert tuples(append_table(spark.range(0), tmp_path, "numbers")) == [(0,)]
+
+
 def test_changes_must_fit_the_table(spark, tmp_path):
     store, row = Store(spark, tmp_path), rows_of(spark, "(1, 2)")
     with store.commit() as version:
