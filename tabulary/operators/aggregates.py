@@ -1,12 +1,11 @@
 """Grouped counts, means and pivots. Rows with a missing key are left out unless stated."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.functions.columns import column, quoted, record, require_columns
-from tabulary.operators.joins import attach
 from tabulary.operators.projections import drop_incomplete, nulls_for_nan, select_fields
 
 MAX_PIVOT_COLUMNS = 10_000
@@ -86,7 +85,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, order, F.max_by)
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], choose) -> DataFrame:
+def _one_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable
+) -> DataFrame:
     # An aggregate, unlike a window, reduces a hot key in every task before the shuffle.
     rest = [name for name in df.columns if name not in keys]
     rows = df.groupBy(*map(quoted, keys)).agg(choose(record(rest), record(order)).alias("_row"))
@@ -99,11 +100,13 @@ def superseding_rows(
     """The last incoming row of each key, where the key is new or the row comes after the stored.
 
     Merging these rows gives the same table however the input is cut into batches or repeated.
+    Keys must not be null.
     """
     rank = record(order)
     held = stored.select(*map(quoted, keys), rank.alias("_stored_rank"))
     return (
-        attach(last_per_key(incoming, keys, order), held, keys)
+        last_per_key(incoming, keys, order)
+        .join(held, list(keys), "left")
         .where(F.col("_stored_rank").isNull() | (rank > F.col("_stored_rank")))
         .drop("_stored_rank")
     )

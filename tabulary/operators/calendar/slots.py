@@ -134,8 +134,9 @@ def double_bookings(events: DataFrame, tile_events: int = TILE_EVENTS) -> DataFr
     early, late = F.col("early"), F.col("late")
     ids = early["event_id"], late["event_id"]
     shared = F.least(early["end_min"], late["end_min"]) - late["start_min"]
+    # The hint rules out a broadcast, which would leave all tiles in the tasks that scan the table.
     return (
-        running.join(starting.hint("shuffle_hash"), [*keys, "shard", "lane"])
+        running.join(starting.hint("merge"), [*keys, "shard", "lane"])
         .where((early < late) & (late["start_min"] < early["end_min"]))
         .select(
             "calendar_id",

@@ -1,5 +1,7 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -12,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the session can reach.
 
     A cluster must name it in `spark.checkpoint.dir`. Only a single-machine session falls back on
-    a temporary folder.
+    a temporary folder, which lasts as long as the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -20,12 +22,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tabulary-")
+        folder = _own_temporary_folder()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _own_temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tabulary-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
