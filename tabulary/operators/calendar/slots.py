@@ -92,14 +92,15 @@ def interval_overlap(candidates: DataFrame, events: DataFrame) -> DataFrame:
     """Add to each candidate slot whether, with how many and with which first event it conflicts.
 
     The conflicts are the events covering the first stretch that the slot touches, plus those
-    beginning in the later ones. No candidate is ever paired with an event.
+    beginning in the later ones. No candidate is ever paired with an event, and candidates with the
+    same slot share one answer.
     """
     touched = F.col("touched")
     first = F.get(touched, 0)
     beginning = F.aggregate(touched["beginning"], F.lit(0).cast("bigint"), lambda a, b: a + b)
     conflicts = F.coalesce(first["covering"] - first["beginning"] + beginning, F.lit(0))
-    return (
-        attach(candidates, _day_profiles(events), DAY)
+    answers = (
+        attach(candidates.select(*DAY, *TIMES).distinct(), _day_profiles(events), DAY)
         .withColumn("touched", F.filter("stretches", lambda s: overlaps(s, F.struct(*TIMES))))
         .withColumns(
             {
@@ -110,6 +111,7 @@ def interval_overlap(candidates: DataFrame, events: DataFrame) -> DataFrame:
         )
         .drop("stretches", "touched")
     )
+    return attach(candidates, answers, [*DAY, *TIMES])
 
 
 def double_bookings(events: DataFrame, tile_events: int = TILE_EVENTS) -> DataFrame:
@@ -155,7 +157,7 @@ def admit_in_order(
 
     A candidate is admitted unless it overlaps a `booked` event or an earlier admitted candidate;
     refused ones block nothing. Of identical slots only the first can be admitted, so only that one
-    joins the day's queue. Elements hold the columns of `order`, `start_min` and `end_min`.
+    joins the day's `queue`. Elements hold the columns of `order`, `start_min` and `end_min`.
     """
     firsts = first_per_key(candidates.select(*DAY, *TIMES, *order), [*DAY, *TIMES], order)
     days = firsts.groupBy(*DAY).agg(
@@ -175,19 +177,26 @@ def admit_in_order(
         days = attach(days, busy.agg(F.collect_list(F.struct(*TIMES)).alias("busy")), DAY)
         queue = F.filter(queue, lambda slot: ~is_blocked(slot, F.col("busy")))
     nobody = F.slice("queue", 1, 0)
-    return days.select(*DAY, F.aggregate(queue, nobody, admit).alias("admitted"))
+    return days.select(*DAY, "queue", F.aggregate(queue, nobody, admit).alias("admitted"))
 
 
 def repair_calendar(events: DataFrame) -> DataFrame:
     """Admit the scheduled events again in id order, marking each `kept` or `blocked_by` an id."""
     events = scheduled(events)
+
+    def verdict(slot: Column) -> Column:
+        in_the_way = F.filter("admitted", lambda other: overlaps(other, slot))
+        return slot.withField("event_id", F.get(in_the_way, 0)["event_id"])
+
+    slots = (
+        admit_in_order(events, ["event_id"])
+        .select(*DAY, F.inline(F.transform("queue", verdict)))
+        .withColumnRenamed("event_id", "first_id")
+    )
     # Kept events don't overlap each other, so the first one in a kept event's way is itself.
-    in_the_way = F.filter("admitted", lambda other: overlaps(other, F.struct(*TIMES)))
-    first_id = F.col("first_id")
+    first_id, own_id = F.col("first_id"), F.col("event_id")
     return (
-        attach(events, admit_in_order(events, ["event_id"]), DAY, "inner")
-        .withColumn("first_id", F.get(in_the_way, 0)["event_id"])
-        .withColumn("kept", first_id == F.col("event_id"))
-        .withColumn("blocked_by", F.nullif(first_id, F.col("event_id")))
-        .drop("admitted", "first_id")
+        attach(events, slots, [*DAY, *TIMES], "inner")
+        .withColumns({"kept": first_id == own_id, "blocked_by": F.nullif(first_id, own_id)})
+        .drop("first_id")
     )

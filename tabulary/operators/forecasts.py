@@ -90,8 +90,8 @@ def forecast_asof(
 ) -> DataFrame:
     """The events of the coming days, each with the next forecast step at its suburb.
 
-    That is the first step, in document order, later than the hour in which the event starts. The
-    steps of a suburb travel as one array, so the join yields one row per event, not per step.
+    That is the first step, in document order, later than the hour in which the event starts. It is
+    looked up once per suburb and hour, which also spreads a popular suburb's events over the hours.
     """
     forecasts = attach(suburb_points(suburbs), _newest_steps(docs, HOURLY), POINT, "inner")
     upcoming = events.where(within_hourly_horizon(today)).withColumns(
@@ -102,13 +102,15 @@ def forecast_asof(
         }
     )
     later = F.filter("steps", lambda step: step["timepoint"] > F.col("hour_offset"))
-    return (
-        attach(upcoming, forecasts.select("suburb", "fetch_id", "steps"), ["suburb"])
+    hours = upcoming.select("suburb", "hour_offset").distinct()
+    answers = (
+        attach(hours, forecasts.select("suburb", "fetch_id", "steps"), ["suburb"])
         .withColumn("step", F.get(later, 0))
         .withColumns(_hourly_fields(F.col("step")))
         .withColumns({name: or_unknown(name) for name in ("weather", "humidity", "temperature")})
         .drop("steps", "step")
     )
+    return attach(upcoming, answers, hours.columns)
 
 
 def _with_daily_steps(cities: DataFrame, docs: DataFrame) -> DataFrame:

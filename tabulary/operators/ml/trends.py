@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.columns import column, quoted
 from tabulary.operators.joins import attach
 from tabulary.operators.projections import drop_incomplete
+from tabulary.scratch import materialise
 
 MAX_UNITS = 4_096
 _MOMENTS = ("n", "x", "y", "xx", "xy")
@@ -57,7 +58,7 @@ def trend_confidence_band(
         column(x).alias("x"),
         column(y).alias("y"),
     )
-    lines = grouped_trend(rows, "group", "x", "y").where(F.col("slope").isNotNull())
+    lines = materialise(grouped_trend(rows, "group", "x", "y").where(F.col("slope").isNotNull()))
 
     lot = F.xxhash64(F.lit(seed), "key")
     unit = F.when(F.col("row_count") > max_units, F.pmod(lot, F.lit(max_units))).otherwise(lot)
@@ -102,14 +103,11 @@ def trend_confidence_band(
 def _resampled_lines(units: pa.Table, resamples: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Intercepts and slopes of those resamples of the units in which x varies."""
     moments = np.column_stack([units[name].to_numpy() for name in _MOMENTS])
-    low, high = units["low"].to_numpy(), units["high"].to_numpy()
-    generator = np.random.default_rng(abs(seed))
-    sums = []
-    for _ in range(resamples):
-        drawn = generator.integers(len(units), size=len(units))
-        if low[drawn].min() < high[drawn].max():
-            sums.append(np.bincount(drawn, minlength=len(units)) @ moments)
-    n, x, y, xx, xy = np.reshape(sums, (-1, len(_MOMENTS))).T
+    chances = np.full(len(units), 1 / len(units))
+    draws = np.random.default_rng(abs(seed)).multinomial(len(units), chances, size=resamples)
+    lowest = np.where(draws, units["low"].to_numpy(), np.inf).min(axis=1)
+    highest = np.where(draws, units["high"].to_numpy(), -np.inf).max(axis=1)
+    n, x, y, xx, xy = (draws[lowest < highest] @ moments).T
     slopes = (xy - x * y / n) / (xx - x * x / n)
     return (y - slopes * x) / n, slopes
 

@@ -50,7 +50,7 @@ def validate_events(spark: SparkSession, data_dir: str, output: str | None = Non
 def interval_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the slot of each creation against the stored events, without booking it."""
     creations = distinct_requests(load(spark, data_dir, EVENT_REQUESTS), "POST")
-    candidates = scheduled(validation.requested_slots(creations))
+    candidates = materialise(scheduled(validation.requested_slots(creations)))
     return slots.interval_overlap(candidates, _events(spark, data_dir)).drop(*SLOT)
 
 
