@@ -47,6 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--output", help="the folder for the job's tables")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "output"):
                 _add_argument(command, parameter)
@@ -74,11 +77,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run a job. If it writes no tables of its own, `--output` receives its result."""
     arguments = vars(build_parser().parse_args(argv))
     name, output, shown_rows = (arguments.pop(key) for key in ("job", "output", "show"))
-    job = jobs()[name]
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    job, spark = jobs()[name], build_session(settings=settings)
     if "output" in inspect.signature(job).parameters:
-        result = job(build_session(), output=output, **arguments)
+        result = job(spark, output=output, **arguments)
     else:
-        result = job(build_session(), **arguments)
+        result = job(spark, **arguments)
         if output:
             result = write_table(result, output, name)
     result.show(shown_rows, truncate=40)

@@ -1,6 +1,7 @@
 """Axis-parallel cuts of the feature space, used across tasks and again within each task."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -130,11 +131,11 @@ def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return total
 
 
-def _by_leaf(items: np.ndarray, leaves: np.ndarray):
+def _by_leaf(items: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(leaves, kind="stable")
     found, starts = np.unique(leaves[order], return_index=True)
     return zip(found.tolist(), np.split(items[order], starts[1:]))
 
 
-def _slices(items: np.ndarray, size: int):
+def _slices(items: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (items[start : start + size] for start in range(0, len(items), size))

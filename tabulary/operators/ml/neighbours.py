@@ -6,7 +6,7 @@ bounds the true one, so a second pass sends the row only to the other cells with
 Neither table is broadcast or collected, and a crowded cell is tiled over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -120,7 +120,7 @@ def _cell_of(tree: KdTree) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), tree.depth), F.lit(1), descend).cast("bigint")
 
 
-def _tile_search(k: int, reach: float, onward_in: KdTree | None):
+def _tile_search(k: int, reach: float, onward_in: KdTree | None) -> Callable:
     """The search of one tile. Given the tree of cells, it also lists the cells to visit next."""
 
     def search(tile_key: tuple, points: pa.Table, probes: pa.Table) -> pa.Table:

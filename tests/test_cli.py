@@ -1,6 +1,7 @@
 """The command line."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,11 @@ def test_every_job_has_help_and_typed_options():
         parser.parse_args(["air_traffic_report", "only-one-path"])
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_job_writes_its_own_tables(spark, awkward_dir, tmp_path, capsys):
     options = ["--place", "Saint Malo", "--year", "1900", "--output", str(tmp_path)]
     cli.main(["publications_after", awkward_dir, *options])

@@ -11,6 +11,7 @@ from tabulary.operators import joins, ranking
 from tabulary.operators.calendar import ids, slots
 from tabulary.operators.calendar.events import typed_events
 from tabulary.plans import calendar_sql
+from tabulary.scratch import materialise
 from tabulary.sources.layouts import CALENDAR_EVENTS
 from tabulary.sources.tables import load
 from tests.support import assert_same_rows, duckdb_rows, executed_plan, settings, tuples
@@ -115,14 +116,15 @@ def test_double_bookings_are_the_same_in_tiles(spark, awkward_dir):
 
 
 def test_a_flood_of_events_on_one_day(spark):
-    flood = spark.range(150_000, numPartitions=4).selectExpr(
+    generated = spark.range(150_000, numPartitions=4).selectExpr(
         "1L AS calendar_id",
         "id AS event_id",
         "DATE '2023-03-15' AS event_date",
         "int(540 + 30 * (id % 3)) AS start_min",
         "int(600 + 30 * (id % 3)) AS end_min",
     )
-    day = dt.date(2023, 3, 15)
+    # Stored rows keep Spark from folding the constant keys out of the joins.
+    flood, day = materialise(generated), dt.date(2023, 3, 15)
     assert tuples(slots.free_slots(flood)) == [(1, day, 0, 540), (1, day, 660, 1439)]
     verdicts = slots.repair_calendar(flood).groupBy("kept", "blocked_by").count()
     assert tuples(verdicts) == [(False, 0, 99_999), (False, 2, 49_999), (True, None, 2)]

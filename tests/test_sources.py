@@ -60,7 +60,8 @@ def test_a_later_file_with_another_header_fails(spark, tmp_path, multi_line):
 def test_loading_the_catalogue_again_adds_no_rows(spark, awkward_dir, tmp_path):
     books = load(spark, awkward_dir, layouts.BOOKS)
     landed, output = str(tmp_path / "landed"), str(tmp_path / "out")
-    write_delimited(books.toDF(*(name.replace("_", " ").title() for name in books.columns)), landed)
+    headings = [layouts.BOOKS.header(name).replace("_", " ").title() for name in books.columns]
+    write_delimited(books.toDF(*headings), landed)
     expected = duckdb_rows(awkward_dir, catalogue_sql.BOOKS_WITHOUT_MARKERS)
     for _ in range(2):
         assert_same_rows(catalogue.catalogue_ingest(spark, landed, output), expected)
