@@ -21,7 +21,14 @@ from tabulary.sources.tables import load, load_stream
 from tabulary.streaming import calendars, forecasts, scoring, traffic
 from tests.plain_calendar import PlainCalendars, only
 from tests.plain_models import PlainSites
-from tests.support import arrow_table, assert_same_rows, duckdb_rows, input_rows, table_rows
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    duckdb_rows,
+    input_rows,
+    settings,
+    table_rows,
+)
 
 BATCHES = 3
 
@@ -104,6 +111,22 @@ def test_validation(awkward_dir, store, stream_of, run_with_stops):
     assert_same_rows(store.read("quarantine").select("request_id", "reject_reason"), rejected)
 
 
+def test_a_running_query_reads_repeated_properties(spark, store, stream_of):
+    # A made-up payload whose address names its suburb twice.
+    slot = '"date": "1-3-2023", "from": "9:00", "to": "10:00"'
+    payload = f'{{{slot}, "location": [{{"suburb": 1, "suburb": "Ashby"}}]}}'
+    copies = BATCHES * [{"request_id": 1, "verb": "POST", "payload": payload}]
+    requests = stream_of(layouts.EVENT_REQUESTS, copies)
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        query = calendars.validate_creations(requests, store, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert [row.locations[0].suburb for row in store.read("valid_requests").collect()] == ["Ashby"]
+
+
 def test_enrichment(spark, awkward_dir, store, stream_of, run_with_stops):
     requests = stream_of(layouts.EVENT_REQUESTS)
     holidays = holidays_of_feeds(load(spark, awkward_dir, layouts.HOLIDAY_FEEDS))
