@@ -26,6 +26,10 @@ class Folder:
         entries = self._fs.listStatus(self._resolve("")) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def claim(self, name: str) -> bool:
         """Create an empty file, and tell whether it was this call that created it."""
         return self._fs.createNewFile(self._resolve(name))
