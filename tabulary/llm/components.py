@@ -1,0 +1,49 @@
+"""Connected components of a table of links."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabulary.llm.tables import stage
+from tabulary.operators.joins import attach
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest id that each linked id can reach, as (`node`, `root`).
+
+    `links` has two long columns. Ids that are their own root get no row.
+
+    Every pass hooks each node to its smallest neighbour, shortcuts that link to the grandparent
+    and moves the node's other links up to the parents of their ends (Liu and Tarjan, "Simple
+    concurrent labeling algorithms for connected components"). Chains halve with each pass and
+    links never multiply. A hub costs only a partial minimum and a join that Spark can split.
+    """
+    edges = links.select(
+        F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
+    )
+    edges = stage(edges.where(F.col("node") != F.col("root")), "links")
+    size = edges.count()
+    unsettled = size > 0
+    while unsettled:
+        edges = stage(_lift(edges.select("node", "root")), "links", size)
+        unsettled = edges.where("moved").count() > 0
+    return edges.select("node", "root")
+
+
+def _lift(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+    both = attach(edges, parents, ["node"])
+    both = attach(both, parents.toDF("root", "grandparent"), ["root"])
+    above = F.coalesce("grandparent", "root")
+    is_hook = F.col("root") == F.col("parent")
+    below = F.when(is_hook, F.col("node")).otherwise(F.col("parent"))
+    return (
+        both.where(above != below)
+        .groupBy(F.greatest(above, below).alias("node"), F.least(above, below).alias("root"))
+        .agg(F.bool_or(~is_hook | F.col("grandparent").isNotNull()).alias("moved"))
+    )
+
+
+def follow_roots(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
+    """Replace the ids in one column by their roots from `connected_components`."""
+    joined = attach(rows, roots.withColumnRenamed("node", name), [name])
+    return joined.withColumn(name, F.coalesce("root", name)).drop("root")
