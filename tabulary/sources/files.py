@@ -17,6 +17,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, as other programs need it."""
+        return self._fs.makeQualified(self._resolve("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._resolve(name))
