@@ -192,13 +192,15 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def byte_slices(column: pa.Array) -> Iterator[slice]:
-    """Slices of a text or binary column that hold about `SLICE_BYTES` each."""
-    return slices(pc.binary_length(column).fill_null(0).to_numpy(), SLICE_BYTES)
+def byte_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices of a text or binary column that hold about `size` bytes each."""
+    return slices(pc.binary_length(column).fill_null(0).to_numpy(), size)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
+def in_slices(
+    batches: Iterable[pa.RecordBatch], name: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches, cut by `byte_slices` of one column."""
     for batch in batches:
-        for part in byte_slices(batch[name]):
+        for part in byte_slices(batch[name], size):
             yield batch[part]
