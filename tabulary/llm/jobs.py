@@ -10,8 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.llm import bpe, decontamination, language, near_duplicates, quality
-from tabulary.llm.tables import read_corpus_table
+from tabulary.llm import bpe, decontamination, language, licenses, near_duplicates, quality, warc
+from tabulary.llm.cross_entropy import cross_entropy_difference
+from tabulary.llm.tables import read_corpus_table, with_keys
+from tabulary.llm.vector_duplicates import vector_duplicates
+from tabulary.scratch import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -67,5 +70,31 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that its text states."""
+    scans = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return licenses.license_summary(scans)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Pack the pages into a new WARC archive, and report what reading it back finds."""
+    archive = archive or new_folder(spark, "archive")
+    warc.write_archive(read_corpus_table(spark, data_dir, "pages"), archive)
+    return warc.resolve_revisits(warc.read_archive(spark, archive))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much every document resembles those labelled as good; lower is more alike."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    good = with_keys(docs, labels.where(F.col("quality") == 1).select("doc_id"))
+    return cross_entropy_difference(docs, good)
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.9 or more."""
+    return vector_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def _marking_held_out(result: DataFrame) -> DataFrame:
     return result.select("doc_id", is_held_out().alias("held_out"), *result.columns[1:])
