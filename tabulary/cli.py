@@ -21,27 +21,29 @@ from tabulary.plans import (
 from tabulary.session import build_session
 from tabulary.sources.store import write_table
 
+Modules = Sequence[types.ModuleType]
+
 JOB_MODULES = (catalogue, traffic, calendar_reads, calendar_writes, enrichment, models, discovery)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Modules = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Modules = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose subcommands mirror the jobs' signatures."""
     parser = argparse.ArgumentParser(prog="tabulary", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -73,12 +75,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     command.add_argument("--" + parameter.name.replace("_", "-"), **options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Modules = JOB_MODULES) -> None:
     """Run a job. If it writes no tables of its own, `--output` receives its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, output, shown_rows = (arguments.pop(key) for key in ("job", "output", "show"))
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
-    job, spark = jobs()[name], build_session(settings=settings)
+    job, spark = jobs(modules)[name], build_session(settings=settings)
     if "output" in inspect.signature(job).parameters:
         result = job(spark, output=output, **arguments)
     else:
