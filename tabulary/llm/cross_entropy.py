@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tabulary.llm import arrays
 from tabulary.llm.arrays import Ragged, Texts
-from tabulary.llm.tables import id_and_text, over_texts, share, stage, whole_text
+from tabulary.llm.tables import id_and_text, over_texts, share, whole_text
+from tabulary.scratch import stage
 
 # Token 0 marks both edges of a text, token 1 is any unknown word, and the vocabulary follows.
 _EDGE, _UNKNOWN, _FIRST_WORD = range(3)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tabulary.llm import arrays
 from tabulary.llm.arrays import Texts
 from tabulary.llm.cgk import EditIndex, Matching
-from tabulary.llm.tables import id_and_text, share, stage, whole_text, without_keys
+from tabulary.llm.tables import id_and_text, share, whole_text, without_keys
+from tabulary.scratch import stage
 
 # The hash keys of an item take about as much room as this many characters of its text.
 _ITEM_CHARS = 500

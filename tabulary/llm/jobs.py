@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm import bpe, decontamination, language, licenses, near_duplicates, quality, warc
+from tabulary.llm.chat_format import format_chats
 from tabulary.llm.cross_entropy import cross_entropy_difference
 from tabulary.llm.tables import read_corpus_table, with_keys
 from tabulary.llm.vector_duplicates import vector_duplicates
@@ -31,6 +32,17 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def format_conversations(
+    spark: SparkSession, data_dir: str, part_turns: int | None = None
+) -> DataFrame:
+    """Render every conversation, or every `part_turns` of it, as training text with a loss mask."""
+    payload = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
+    records = read_corpus_table(spark, data_dir, "conversations").select(
+        "conv_id", F.col("turn").alias("position"), payload.alias("payload")
+    )
+    return format_chats(records, part_positions=part_turns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from the documents that aren't held out, and label all documents."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -82,7 +82,7 @@ def license_summary(scans: DataFrame) -> DataFrame:
 
 def _lower_case(text: Column) -> Column:
     """Only A-Z may turn into a-z, so the dotted I and the Kelvin sign are masked first."""
-    for char in "İK":
+    for char in "\u0130\u212a":
         text = F.replace(text, F.lit(char), F.lit("\ufffd"))
     return F.lower(text)
 

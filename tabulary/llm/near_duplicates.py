@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tabulary.llm import arrays, setsketch
 from tabulary.llm.arrays import Ragged, Texts
-from tabulary.llm.components import connected_components, follow_roots
-from tabulary.llm.tables import id_and_text, stage, with_keys, without_keys
+from tabulary.llm.tables import id_and_text, with_keys, without_keys
 from tabulary.llm.tiles import TILE_KEY, assign_tiles
+from tabulary.operators.components import connected_components, follow_roots
 from tabulary.operators.joins import attach
+from tabulary.scratch import stage
 
 Batches = Iterator[pa.RecordBatch]
 

@@ -1,6 +1,5 @@
 """Reading the corpus tables, staging intermediate ones, and applying array code to texts."""
 
-import math
 import pickle
 from collections.abc import Callable
 
@@ -11,10 +10,8 @@ from pyspark.sql import functions as F
 
 from tabulary.llm.arrays import byte_slices
 from tabulary.operators.joins import attach, broadcast_if_few
-from tabulary.scratch import new_folder
 from tabulary.sources.files import Folder
 
-NARROW_ROWS_PER_TASK = 2_000_000
 SMALL_TABLE_BYTES = 16 << 20
 
 
@@ -65,21 +62,6 @@ def share(spark: SparkSession, model) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def stage(df: DataFrame, purpose: str, narrow_rows: int | None = None) -> DataFrame:
-    """Write `df` to the shared folder and continue from the written table.
-
-    If `narrow_rows` tells about how many short rows it is made from, it takes no more tasks and
-    files than those deserve.
-    """
-    spark = df.sparkSession
-    if narrow_rows is not None:
-        tasks = math.ceil(narrow_rows / NARROW_ROWS_PER_TASK)
-        df = df.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-    folder = new_folder(spark, purpose)
-    df.write.parquet(folder, compression="zstd")
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of `keys`, without a shuffle if those are counted to be few."""
     return attach(rows, broadcast_if_few(keys, keys.count()), keys.columns, "left_semi")

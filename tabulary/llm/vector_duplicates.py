@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tabulary.llm import arrays
 from tabulary.llm.arrays import Ragged
-from tabulary.llm.components import connected_components, follow_roots
 from tabulary.llm.forest import Forest, ForestSettings, rescaled, unit
-from tabulary.llm.tables import share, stage
+from tabulary.llm.tables import share
 from tabulary.llm.tiles import TILE_KEY, assign_tiles
+from tabulary.operators.components import connected_components, follow_roots
 from tabulary.operators.joins import attach
+from tabulary.scratch import stage
 
 
 def vector_duplicates(

@@ -24,8 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabulary.llm import arrays
 from tabulary.llm.seekable import FrameReader, FrameWriter
-from tabulary.llm.tables import stage, whole_text, with_keys, without_keys
+from tabulary.llm.tables import whole_text, with_keys, without_keys
 from tabulary.operators.joins import attach
+from tabulary.scratch import stage
 from tabulary.sources.files import Folder
 
 Batches = Iterator[pa.RecordBatch]
