@@ -71,26 +71,28 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the field to a bounded sample of the documents that have a `lang` and a letter.
 
-    Per language, Spark draws up to `samples_per_language` distinct texts by hash, and from anywhere
-    in those as many distinct passages of 300 characters. Only these passages leave the cluster.
-    More than `max_languages` labels are refused. Without labelled text the model knows no language.
+    Per language, Spark draws about `samples_per_language` distinct texts by hash, and from anywhere
+    in those at most as many distinct passages of 300 characters. Only these leave the cluster. More
+    than `max_languages` labels are refused. Without labelled text the model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64("text", F.lit(seed))
-    drawn = _smallest(labelled.select("lang", draw.alias("draw")), samples_per_language)
-    cutoffs = drawn.groupBy("lang").agg(F.max("draw")).limit(max_languages + 1).collect()
-    if len(cutoffs) > max_languages:
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw))
+    sizes = sizes.orderBy("lang").limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
         raise ValueError(f"The column lang holds more than {max_languages} languages")
 
-    cutoff = F.create_map(*(F.lit(value) for row in cutoffs for value in row))
+    size = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string,long>")
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}+"), 0)
-    passages = (
-        labelled.where(draw <= cutoff.cast("map<string,long>")[F.col("lang")])
+    sample = (
+        labelled.where(F.abs(draw / 2.0**63) * size[F.col("lang")] <= samples_per_language)
         .select("lang", F.explode(pieces).alias("text"))
-        .withColumn("draw", F.xxhash64("text", "lang", F.lit(seed)))
+        .distinct()
+        .withColumn("draw", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
+        .where(F.col("draw") <= samples_per_language)
+        .toArrow()
     )
-    sample = _smallest(passages, samples_per_language).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
     return _fit(sample, np.random.default_rng(seed))
 
@@ -124,12 +126,6 @@ def keep_identified(
     return docs.where(wanted & (verdict["score"] >= min_score))
 
 
-def _smallest(rows: DataFrame, count: int) -> DataFrame:
-    """The distinct rows with each language's smallest draws; every task trims its own first."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return rows.distinct().withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     shared = share(docs.sparkSession, model)
     return over_texts(lambda texts: _label(texts, shared.value), _VERDICT)
