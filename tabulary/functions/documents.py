@@ -2,7 +2,8 @@
 
 Spark's parsers stop at the end of the first JSON value and ignore whatever follows it. Each text
 is therefore parsed inside an envelope, whose closing field is only reached if the text is exactly
-one complete value.
+one complete value. A text could close the envelope itself, so it must fit both into an array and
+into an object: a bracket that closes the one is an error in the other.
 """
 
 from collections.abc import Iterable, Mapping
@@ -65,7 +66,8 @@ def _reader(name: str, schema: str) -> Column:
         return F.when(fits, F.get(envelope["body"], 0)).otherwise(let(untyped, salvage))
 
     typed = F.from_json(enveloped, f"body array<{schema}>, whole boolean, fault string", _STRICT)
-    return let(typed, take)
+    in_object = F.json_object_keys(F.concat(F.lit('{"body":'), column(name), F.lit("}")))
+    return F.when(in_object.isNotNull(), let(typed, take))
 
 
 def _conform(value: Column, wanted: DataType) -> Column:

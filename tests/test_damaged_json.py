@@ -6,17 +6,27 @@ The documents and the damage are made up for the tests.
 import datetime as dt
 import json
 
-from tabulary.operators import forecasts
-from tabulary.operators.calendar import validation
-from tabulary.sources.layouts import EVENT_REQUESTS, FORECAST_DOCS
-from tests.plain_calendar import PlainCalendars
-from tests.support import assert_same_rows, frame
+import pytest
+
+from tabulary.functions.geo import exterior_ring
+from tabulary.operators import forecasts, holidays
+from tabulary.operators.calendar import changes, replay, validation
+from tabulary.operators.calendar.events import typed_events
+from tabulary.sources.layouts import CALENDAR_EVENTS, EVENT_REQUESTS, FORECAST_DOCS, HOLIDAY_FEEDS
+from tests.plain_calendar import PlainCalendars, only
+from tests.support import assert_same_rows, frame, tuples
 
 INTRUDERS = ['"', "{", "}", "[", "]", ",", ":", "\\", " ", "\n", "0", "-", ".5", "null", "é"]
 
 
+def escaping(text):
+    """Invalid texts that would be valid JSON if they were pasted into an array or an object."""
+    endings = ['],"x":[1', '],"whole":true} junk', ',"x":1', "} junk", f',0],"body":[{text}']
+    return [text + ending for ending in endings] + [f'1],"body":[{text}', f'1,"body":{text}']
+
+
 def damaged(text):
-    versions = set()
+    versions = set(escaping(text))
     for place in range(len(text) + 1):
         before, after = text[:place], text[place:]
         versions |= {before, after, before + after[1:]}
@@ -65,3 +75,32 @@ def test_damaged_forecasts(spark):
     docs = [{"fetch_id": n, "product": "daily", "payload": text} for n, text in enumerate(payloads)]
     flat = forecasts.flatten_forecast(frame(spark, FORECAST_DOCS, docs), "daily")
     assert_same_rows(flat.drop("lat", "lon"), expected)
+
+
+@pytest.mark.parametrize(
+    "verb, apply", [("POST", changes.insert_events), ("PUT", replay.patch_events)]
+)
+def test_a_payload_cannot_complete_itself_with_the_text_around_it(spark, verb, apply):
+    valid = '{"date": "1-3-2023", "from": "9:00", "to": "10:00"}'
+    stored = [{"calendar_id": 1, "event_id": 0, "event_date": "", "from_time": "", "to_time": ""}]
+    requests = [
+        {"request_id": n, "calendar_id": 1, "event_id": 0, "verb": verb, "payload": payload}
+        | {"received_at": dt.datetime(2023, 3, 1)}
+        for n, payload in enumerate([*escaping(valid), valid])
+    ]
+    expected = only(PlainCalendars(stored).serve(requests, [verb]), "request_id", "outcome")
+    assert {answer["outcome"] for answer in expected[:-1]} == {"bad_type"}
+    events = typed_events(frame(spark, CALENDAR_EVENTS, stored))
+    outcomes = apply(events, frame(spark, EVENT_REQUESTS, requests)).outcomes
+    assert_same_rows(outcomes.select("request_id", "outcome"), expected)
+
+
+def test_nor_can_a_holiday_feed_or_a_shape(spark):
+    def numbered(valid):
+        rows = [{"feed_no": n, "payload": text} for n, text in enumerate([valid, *escaping(valid)])]
+        return frame(spark, HOLIDAY_FEEDS, rows)
+
+    feeds = numbered('[{"date": "2023-01-01", "localName": "New Year"}]')
+    assert tuples(holidays.holidays_of_feeds(feeds).select("feed_no")) == [(0,)]
+    shapes = numbered('{"type": "Polygon", "coordinates": [[[1, 2]]]}')
+    assert tuples(shapes.where(exterior_ring("payload").isNotNull()).select("feed_no")) == [(0,)]
