@@ -48,17 +48,23 @@ def staged_mean(df: DataFrame, levels: Sequence[Sequence[str]], value: str) -> D
 
 
 def pivot_counts(
-    df: DataFrame, keys: Sequence[str], pivot: str, value: str, headings: Sequence | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    pivot: str,
+    value: str,
+    headings: Sequence | None = None,
+    max_columns: int = MAX_PIVOT_COLUMNS,
 ) -> DataFrame:
     """Count the values per group, with one zero-filled column for each value of `pivot`.
 
-    Without `headings` the columns are all values of `pivot`, in ascending order.
+    Without `headings` the columns are all values of `pivot`, in ascending order; more than
+    `max_columns` of them are an error.
     """
     rows = drop_incomplete(df, [*keys, pivot])
     if headings is None:
-        found = rows.select(quoted(pivot)).distinct().limit(MAX_PIVOT_COLUMNS + 1).collect()
-        if len(found) > MAX_PIVOT_COLUMNS:
-            raise ValueError(f"{pivot} has over {MAX_PIVOT_COLUMNS} values; use count_by instead")
+        found = rows.select(quoted(pivot)).distinct().limit(max_columns + 1).collect()
+        if len(found) > max_columns:
+            raise ValueError(f"{pivot} has over {max_columns} values; use count_by instead")
         headings = sorted(heading for (heading,) in found)
     if not headings:
         return rows.select(*map(quoted, keys)).distinct()

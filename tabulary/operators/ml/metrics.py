@@ -28,12 +28,17 @@ def _outcome_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return materialise(pairs.agg(F.count("*").alias("row_count")))
 
 
-def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """The `row_count` of every pair of `actual` and `predicted` class, zeros included."""
+def confusion_matrix(
+    df: DataFrame, label: str, prediction: str, max_classes: int = MAX_MATRIX_CLASSES
+) -> DataFrame:
+    """The `row_count` of every pair of `actual` and `predicted` class, zeros included.
+
+    More than `max_classes` classes are an error, since the result grows with their square.
+    """
     counts = _outcome_counts(df, label, prediction)
     classes = counts.select(F.explode(F.array("actual", "predicted")).alias("actual")).distinct()
-    if classes.count() > MAX_MATRIX_CLASSES:
-        raise ValueError(f"{label} has over {MAX_MATRIX_CLASSES} classes; is it continuous?")
+    if classes.count() > max_classes:
+        raise ValueError(f"{label} has over {max_classes} classes; is it continuous?")
     headings = classes.agg(F.collect_list(F.struct(F.col("actual").alias("predicted")))).scalar()
     cells = classes.withColumn("headings", headings).select("actual", F.inline("headings"))
     return attach(cells, counts, ["actual", "predicted"]).fillna(0, ["row_count"])

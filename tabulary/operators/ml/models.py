@@ -9,17 +9,23 @@ from tabulary.operators.ml.encoding import OrdinalEncoder
 from tabulary.operators.ml.neighbours import accuracy_by_k, knn_classify
 from tabulary.operators.ml.regression import LinearModel, fit_linear
 from tabulary.operators.ml.selection import best_features, varying_features
+from tabulary.operators.projections import select_fields
+from tabulary.scratch import stage
 from tabulary.sources.store import Draft, Snapshot
 
 
 def _prepare(
-    train: DataFrame, features: Sequence[str], label: str
+    train: DataFrame, features: Sequence[str], label: str, *kept: str
 ) -> tuple[OrdinalEncoder, DataFrame, list[str]]:
-    """The codes, the encoded training rows, and the features that aren't nearly constant."""
+    """The codes, the encoded training rows, and the features that aren't nearly constant.
+
+    Fitting makes several passes, so the rows are read and encoded once.
+    """
     if train.isEmpty():
         raise ValueError("There are no training rows")
     encoder = OrdinalEncoder.fit(train, features)
     encoded = encoder.transform(train, [*features, label])
+    encoded = stage(select_fields(encoded, [*kept, *features, label]), "training")
     return encoder, encoded, varying_features(encoded, features)
 
 
@@ -76,7 +82,7 @@ class NeighbourPredictor:
         cls, train: DataFrame, features: Sequence[str], key: str, label: str, max_features: int = 8
     ) -> "NeighbourPredictor":
         """Learn from raw rows, in which a missing feature or label counts as 0."""
-        encoder, encoded, varying = _prepare(train, features, label)
+        encoder, encoded, varying = _prepare(train, features, label, key)
         best = best_features(encoded, varying, label, max_features)
         return cls(encoder, encoded, best, key, label)
 

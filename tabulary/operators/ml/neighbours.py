@@ -22,6 +22,7 @@ from tabulary.operators.sorting import top_k
 from tabulary.scratch import materialise
 
 MIN_CELL_ROWS = 4_096
+WANTED_CELLS = 64
 TILE_ROWS = 131_072
 MAX_SAMPLE_ROWS = 1 << 20
 
@@ -88,7 +89,8 @@ def _first_copies(points: DataFrame, k: int) -> DataFrame:
 def _cut_into_cells(points: DataFrame, width: int, k: int, tile_rows: int) -> KdTree | None:
     """Cells that each hold at least `k` points, unless there are fewer in all; None without any.
 
-    The sample only places the cuts, and so affects the balance of the tasks but not the result.
+    The cuts depend on the points alone, never on the cluster. They balance the tasks of an exact
+    search, and also decide which neighbours a search of smaller reach can miss.
     """
     axes = [F.col("vector")[axis] for axis in range(width)]
     count, low, high = points.agg(
@@ -96,10 +98,9 @@ def _cut_into_cells(points: DataFrame, width: int, k: int, tile_rows: int) -> Kd
     ).first()
     if not count:
         return None
-    per_core = count / points.sparkSession.sparkContext.defaultParallelism
     samples_per_cell = 4 * k
     depth = min(
-        depth_for(count, min(max(per_core, MIN_CELL_ROWS), tile_rows / 2)),
+        depth_for(count, min(max(count / WANTED_CELLS, MIN_CELL_ROWS), tile_rows / 2)),
         depth_for(MAX_SAMPLE_ROWS // 2, samples_per_cell),
     )
     sample = np.empty((0, width))

@@ -11,6 +11,7 @@ from tabulary.operators.projections import drop_columns
 from tabulary.operators.sorting import top_k
 
 MAX_DOMINANT_SHARE = 0.9
+_SUMMARIES = "array<struct<position:int,observed:double,lowest:double>>"
 
 
 def near_constant_report(
@@ -51,7 +52,7 @@ def chi2_select(train: DataFrame, features: Sequence[str], label: str, k: int =
 
     The score is the chi-squared statistic of those sums, not that of a table of distinct values as
     in MLlib. It is null, and ranks last, for a feature with negative values or a zero total. The
-    later feature wins a tie, and the best `k` are `selected`.
+    later feature wins a tie, and the best `k` are `selected`. No features give no rows.
     """
 
     def summary(position: int, name: str) -> Column:
@@ -62,9 +63,10 @@ def chi2_select(train: DataFrame, features: Sequence[str], label: str, k: int =
             F.min(value).alias("lowest"),
         )
 
+    summaries = F.array(*(summary(*item) for item in enumerate(features)))
     classes = train.groupBy(column(label).alias("label")).agg(
         F.count("*").alias("rows"),
-        F.array(*(summary(*item) for item in enumerate(features))).alias("features"),
+        summaries.cast(_SUMMARIES).alias("features"),
     )
     # Adding up in label order gives equal features exactly equal scores.
     all_classes = (

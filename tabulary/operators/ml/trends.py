@@ -10,7 +10,8 @@ from tabulary.operators.joins import attach
 from tabulary.operators.projections import drop_incomplete
 from tabulary.scratch import materialise
 
-MAX_UNITS = 4_096
+BUCKET_ROWS = 32_768
+_RESAMPLES_PER_BLOCK = 50
 _MOMENTS = ("n", "x", "y", "xx", "xy")
 
 
@@ -43,14 +44,14 @@ def trend_confidence_band(
     confidence: float = 0.95,
     resamples: int = 1_000,
     seed: int = 42,
-    max_units: int = MAX_UNITS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """At each `x` of each group with a line: the `fitted` value and its bootstrap limits.
 
-    A line depends only on five sums, so it is those that are resampled. A small group resamples
-    its single rows. A group of over `max_units` rows is first dealt at random, by its unique key,
-    into that many units, which leaves the bootstrap distribution the same to first order and lets
-    Spark reduce a group of any size before it is shuffled. Every row takes part.
+    Every resample draws as many single rows as its group has, whatever the group's size. The rows
+    are dealt by their unique key into buckets of about `bucket_rows`. A multinomial draw tells how
+    many of a resample's rows come from each bucket, and the buckets then draw those rows in
+    parallel. A line depends only on five sums, which Spark adds up over the buckets.
     """
     rows = drop_incomplete(df, [group, x, y]).select(
         column(group).alias("group"),
@@ -60,30 +61,13 @@ def trend_confidence_band(
     )
     lines = materialise(grouped_trend(rows, "group", "x", "y").where(F.col("slope").isNotNull()))
 
-    lot = F.xxhash64(F.lit(seed), "key")
-    unit = F.when(F.col("row_count") > max_units, F.pmod(lot, F.lit(max_units))).otherwise(lot)
     run = F.col("x").cast("double") - F.col("min_x")
     fitted = F.col("intercept") + F.col("slope") * F.col("x")
-    residual = F.col("y") - fitted
-    terms = (F.lit(1.0), run, residual, run * run, run * residual)
-    units = (
-        attach(rows, lines, ["group"], "inner")
-        .groupBy("group", unit.alias("unit"))
-        .agg(
-            *(F.sum(term).alias(name) for name, term in zip(_MOMENTS, terms)),
-            F.min(run).alias("low"),
-            F.max(run).alias("high"),
-        )
-    )
-
-    def resample(group_key: tuple, group_units: pa.Table) -> pa.Table:
-        name, group_seed = group_key
-        shifts, tilts = _resampled_lines(group_units.sort_by("unit"), resamples, group_seed.as_py())
-        return pa.table({"group": [name], "shifts": [shifts], "tilts": [tilts]})
-
-    deviations = units.groupBy("group", F.xxhash64(F.lit(seed), "group")).applyInArrow(
-        resample, f"group {dict(rows.dtypes)['group']}, shifts array<double>, tilts array<double>"
+    bucket = F.pmod(F.xxhash64("key"), F.ceil(F.col("row_count") / bucket_rows))
+    points = attach(rows, lines, ["group"], "inner").select(
+        "group", bucket.alias("bucket"), "key", run.alias("x"), (F.col("y") - fitted).alias("y")
     )
+    deviations = _resampled_lines(points, resamples, seed)
     spread = F.sort_array(F.zip_with("shifts", "tilts", lambda shift, tilt: shift + tilt * run))
     tail = (1 - confidence) / 2
     positions = rows.select("group", "x").distinct()
@@ -100,16 +84,61 @@ def trend_confidence_band(
     )
 
 
-def _resampled_lines(units: pa.Table, resamples: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Intercepts and slopes of those resamples of the units in which x varies."""
-    moments = np.column_stack([units[name].to_numpy() for name in _MOMENTS])
-    chances = np.full(len(units), 1 / len(units))
-    draws = np.random.default_rng(abs(seed)).multinomial(len(units), chances, size=resamples)
-    lowest = np.where(draws, units["low"].to_numpy(), np.inf).min(axis=1)
-    highest = np.where(draws, units["high"].to_numpy(), -np.inf).max(axis=1)
-    n, x, y, xx, xy = (draws[lowest < highest] @ moments).T
-    slopes = (xy - x * y / n) / (xx - x * x / n)
-    return (y - slopes * x) / n, slopes
+def _resampled_lines(points: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per group, the intercepts (`shifts`) and slopes (`tilts`) of the resamples with a line."""
+    group = f"group {dict(points.dtypes)['group']}"
+    firsts = F.sequence(F.lit(0), F.lit(resamples - 1), F.lit(_RESAMPLES_PER_BLOCK))
+    quotas = (
+        points.groupBy("group", "bucket")
+        .count()
+        .withColumn("first", F.explode(firsts))
+        .withColumn("seed", F.xxhash64(F.lit(seed), "group", "first"))
+        .groupBy("group", "first")
+        .applyInArrow(
+            lambda buckets: _draw_quotas(buckets, resamples),
+            f"{group}, bucket long, first int, seed long, quotas array<long>",
+        )
+    )
+    sums = ", ".join(f"{name} double" for name in (*_MOMENTS, "low", "high"))
+    drawn = points.groupBy("group", "bucket").cogroup(quotas.groupBy("group", "bucket"))
+    n, x, y, xx, xy = (F.sum(name) for name in _MOMENTS)
+    slope = F.when(F.min("low") < F.max("high"), F.try_divide(xy - x * y / n, xx - x * x / n))
+    return (
+        drawn.applyInArrow(_draw_rows, f"{group}, resample long, {sums}")
+        .groupBy("group", "resample")
+        .agg(((y - slope * x) / n).alias("shift"), slope.alias("tilt"))
+        .dropna()
+        .groupBy("group")
+        .agg(F.collect_list(F.struct("shift", "tilt")).alias("lines"))
+        .select("group", F.col("lines.shift").alias("shifts"), F.col("lines.tilt").alias("tilts"))
+    )
+
+
+def _draw_quotas(buckets: pa.Table, resamples: int) -> pa.Table:
+    """For one block of a group's resamples, how many rows each takes from every bucket."""
+    buckets = buckets.sort_by("bucket")
+    sizes, first = buckets["count"].to_numpy(), buckets["first"][0].as_py()
+    random = np.random.default_rng(abs(buckets["seed"][0].as_py()))
+    count = min(_RESAMPLES_PER_BLOCK, resamples - first)
+    quotas = random.multinomial(sizes.sum(), sizes / sizes.sum(), size=count)
+    return buckets.drop_columns("count").append_column("quotas", pa.array(quotas.T.tolist()))
+
+
+def _draw_rows(points: pa.Table, blocks: pa.Table) -> pa.Table:
+    """For every resample, the sums and the range of x over the rows that it draws from a bucket."""
+    points = points.sort_by("key")
+    x, y = points["x"].to_numpy(), points["y"].to_numpy()
+    moments = np.column_stack([np.ones_like(x), x, y, x * x, x * y])
+    numbers, sums = [], []
+    for block in blocks.to_pylist():
+        random = np.random.default_rng([block["bucket"] + 1, abs(block["seed"])])
+        for number, quota in enumerate(block["quotas"], block["first"]):
+            drawn = random.integers(len(x), size=quota)
+            span = x[drawn].min(initial=np.inf), x[drawn].max(initial=-np.inf)
+            numbers.append(number)
+            sums.append([*np.bincount(drawn, minlength=len(x)) @ moments, *span])
+    columns = [pa.repeat(points["group"][0], len(numbers)), numbers, *zip(*sums)]
+    return pa.table(columns, ["group", "resample", *_MOMENTS, "low", "high"])
 
 
 def _percentile(ascending: Column, fraction: float) -> Column:

@@ -175,3 +175,33 @@ def test_confidence_bands_agree_with_a_plain_bootstrap(spark):
         assert limits[0] <= lower <= limits[1] and limits[2] <= upper <= limits[3]
     again = tuples(trends.trend_confidence_band(rows.repartition(3), "g", "x", "y", "id"))
     assert np.allclose([row[2:] for row in again], [row[2:] for row in band], rtol=1e-9)
+
+
+@pytest.mark.parametrize("bucket_rows", [100, 10_000])
+def test_rare_rows_are_resampled_singly_in_a_large_group(spark, bucket_rows):
+    x, y = np.ones(5_000), np.full(5_000, 200.0)
+    x[[179, 1361]], y[1361] = 5, 1_000
+    rows = table(spark, id=range(5_000), g="only", x=x, y=y)
+    band = trends.trend_confidence_band(rows, "g", "x", "y", "id", bucket_rows=bucket_rows)
+    assert band.where("x = 5").first()[2:] == pytest.approx((600, 200, 1_000))
+
+
+def test_the_cheaper_search_gives_the_same_rows_on_any_number_of_cores(spark, monkeypatch):
+    features = ["a", "b", "c", "d"]
+    sites = spark.range(12_300).selectExpr(
+        "id", "id % 3 AS label", *(f"xxhash64(id, '{name}') % 50 AS {name}" for name in features)
+    )
+    found = []
+    for cores in (1, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        train, test = sites.where("id >= 300").repartition(cores), sites.where("id < 300")
+        near = neighbours.nearest_neighbours(train, test, features, "id", "label", reach=0.2)
+        found.append(tuples(near))
+    assert found[0] == found[1]
+
+
+def test_no_feature_is_selected_where_none_varies(spark):
+    train = table(spark, x=[1.0], label=[1])
+    ranks = selection.chi2_select(train, selection.varying_features(train, ["x"]), "label")
+    assert ranks.dtypes == selection.chi2_select(train, ["x"], "label").dtypes
+    assert ranks.collect() == []
