@@ -11,10 +11,12 @@ exists. So each change writes new folders and then a manifest that lists the cur
 
 Readers follow the newest manifest, so a run that stops earlier is never seen. Nothing is ever
 overwritten or removed; `Store.unused_versions` tells a retention job what it may clear away.
+Writers take consecutive numbers by creating empty files in `_claims`. Those stay, so the newest
+version is found by bisection, without listing a folder that grows with every commit.
 """
 
 import json
-import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -34,7 +36,7 @@ DELETED = "_deleted"
 MAX_CHANGE_FOLDERS = 16
 
 _MANIFEST = "_manifest.json"
-_VERSION_NAME = re.compile(r"v([0-9]+)")
+_CLAIMS = "_claims"
 
 
 @dataclass
@@ -163,7 +165,7 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The newest committed version, which has no tables before the first commit."""
-        return self._newest_of(self._version_numbers())
+        return self._newest_up_to(self._last_number())
 
     def read(self, name: str) -> DataFrame:
         """A table of the newest committed version."""
@@ -176,10 +178,9 @@ class Store:
         Pass the snapshot that the new rows were computed from as `based_on`: the commit fails if
         another writer has replaced it in the meantime.
         """
-        numbers = self._version_numbers()
-        base = based_on or self._newest_of(numbers)
-        number = max(numbers, default=0) + 1
-        if not self._folder.claim(f"{_version_name(number)}/_claimed"):
+        number = self._last_number() + 1
+        base = based_on or self._newest_up_to(number - 1)
+        if not self._folder.claim(f"{_CLAIMS}/{_version_name(number)}"):
             raise RuntimeError(f"Another job is writing to {self.path}")
         draft = Draft(self._spark, self.path, number, base._manifest())
         yield draft
@@ -192,16 +193,24 @@ class Store:
         """The folders of earlier versions from which the newest one reads nothing."""
         current = self.snapshot()
         in_use = {folder.rpartition("/")[0] for folder in current.folders()}
-        earlier = [n for n in sorted(self._version_numbers()) if n < current.number]
-        paths = (f"{self.path}/{_version_name(number)}" for number in earlier)
+        earlier = set(map(_version_name, range(current.number))).intersection(self._folder.names())
+        paths = (f"{self.path}/{name}" for name in sorted(earlier))
         return [path for path in paths if path not in in_use]
 
-    def _version_numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, self._folder.names())
-        return [int(match[1]) for match in matches if match]
+    def _last_number(self) -> int:
+        """The highest version number that a writer has taken, or 0."""
 
-    def _newest_of(self, numbers: list[int]) -> Snapshot:
-        for number in sorted(numbers, reverse=True):
+        def is_free(number: int) -> bool:
+            name = _version_name(number)
+            return not (self._folder.exists(f"{_CLAIMS}/{name}") or self._folder.exists(name))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _newest_up_to(self, last: int) -> Snapshot:
+        for number in range(last, 0, -1):
             name = f"{_version_name(number)}/{_MANIFEST}"
             if self._folder.exists(name):
                 manifest = json.loads(self._folder.read_text(name))

@@ -93,3 +93,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_newest_version_is_found_without_listing_the_store(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(store_module.Folder, "names")
+    for number in range(1, 20):
+        with Store(spark, tmp_path).commit() as version:
+            version.marks["commits"] = version.marks.get("commits", 0) + 1
+        newest = Store(spark, tmp_path).snapshot()
+        assert newest.number == newest.marks["commits"] == number
