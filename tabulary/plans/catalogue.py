@@ -32,9 +32,11 @@ UNWANTED_COLUMNS = (
 )
 
 
-def catalogue_ingest(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+def catalogue_ingest(
+    spark: SparkSession, csv_path: str, output: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Load the catalogue's CSV files into the typed table `books`, replacing an earlier load."""
-    return write_table(read_delimited(spark, csv_path, BOOKS), output, "books")
+    return write_table(read_delimited(spark, csv_path, BOOKS, multi_line), output, "books")
 
 
 def catalogue_profile_and_trim(

@@ -1,13 +1,18 @@
 """Jobs that prepare features, fit and judge models of cash machine sites and diet trials."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulary.functions.columns import column, require_columns
 from tabulary.operators.aggregates import mean_by
 from tabulary.operators.ml import encoding, metrics, neighbours, regression, selection, trends
 from tabulary.operators.ml.models import LinearPredictor, NeighbourPredictor
-from tabulary.operators.projections import drop_incomplete, fill_nulls
-from tabulary.sources.delimited import read_delimited, read_header
+from tabulary.operators.projections import drop_incomplete, fill_nulls, nulls_for_markers
+from tabulary.scratch import stage
+from tabulary.sources.delimited import read_delimited, read_header, read_text_fields
+from tabulary.sources.inference import infer_types, numeric_columns
 from tabulary.sources.layouts import ATM_RECORDS, DIET_TRIALS
 from tabulary.sources.store import Store, write_table
 from tabulary.sources.tables import load
@@ -211,6 +216,53 @@ def atm_prediction_run(
     return version.read("predicted_revenue").join(version.read("predicted_rating"), KEY)
 
 
+def predict_from_files(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    key: str,
+    quantity: str,
+    category: str,
+    ignored: Sequence[str] = (),
+    output: str | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Predict a quantity and a class from any tab-separated files, and write both as CSV.
+
+    Every other column of the training files is a feature: numeric if all its values are numbers,
+    else text. The regression leaves out the `ignored` ones. The test files must have the key and
+    every feature; where a number belongs, other text in them counts as missing.
+    """
+    train, test = (read_text_fields(spark, p, "\t", multi_line) for p in (train_path, test_path))
+    require_columns(train, [key, quantity, category, *ignored])
+    # The models see plain names, so no heading can clash with a column of theirs.
+    roles = {key: "key", quantity: "quantity", category: "category"}
+    features = {name: f"feature_{n}" for n, name in enumerate(train.columns) if name not in roles}
+    require_columns(test, [key, *features])
+
+    def parsed(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+        renamed = rows.select(*(column(old).alias(new) for old, new in names.items()))
+        return stage(nulls_for_markers(renamed), "fields")
+
+    train, test = parsed(train, roles | features), parsed(test, {key: "key"} | features)
+    types = dict.fromkeys([*numeric_columns(train), "quantity"], "double")
+    both = train.unionByName(test, allowMissingColumns=True)
+    types |= infer_types(both.select("key", "category"))
+    train, test = (
+        rows.select(*(F.col(name).try_cast(types.get(name, "string")) for name in rows.columns))
+        for rows in (train, test)
+    )
+
+    regressors = [plain for name, plain in features.items() if name not in ignored]
+    linear = LinearPredictor.fit(train, regressors, "quantity")
+    vote = NeighbourPredictor.fit(train, list(features.values()), "key", "category")
+    with Store(spark, output).commit() as version:
+        for name, model in (("predicted_quantity", linear), ("predicted_class", vote)):
+            predictions = model.predict(test).select("key", "prediction").toDF(key, name)
+            version.replace(name, predictions, "csv")
+    return version.read("predicted_quantity").join(version.read("predicted_class"), key)
+
+
 def assemble_features(
     spark: SparkSession, data_dir: str, label: str = "weight_6_weeks", key: str = "person_id"
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.columns import quoted
+from tabulary.functions.columns import column, quoted
 from tabulary.functions.dates import ISO_DATE
 from tabulary.operators.projections import cast_columns, nulls_for_markers
 from tabulary.sources.delimited import read_text_fields
@@ -43,6 +43,12 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     return {name: _common_type(seen.get(place, 0)) for place, name in enumerate(text.columns)}
 
 
+def numeric_columns(text: DataFrame) -> list[str]:
+    """The text columns in which every value is a number, be it beyond bigint."""
+    checks = [F.bool_or(~column(name).rlike(_SPELLINGS["double"])) for name in text.columns]
+    return [name for name, has_text in zip(text.columns, text.agg(*checks).first()) if not has_text]
+
+
 def read_inferred(
     spark: SparkSession, path: str, separator: str | None = None, multi_line: bool = True
 ) -> DataFrame:

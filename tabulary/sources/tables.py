@@ -7,6 +7,7 @@ from tabulary.sources.files import Folder
 from tabulary.sources.layouts import Layout
 
 DELIMITED_SUFFIXES = (".csv", ".tsv")
+MULTI_LINE_SETTING = "spark.tabulary.csv.multiLine"
 
 
 def locate(spark: SparkSession, data_dir: str, layout: Layout) -> str:
@@ -18,16 +19,26 @@ def locate(spark: SparkSession, data_dir: str, layout: Layout) -> str:
     raise FileNotFoundError(f"{folder.path} has no {layout.name}.parquet, .csv or .tsv")
 
 
-def read_input(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a file or folder as declared: as delimited text if its name says so, else as Parquet."""
+def read_input(
+    spark: SparkSession, path: str, layout: Layout, multi_line: bool | None = None
+) -> DataFrame:
+    """Read a file or folder as declared: as delimited text if its name says so, else as Parquet.
+
+    With `multi_line=False`, no field may hold a line break, and a large delimited file is read by
+    many tasks. The default is the session's `spark.tabulary.csv.multiLine`, or else true.
+    """
     if path.rstrip("/").endswith(DELIMITED_SUFFIXES):
-        return read_delimited(spark, path, layout)
+        if multi_line is None:
+            multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+        return read_delimited(spark, path, layout, multi_line)
     return spark.read.schema(layout.schema).parquet(path)
 
 
-def load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Read a table of a data folder with its declared columns."""
-    return read_input(spark, locate(spark, data_dir, layout), layout)
+def load(
+    spark: SparkSession, data_dir: str, layout: Layout, multi_line: bool | None = None
+) -> DataFrame:
+    """Read a table of a data folder with its declared columns, as `read_input` does."""
+    return read_input(spark, locate(spark, data_dir, layout), layout, multi_line)
 
 
 def load_stream(

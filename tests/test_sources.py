@@ -11,7 +11,7 @@ from tabulary.sources.inference import read_inferred
 from tabulary.sources.layouts import Layout
 from tabulary.sources.store import read_table
 from tabulary.sources.tables import load
-from tests.support import assert_same_rows, duckdb_rows, tuples
+from tests.support import assert_same_rows, duckdb_rows, settings, tuples
 
 # Made-up text, chosen to trip up a CSV writer or reader.
 TRICKY = [None, "", " ", " a ", "a\rb", "a\r\nb", "\n", "a\n\nb", '"', '""', '"\n"', "\\", '\\"']
@@ -119,3 +119,36 @@ def test_inferred_files_are_stored_and_described(spark, tmp_path):
         (2, "Full name", "string", 0, 0.0),
     ]
     assert tuples(read_table(spark, tmp_path / "out", "inferred")) == [(None, "Bo"), (60, "Ann")]
+
+
+def test_one_large_file_is_read_by_several_tasks_if_no_field_spans_lines(spark, tmp_path):
+    write(tmp_path / "book_cities.csv", "city,country\n" + "Ashby,Utopia\n" * 1_000)
+
+    def tasks(**options):
+        cities = load(spark, str(tmp_path), layouts.BOOK_CITIES, **options)
+        assert tuples(cities.groupBy("city").count()) == [("Ashby", 1_000)]
+        return cities.selectExpr("spark_partition_id()").distinct().count()
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert (tasks(), tasks(multi_line=False)) == (1, 4)
+
+
+def test_predictions_use_whatever_columns_the_files_have(spark, tmp_path):
+    # The price is 3 per unit of size plus 10 for "b". The column "key" would give it away.
+    rows = [(n, n % 7, "ab"[n % 2], 3 * (n % 7) + 10 * (n % 2)) for n in range(70)]
+    lines = [f"s{n}\t{x}\t{kind}\t{price}\t{price}\t{price > 15:d}" for n, x, kind, price in rows]
+    header = "site no.\tprediction\tkind\tkey"
+    train = write(tmp_path / "train.tsv", "\n".join([f"{header}\tprice\tdear", *lines]))
+    test = write(tmp_path / "test.tsv", f"{header}\nx\t6\tb\t99\ny\tNA\ta\t0\n")
+    names, output = ("site no.", "price", "dear"), str(tmp_path / "out")
+    predicted = models.predict_from_files(spark, train, test, *names, ["key"], output)
+    assert tuples(predicted) == [("x", pytest.approx(28), 1), ("y", pytest.approx(0, abs=1e-9), 0)]
+    assert read_table(spark, output, "predicted_class").columns == ["site no.", "predicted_class"]
+
+    with pytest.raises(ValueError, match="Unknown columns"):
+        models.predict_from_files(spark, train, test, *names, ["colour"])
+    with pytest.raises(ValueError, match="Unknown columns"):
+        models.predict_from_files(spark, train, write(tmp_path / "few.tsv", "site no.\nx"), *names)
+    with pytest.raises(ValueError, match="no training rows"):
+        empty = write(tmp_path / "empty.tsv", f"{header}\tprice\tdear\n")
+        models.predict_from_files(spark, empty, test, *names)
