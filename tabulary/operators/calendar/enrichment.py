@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from tabulary.functions.dates import format_clock, format_date, is_weekend, parse_date
 from tabulary.functions.documents import to_document
 from tabulary.functions.links import event_link, neighbour_link
-from tabulary.functions.text import UNKNOWN
 from tabulary.operators.calendar.events import EVENT_KEY, lookup_events, scheduled
-from tabulary.operators.forecasts import forecast_asof
+from tabulary.operators.forecasts import WEATHER, forecast_asof, with_forecast
 from tabulary.operators.holidays import holiday_lookup
 from tabulary.operators.ranking import with_neighbours
 
-WEATHER = ("weather", "humidity", "temperature")
 TIMELINE = ("event_date", "start_min", *EVENT_KEY)
 
 
@@ -39,20 +37,21 @@ def with_day_marks(rows: DataFrame, holidays: DataFrame) -> DataFrame:
 def enrich_events(
     events: DataFrame, holidays: DataFrame, suburbs: DataFrame, docs: DataFrame, today: dt.date
 ) -> DataFrame:
-    """The scheduled events with day marks, weather and links to their calendar's neighbours."""
-    weather = forecast_asof(scheduled(events), suburbs, docs, today).select(*EVENT_KEY, *WEATHER)
-    links = adjacent_events(events, ["calendar_id"]).select(
-        *EVENT_KEY,
+    """The events with day marks, weather and links to their calendar's neighbours.
+
+    An event without a valid slot is on no timeline: it has no neighbours, and is nobody's.
+    """
+    described = with_forecast(with_day_marks(events, holidays), suburbs, docs, today)
+    neighbours = adjacent_events(events, ["calendar_id"])
+    return described.join(neighbours, list(EVENT_KEY), "left").select(
+        *events.columns,
+        "weekend",
+        "holiday",
+        *WEATHER,
         event_link("event_id").alias("self_href"),
         neighbour_link("previous_event_id").alias("previous_href"),
         neighbour_link("next_event_id").alias("next_href"),
     )
-    return (
-        with_day_marks(scheduled(events), holidays)
-        .join(weather, list(EVENT_KEY), "left")
-        .fillna(UNKNOWN, list(WEATHER))
-        .join(links, list(EVENT_KEY))
-    )
 
 
 def event_outlook(
@@ -75,7 +74,7 @@ def event_outlook(
 def event_responses(requests: DataFrame, enriched: DataFrame) -> DataFrame:
     """Answer each request to read one event with its `enrich_events` row as a nested `document`.
 
-    The document is null where the calendar has no such scheduled event.
+    An event is found by its id alone; the document is null where the calendar has no such id.
     """
     layout = {
         "id": "event_id",

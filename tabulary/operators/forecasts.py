@@ -13,6 +13,7 @@ from tabulary.operators.aggregates import last_per_key
 from tabulary.operators.joins import attach, narrow_if_few
 from tabulary.operators.places import suburb_points
 from tabulary.operators.sorting import top_k
+from tabulary.scratch import stage
 
 HOURLY = "hourly"
 DAILY = "daily"
@@ -24,6 +25,9 @@ HOURLY_HORIZON = 7
 DAILY_HORIZON = 6
 
 POINT = ("lat", "lon")
+FORECAST_KEY = ("product", *POINT)
+FETCH_ORDER = ("fetched_at", "fetch_id")
+WEATHER = ("weather", "humidity", "temperature")
 CITY_LABEL = "{}\n{}\ntemp_max: {}\ntemp_min: {}"
 
 
@@ -69,7 +73,7 @@ def flatten_forecast(docs: DataFrame, product: str) -> DataFrame:
 
 def newest_documents(docs: DataFrame) -> DataFrame:
     """The last fetch of each product and point, whether or not it is readable."""
-    return last_per_key(docs, ["product", *POINT], ["fetched_at", "fetch_id"])
+    return last_per_key(docs, FORECAST_KEY, FETCH_ORDER)
 
 
 def _newest_steps(docs: DataFrame, product: str) -> DataFrame:
@@ -85,16 +89,17 @@ def within_hourly_horizon(today: dt.date) -> Column:
     return F.col("event_date").between(today, today + dt.timedelta(days=HOURLY_HORIZON))
 
 
-def forecast_asof(
+def with_forecast(
     events: DataFrame, suburbs: DataFrame, docs: DataFrame, today: dt.date
 ) -> DataFrame:
-    """The events of the coming days, each with the next forecast step at its suburb.
+    """Add to every event the next forecast step at its suburb; dashes beyond the coming days.
 
     That is the first step, in document order, later than the hour in which the event starts. It is
     looked up once per suburb and hour, which also spreads a popular suburb's events over the hours.
+    Those answers are written first, so Spark knows their size and needn't shuffle the events.
     """
     forecasts = attach(suburb_points(suburbs), _newest_steps(docs, HOURLY), POINT, "inner")
-    upcoming = events.where(within_hourly_horizon(today)).withColumns(
+    placed = events.withColumns(
         {
             "suburb": location_suburb("locations"),
             "days_ahead": days_ahead("event_date", today),
@@ -102,15 +107,22 @@ def forecast_asof(
         }
     )
     later = F.filter("steps", lambda step: step["timepoint"] > F.col("hour_offset"))
-    hours = upcoming.select("suburb", "hour_offset").distinct()
+    hours = placed.where(within_hourly_horizon(today)).select("suburb", "hour_offset").distinct()
     answers = (
-        attach(hours, forecasts.select("suburb", "fetch_id", "steps"), ["suburb"])
+        attach(hours, forecasts.select("suburb", "fetch_id", "steps"), ["suburb"], "inner")
         .withColumn("step", F.get(later, 0))
         .withColumns(_hourly_fields(F.col("step")))
-        .withColumns({name: or_unknown(name) for name in ("weather", "humidity", "temperature")})
         .drop("steps", "step")
     )
-    return attach(upcoming, answers, hours.columns)
+    matched = attach(placed, stage(answers, "forecasts"), hours.columns)
+    return matched.withColumns({name: or_unknown(name) for name in WEATHER})
+
+
+def forecast_asof(
+    events: DataFrame, suburbs: DataFrame, docs: DataFrame, today: dt.date
+) -> DataFrame:
+    """The events of the coming days, each with its step from `with_forecast`."""
+    return with_forecast(events.where(within_hourly_horizon(today)), suburbs, docs, today)
 
 
 def _with_daily_steps(cities: DataFrame, docs: DataFrame) -> DataFrame:

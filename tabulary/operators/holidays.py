@@ -27,10 +27,19 @@ def holidays_of_feeds(feeds: DataFrame) -> DataFrame:
     return holiday_table(explode_records(feeds, "payload", HOLIDAY_RECORD))
 
 
-def holiday_lookup(events: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add `holiday`, the name of the first feed entry on each `event_date`, whatever its region."""
+def first_holidays(holidays: DataFrame) -> DataFrame:
+    """Per `event_date`, the `holiday` that its first feed entry names, whatever the region."""
     dated = holidays.where(F.col("holiday_date").isNotNull())
-    first = first_per_key(dated, ["holiday_date"], ["feed_no", "entry_no"]).select(
+    return first_per_key(dated, ["holiday_date"], ["feed_no", "entry_no"]).select(
         F.col("holiday_date").alias("event_date"), F.col("local_name").alias("holiday")
     )
-    return attach(events, first, ["event_date"]).withColumn("holiday", or_unknown("holiday"))
+
+
+def with_holiday(events: DataFrame, by_date: DataFrame) -> DataFrame:
+    """Add `holiday` from a table of `first_holidays`, or a dash."""
+    return attach(events, by_date, ["event_date"]).withColumn("holiday", or_unknown("holiday"))
+
+
+def holiday_lookup(events: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add `holiday`, the name of the first feed entry on each `event_date`, whatever its region."""
+    return with_holiday(events, first_holidays(holidays))

@@ -18,10 +18,14 @@ def suburb_points(suburbs: DataFrame) -> DataFrame:
     return first_per_key(points, ["suburb"], ["suburb_no"])
 
 
+def with_point(events: DataFrame, points: DataFrame) -> DataFrame:
+    """Add the `suburb` of each event's first location, and its row of `suburb_points`."""
+    return attach(events.withColumn("suburb", location_suburb("locations")), points, ["suburb"])
+
+
 def geocode_lookup(events: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Add the `suburb` of each event's first location with its `suburb_no`, `lat` and `lon`."""
-    located = events.withColumn("suburb", location_suburb("locations"))
-    return attach(located, suburb_points(suburbs), ["suburb"])
+    return with_point(events, suburb_points(suburbs))
 
 
 def suburb_boundaries(suburbs: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabulary.functions.geo import geo_point
 from tabulary.operators import forecasts, holidays, places
 from tabulary.operators.calendar import enrichment
-from tabulary.operators.calendar.enrichment import WEATHER
 from tabulary.operators.calendar.events import EVENT_KEY, scheduled, typed_events
+from tabulary.operators.forecasts import WEATHER
 from tabulary.operators.projections import cast_columns
 from tabulary.plans.calendar_reads import DEFAULT_TODAY
 from tabulary.sources.delimited import read_delimited
@@ -52,9 +52,12 @@ def holiday_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.with_day_marks(events.select(*EVENT_KEY, "event_date"), feeds)
 
 
-def suburbs_ingest(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+def suburbs_ingest(
+    spark: SparkSession, csv_path: str, output: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Store the semicolon-separated gazetteer, and return each suburb's point and shape length."""
-    suburbs = read_delimited(spark, csv_path, SUBURBS).withColumn("point", geo_point("geo_point"))
+    suburbs = read_delimited(spark, csv_path, SUBURBS, multi_line)
+    suburbs = suburbs.withColumn("point", geo_point("geo_point"))
     return write_table(suburbs, output, "suburbs").select(
         "suburb_no",
         "suburb_name",
@@ -133,7 +136,8 @@ def enrich_events(
     spark: SparkSession, data_dir: str, output: str | None = None, today: dt.date = DEFAULT_TODAY
 ) -> DataFrame:
     """Store every event with its weekend mark, holiday, weather and links, and return those."""
-    enriched = enrichment.enrich_events(*_event_context(spark, data_dir), today)
+    events, *context = _event_context(spark, data_dir)
+    enriched = enrichment.enrich_events(scheduled(events), *context, today)
     return write_table(enriched, output, "enriched_events").select(
         *EVENT_KEY,
         "event_date",

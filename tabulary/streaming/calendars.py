@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulary.functions.dates import hour_start
+from tabulary.functions.dates import hour_start, is_weekend
 from tabulary.operators.calendar import validation
-from tabulary.operators.calendar.enrichment import with_day_marks
 from tabulary.operators.calendar.events import DAY, DETAILS, SLOT, distinct_requests, typed_events
 from tabulary.operators.calendar.statistics import daily_totals
-from tabulary.operators.places import geocode_lookup
+from tabulary.operators.holidays import first_holidays, with_holiday
+from tabulary.operators.places import suburb_points, with_point
 from tabulary.plans.calendar_writes import apply_requests, create_calendars
-from tabulary.scratch import materialise
+from tabulary.scratch import materialise, stage
 from tabulary.sources.store import Draft, Store
 from tabulary.streaming.sink import start_into_store
 
@@ -27,9 +27,10 @@ def serve_requests(
 ) -> StreamingQuery:
     """Apply requests to the table `events`, which starts as `stored`, and log their `outcomes`.
 
-    Requests take effect batch by batch, and within a batch in order of arrival.
+    Requests take effect batch by batch, and within a batch in order of arrival. The events are
+    stored sorted by calendar, so that a small batch reads only the row groups of its calendars.
     """
-    create_calendars(store, stored)
+    create_calendars(store, stored.orderBy("calendar_id"))
     return start_into_store(requests, store, "requests", apply_requests, interval=interval)
 
 
@@ -66,13 +67,16 @@ def enrich_creations(
 ) -> StreamingQuery:
     """Append each valid creation, with weekend, holiday and map point, to `enriched_creations`.
 
-    The lookups are joined per batch, where adaptive execution can split a popular suburb.
+    Both lookups are prepared once, when the query starts. They are joined per batch, where
+    adaptive execution can split a popular suburb.
     """
+    by_date = stage(first_holidays(holidays), "holidays")
+    points = stage(suburb_points(suburbs), "points")
 
     def write(version: Draft, batch: DataFrame) -> None:
         valid = validation.check_creations(batch).where(F.col("reject_reason").isNull())
-        marked = with_day_marks(valid.select(*_CREATION), holidays)
-        version.append("enriched_creations", geocode_lookup(marked, suburbs))
+        marked = valid.select(*_CREATION, is_weekend("event_date").alias("weekend"))
+        version.append("enriched_creations", with_point(with_holiday(marked, by_date), points))
 
     creations = distinct_requests(requests, "POST")
     return start_into_store(creations, store, "enrichment", write, interval=interval)

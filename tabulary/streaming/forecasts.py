@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulary.operators.forecasts import POINT, forecast_steps, newest_documents
+from tabulary.operators.aggregates import superseding_rows
+from tabulary.operators.forecasts import FETCH_ORDER, FORECAST_KEY, forecast_steps, newest_documents
 from tabulary.sources.store import Draft, Store
 from tabulary.streaming.sink import start_into_store
 
@@ -15,10 +16,15 @@ def track_latest_forecasts(
     """Keep the newest document of each product and point in `latest_forecasts`.
 
     A late older fetch never replaces a newer one. Each row also has its document's `step_count`
-    and `first_weather`, which show at a glance whether it is usable.
+    and `first_weather`, which show at a glance whether it is usable. The table is the query's only
+    state, and a batch reads just its keys and fetch times.
     """
 
-    def write(version: Draft, newest: DataFrame) -> None:
+    def write(version: Draft, batch: DataFrame) -> None:
+        newest = newest_documents(batch)
+        if version.has("latest_forecasts"):
+            stored = version.read("latest_forecasts")
+            newest = superseding_rows(stored, batch, FORECAST_KEY, FETCH_ORDER)
         steps = F.col("steps")
         summary = {
             "step_count": F.coalesce(F.array_size(steps), F.lit(0)),
@@ -26,6 +32,6 @@ def track_latest_forecasts(
         }
         parsed = newest.withColumn("steps", forecast_steps("struct<weather:string>"))
         rows = parsed.withColumns(summary).drop("steps")
-        version.upsert("latest_forecasts", rows, ["product", *POINT])
+        version.upsert("latest_forecasts", rows, FORECAST_KEY)
 
-    return start_into_store(newest_documents(docs), store, "forecasts", write, "update", interval)
+    return start_into_store(docs, store, "forecasts", write, interval=interval)

@@ -1,5 +1,7 @@
 """Each stream ends with the batch result, though it is stopped at the worst moments on the way."""
 
+import datetime as dt
+import json
 import os
 import time
 from pathlib import Path
@@ -25,9 +27,11 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     duckdb_rows,
+    frame,
     input_rows,
     settings,
     table_rows,
+    tuples,
 )
 
 BATCHES = 3
@@ -189,3 +193,34 @@ def test_scoring_keeps_its_first_model(spark, awkward_dir, store, stream_of, run
         for row, revenue in zip(plain.test, plain.revenues())
     ]
     assert_same_rows(store.read("predictions"), expected, 1e-8)
+
+
+def test_daily_totals_worked_by_hand(store, stream_of):
+    slots = [("1-3-2023", "9:00", "10:00"), ("01-03-2023", "9:30", "9:45")]
+    slots += [("2-3-2023", "9:00", "8:00")]
+    rows = [
+        {"calendar_id": 1, "event_id": n, "event_date": date, "from_time": start, "to_time": end}
+        for n, (date, start, end) in enumerate(slots)
+    ]
+    calendars.track_daily_totals(stream_of(layouts.CALENDAR_EVENTS, rows), store).awaitTermination()
+    assert tuples(store.read("daily_totals")) == [(1, dt.date(2023, 3, 1), 2, 75)]
+
+
+def test_enrichment_worked_by_hand(spark, store, stream_of):
+    def creation(number, date, suburb):
+        body = {"date": date, "from": "9:00", "to": "10:00", "location": [{"suburb": suburb}]}
+        return {"request_id": number, "verb": "POST", "payload": json.dumps(body)}
+
+    entries = [{"date": "2023-01-01", "localName": name} for name in ("New Year", "Second Name")]
+    feeds = frame(spark, layouts.HOLIDAY_FEEDS, [{"feed_no": 1, "payload": json.dumps(entries)}])
+    places = [{"suburb_no": n, "suburb_name": "Ashby", "geo_point": f"-3{n}, 150"} for n in (2, 1)]
+    log = [creation(1, "1-1-2023", "Ashby"), creation(2, "2-1-2023", "?"), creation(3, "", "Ashby")]
+    calendars.enrich_creations(
+        stream_of(layouts.EVENT_REQUESTS, log),
+        holidays_of_feeds(feeds),
+        frame(spark, layouts.SUBURBS, places),
+        store,
+    ).awaitTermination()
+    names = "request_id", "weekend", "holiday", "lat", "lon"
+    shown = store.read("enriched_creations").select(*names)
+    assert tuples(shown) == [(1, True, "New Year", -31.0, 150.0), (2, False, "-", None, None)]
