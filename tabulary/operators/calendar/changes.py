@@ -23,7 +23,7 @@ from tabulary.operators.calendar.ids import free_ids
 from tabulary.operators.calendar.slots import admit_in_order
 from tabulary.operators.calendar.validation import validate_events
 from tabulary.operators.ranking import with_row_number, with_running_total
-from tabulary.scratch import materialise
+from tabulary.scratch import materialise, stage
 from tabulary.sources.store import DELETED
 
 REQUEST_COLUMNS = ("request_id", "calendar_id", "received_at", "verb")
@@ -49,9 +49,8 @@ def with_changes(events: DataFrame, changed: DataFrame) -> DataFrame:
 
 def insert_events(events: DataFrame, requests: DataFrame) -> Changes:
     """Apply the POST requests. The outcome is created, overlap or the reason for rejection."""
-    checked = materialise(
-        validate_events(requests).select(*REQUEST_COLUMNS, "reject_reason", *SLOT, *DETAILS)
-    )
+    checked = validate_events(requests).select(*REQUEST_COLUMNS, "reject_reason", *SLOT, *DETAILS)
+    checked = stage(checked, "creations")
     valid = checked.where(F.col("reject_reason").isNull())
     admitted = admit_in_order(valid, REQUEST_ORDER, booked=events).select(
         "calendar_id", F.inline("admitted")
@@ -59,12 +58,12 @@ def insert_events(events: DataFrame, requests: DataFrame) -> Changes:
     queue = with_row_number(
         admitted, REQUEST_ORDER, ["calendar_id"], keep=["calendar_id", "request_id"]
     )
-    assigned = queue.join(free_ids(events, valid), ["calendar_id", "row_no"]).select(
+    assigned = queue.join(free_ids(events, queue), ["calendar_id", "row_no"]).select(
         "request_id", F.col("free_id").alias("event_id")
     )
     is_created = F.col("event_id").isNotNull()
     outcome = F.when(is_created, "created").otherwise(F.coalesce("reject_reason", F.lit("overlap")))
-    settled = materialise(checked.join(assigned, "request_id", "left"))
+    settled = checked.join(stage(assigned, "ids"), "request_id", "left")
     return Changes(
         settled.select(*REQUEST_COLUMNS, outcome.alias("outcome"), "event_id"),
         settled.where(is_created).select(*EVENT_COLUMNS, F.lit(False).alias(DELETED)),

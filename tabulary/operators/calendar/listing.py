@@ -1,6 +1,8 @@
 """Sorted, paged and projected listings of a calendar."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulary.functions.columns import constant_array
@@ -27,32 +29,44 @@ FIELDS = {
 }
 # A listing's arguments, in the order of its link, with the values that apply when it gives none.
 DEFAULT_ARGUMENTS = {"sort_order": "+id", "page": 1, "page_size": 10, "field_list": "id,name"}
+# Spark applies a limit on a rank inside every task if it is a constant of at most 1,000.
+PRUNED_DEPTHS = (100, 1_000)
 
 
-def listed_fields(events: DataFrame) -> DataFrame:
-    """The typed events as listings show them."""
+def listed_fields(events: DataFrame, *also: str) -> DataFrame:
+    """The typed events as listings show them, and the columns named in `also`."""
     shown = events.withColumn("suburb", location_suburb("locations"))
-    return shown.select("calendar_id", *FIELDS.values())
+    return shown.select("calendar_id", *FIELDS.values(), *also)
 
 
 def _page_count(events: Column, size: Column | int) -> Column:
     return quotient(events + size - 1, size)
 
 
-def validate_list_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Each listing request once, with its effective arguments, `max_page` and `outcome`.
-
-    The outcome is the first of bad_size, bad_page, bad_filter and bad_order that applies, or ok.
-    """
-    listings = distinct_requests(requests.where(F.col("event_id").isNull()), "GET").select(
+def listing_requests(requests: DataFrame) -> DataFrame:
+    """Each listing request once, with its effective arguments."""
+    return distinct_requests(requests.where(F.col("event_id").isNull()), "GET").select(
         "request_id",
         "calendar_id",
+        "received_at",
         *(
             F.coalesce(f"list_args.{name}", F.lit(default)).alias(name)
             for name, default in DEFAULT_ARGUMENTS.items()
         ),
     )
 
+
+def validate_list_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """`check_listings` for the listing requests of a log, against the stored events."""
+    return check_listings(with_event_count(listing_requests(requests), events))
+
+
+def check_listings(listings: DataFrame) -> DataFrame:
+    """Add `max_page`, `outcome` and `self_href` to listings that know their `stored_events`.
+
+    The outcome is the first of bad_size, bad_page, bad_filter and bad_order that applies, or ok.
+    """
+
     def names_only(argument: str, allowed: list[str]) -> Column:
         return F.forall(F.split(argument, ","), lambda item: item.isin(allowed))
 
@@ -64,14 +78,27 @@ def validate_list_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         .when(~names_only("sort_order", [sign + f for f in FIELDS for sign in "+-"]), "bad_order")
         .otherwise("ok")
     )
+    max_page = F.when(size >= 1, _page_count(F.col("stored_events"), size))
     return (
-        with_event_count(listings, events)
-        .withColumn("max_page", F.when(size >= 1, _page_count(F.col("stored_events"), size)))
+        listings.withColumn("max_page", max_page)
         .withColumn("outcome", outcome)
         .withColumn("self_href", F.when(F.col("outcome") == "ok", page_link(*DEFAULT_ARGUMENTS)))
     )
 
 
+def requested_pages(checked: DataFrame) -> DataFrame:
+    """The valid listings with their `ordering`, the positions `skipped`, the `last`, and a link."""
+    skipped = (F.col("page").cast("bigint") - 1) * F.col("page_size")
+    return checked.where(F.col("outcome") == "ok").withColumns(
+        {
+            "ordering": _essential_order(F.col("sort_order")),
+            "skipped": skipped,
+            "last": F.least(skipped + F.col("page_size"), "stored_events"),
+            "next_href": next_page_link(*DEFAULT_ARGUMENTS, "max_page"),
+        }
+    )
+
+
 def _essential_order(sort_order: Column) -> Column:
     """The items of a valid sort order that have an effect: no field twice, and the id last."""
     items = F.array_append(F.split(sort_order, ","), "+id")
@@ -84,8 +111,8 @@ def _essential_order(sort_order: Column) -> Column:
     return F.array_join(F.filter(items, has_effect), ",")
 
 
-def _rank_under_orderings(events: DataFrame, orderings: DataFrame) -> DataFrame:
-    """Each event's `position` under every `ordering` in use for its calendar, in a single sort.
+def under_orderings(events: DataFrame, orderings: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Each event once per `ordering` of its calendar, and one sort order that serves them all.
 
     The n-th item of an ordering fills either the n-th ascending or the n-th descending sort key,
     with text that sorts like the field, and leaves the other null.
@@ -107,37 +134,44 @@ def _rank_under_orderings(events: DataFrame, orderings: DataFrame) -> DataFrame:
     keys["last_key"] = F.when(ids_descend, F.bitwise_not("event_id")).otherwise(F.col("event_id"))
 
     choices = broadcast_if_few(orderings.withColumns(field_numbers), ordering_count)
-    return with_row_number(
-        attach(events, choices, ["calendar_id"], "inner").withColumns(keys),
-        [*order, "last_key"],
-        ["calendar_id", "ordering"],
-        name="position",
-        keep=[*EVENT_KEY, "ordering"],
-    )
+    keyed = attach(events, choices, ["calendar_id"], "inner").withColumns(keys)
+    return keyed, [*order, F.col("last_key")]
+
+
+def leading_positions(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each event's `position` under the orderings of its calendar, as deep as the pages reach.
+
+    Most clients ask for early pages. For such an ordering Spark keeps only the leading events of
+    each task before it shuffles; only an ordering with a deep page needs a sort of the calendar.
+    """
+    group, depth = ["calendar_id", "ordering"], F.col("depth")
+    orderings = pages.groupBy(*group).agg(F.max("last").alias("depth"))
+    keyed, order = under_orderings(events, orderings)
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    tier = F.coalesce(*(F.when(depth <= limit, limit) for limit in PRUNED_DEPTHS), F.lit(0))
+    kept = [*EVENT_KEY, "ordering"]
+
+    def ranked(limit: int) -> DataFrame:
+        rows = keyed.where(tier == limit)
+        if not limit:
+            return with_row_number(rows, order, group, name="position", keep=kept)
+        return rows.select(*kept, position.alias("position")).where(F.col("position") <= limit)
+
+    in_use = orderings.agg(F.collect_set(tier)).first()[0] or PRUNED_DEPTHS[:1]
+    return reduce(DataFrame.unionByName, map(ranked, in_use))
 
 
 def list_events(requests: DataFrame, events: DataFrame) -> DataFrame:
     """One row per event on the page of each valid listing request, numbered by `row_no`.
 
-    Fields that the request didn't ask for are null. A calendar is sorted once per distinct order,
+    Fields that the request didn't ask for are null. A calendar is ranked once per distinct order,
     however many requests use it; each request then looks up just the positions on its page.
     """
-    listings = materialise(
-        validate_list_requests(requests, events)
-        .where(F.col("outcome") == "ok")
-        .withColumns(
-            {
-                "ordering": _essential_order(F.col("sort_order")),
-                "skipped": (F.col("page").cast("bigint") - 1) * F.col("page_size"),
-                "next_href": next_page_link(*DEFAULT_ARGUMENTS, "max_page"),
-            }
-        )
-    )
+    listings = materialise(requested_pages(validate_list_requests(requests, events)))
     shown = listed_fields(events)
-    ranked = _rank_under_orderings(shown, listings.select("calendar_id", "ordering").distinct())
+    ranked = leading_positions(shown, listings)
     skipped = F.col("skipped")
-    last = F.least(skipped + F.col("page_size"), "stored_events")
-    wanted = explode_range(listings, skipped + 1, last, "position")
+    wanted = explode_range(listings, skipped + 1, F.col("last"), "position")
     on_page = attach(wanted, ranked, ["calendar_id", "ordering", "position"], "inner")
     asked_for = F.split("field_list", ",")
     return attach(on_page, shown, EVENT_KEY, "inner").select(

@@ -19,6 +19,7 @@ from tabulary.operators.joins import attach, tile
 TIMES = ("start_min", "end_min")
 CELL_MINUTES = 30
 TILE_EVENTS = 2_000
+_TREE_LEVELS = LAST_MINUTE.bit_length()
 
 
 def overlaps(one: Column, other: Column) -> Column:
@@ -51,65 +52,59 @@ def free_slots(events: DataFrame) -> DataFrame:
     return edges.select(*DAY, F.inline(F.array(before, evening))).where("start_min < end_min")
 
 
-def _day_profiles(events: DataFrame) -> DataFrame:
-    """Each day as the `stretches` between successive starts and ends, in time order.
+def _on_days_of(candidates: DataFrame, events: DataFrame) -> DataFrame:
+    return attach(events, candidates.select(*DAY).distinct(), DAY, "left_semi")
 
-    A stretch knows how many events cover it, how many begin with it, and their smallest id.
+
+def _on_clock_tree(slots: DataFrame, start_as: str, rest_as: str) -> DataFrame:
+    """Repeat each slot for some `node`s of a binary tree over the day's minutes, with a `role`.
+
+    Its start minute takes the nodes above it. The minutes after that take the fewest nodes that
+    cover them. A minute lies in such a range exactly if the two have a node in common, and they
+    never have more than one.
     """
-    slots = (
-        scheduled(events)
-        .groupBy(*DAY, *TIMES)
-        .agg(F.count("*").alias("events"), F.min("event_id").alias("first_id"))
-        .groupBy(*DAY)
-        .agg(F.collect_list(F.struct(*TIMES, "events", "first_id")).alias("slots"))
-        .withColumn("edges", F.sort_array(F.array_union("slots.start_min", "slots.end_min")))
-    )
+    level = F.col("level")
 
-    def stretch(start: Column, place: Column) -> Column:
-        def add(so_far: Column, slot: Column) -> Column:
-            beginning = F.when(slot["start_min"] == start, slot["events"]).otherwise(0)
-            return (
-                so_far.withField("covering", so_far["covering"] + slot["events"])
-                .withField("beginning", so_far["beginning"] + beginning)
-                .withField("first_id", F.least(so_far["first_id"], slot["first_id"]))
-            )
-
-        uncovered = F.struct(
-            start.alias("start_min"),
-            F.get("edges", place + 1).alias("end_min"),
-            F.lit(0).cast("bigint").alias("covering"),
-            F.lit(0).cast("bigint").alias("beginning"),
-            F.lit(None).cast("bigint").alias("first_id"),
-        )
-        covers = F.filter("slots", lambda s: (s["start_min"] <= start) & (start < s["end_min"]))
-        return F.aggregate(covers, uncovered, add)
+    def ancestor(minute: Column) -> Column:
+        return F.call_function("shiftright", minute + (1 << _TREE_LEVELS), level)
+
+    def entry(role: str, node: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), node.alias("node"))
 
-    stretches = F.filter(F.transform("edges", stretch), lambda each: each["covering"] > 0)
-    return slots.select(*DAY, stretches.alias("stretches"))
+    start, end = ancestor(F.col("start_min")), ancestor(F.col("end_min"))
+    is_wide = start + 1 < end
+    entries = F.array(
+        entry(start_as, start),
+        entry(rest_as, F.when(is_wide & (start % 2 == 0), start + 1)),
+        entry(rest_as, F.when(is_wide & (end % 2 == 1), end - 1)),
+        entry("together", F.when(level == 0, start)),
+    )
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_TREE_LEVELS - 1)))
+    nodes = slots.withColumn("level", levels).select(*slots.columns, F.inline(entries))
+    return nodes.where(F.col("node").isNotNull())
 
 
 def interval_overlap(candidates: DataFrame, events: DataFrame) -> DataFrame:
     """Add to each candidate slot whether, with how many and with which first event it conflicts.
 
-    The conflicts are the events covering the first stretch that the slot touches, plus those
-    beginning in the later ones. No candidate is ever paired with an event, and candidates with the
-    same slot share one answer.
+    An event conflicts if it starts together with the candidate, later but while that runs, or
+    earlier but runs when that starts. The events are counted per node of a tree over the clock, and
+    a candidate adds up some twenty nodes. No candidate is ever paired with an event, and a crowded
+    day is spread over all tasks.
     """
-    touched = F.col("touched")
-    first = F.get(touched, 0)
-    beginning = F.aggregate(touched["beginning"], F.lit(0).cast("bigint"), lambda a, b: a + b)
-    conflicts = F.coalesce(first["covering"] - first["beginning"] + beginning, F.lit(0))
+    asked = candidates.select(*DAY, *TIMES).distinct()
+    booked = _on_days_of(candidates, scheduled(events).select(*DAY, *TIMES, "event_id"))
+    node = [*DAY, "role", "node"]
+    counts = _on_clock_tree(booked, "later", "earlier").groupBy(*node)
+    counts = counts.agg(F.count("*").alias("events"), F.min("event_id").alias("first_id"))
     answers = (
-        attach(candidates.select(*DAY, *TIMES).distinct(), _day_profiles(events), DAY)
-        .withColumn("touched", F.filter("stretches", lambda s: overlaps(s, F.struct(*TIMES))))
-        .withColumns(
-            {
-                "has_conflict": first.isNotNull(),
-                "conflict_count": conflicts,
-                "first_conflict_id": F.array_min(touched["first_id"]),
-            }
+        attach(_on_clock_tree(asked, "earlier", "later"), counts, node)
+        .groupBy(*DAY, *TIMES)
+        .agg(
+            (F.count("events") > 0).alias("has_conflict"),
+            F.coalesce(F.sum("events"), F.lit(0)).alias("conflict_count"),
+            F.min("first_id").alias("first_conflict_id"),
         )
-        .drop("stretches", "touched")
     )
     return attach(candidates, answers, [*DAY, *TIMES])
 
@@ -173,7 +168,7 @@ def admit_in_order(
 
     queue = F.col("queue")
     if booked is not None:
-        busy = longest_slots(booked).groupBy(*DAY)
+        busy = longest_slots(_on_days_of(candidates, booked)).groupBy(*DAY)
         days = attach(days, busy.agg(F.collect_list(F.struct(*TIMES)).alias("busy")), DAY)
         queue = F.filter(queue, lambda slot: ~is_blocked(slot, F.col("busy")))
     nobody = F.slice("queue", 1, 0)

@@ -143,13 +143,14 @@ def explode_range(
     df: DataFrame, first: Column, last: Column, name: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """One row per integer from `first` to `last`. Long ranges are shared out among the tasks."""
-    spark = df.sparkSession
+    # Block rows are tiny until they are exploded, so adaptive execution must not merge their tasks.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first, last = first.cast("bigint"), last.cast("bigint")
     start = F.col("_block_start")
     return (
         df.where(first <= last)
         .withColumn("_block_start", F.explode(F.sequence(first, last, F.lit(block_rows))))
-        .repartition(spark.sparkContext.defaultParallelism, *map(quoted, df.columns), start)
+        .repartition(tasks, *map(quoted, df.columns), start)
         .withColumn(name, F.explode(F.sequence(start, F.least(last, start + (block_rows - 1)))))
         .drop("_block_start")
     )

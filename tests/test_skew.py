@@ -3,13 +3,15 @@
 import datetime as dt
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabulary.operators import joins, ranking
-from tabulary.operators.calendar import ids, slots
+from tabulary.operators.calendar import ids, listing, slots
 from tabulary.operators.calendar.events import typed_events
+from tabulary.operators.components import connected_components
 from tabulary.plans import calendar_sql
 from tabulary.scratch import materialise
 from tabulary.sources.layouts import CALENDAR_EVENTS
@@ -136,3 +138,52 @@ def test_a_flood_of_events_on_one_day(spark):
     ]
     unused = ids.free_ids(flood.where("event_id != 70000"), flood.limit(2))
     assert tuples(unused) == [(1, 1, 70_000), (1, 2, 150_000)]
+
+
+def test_overlaps_on_a_day_of_many_different_slots(spark):
+    generated = spark.range(80_000, numPartitions=4).selectExpr(
+        "1L AS calendar_id",
+        "pmod(xxhash64(id), 10000000) AS event_id",
+        "DATE '2023-03-15' AS event_date",
+        "int(pmod(xxhash64(id, 1), 1439)) AS start_min",
+        "int(least(1439, start_min + 1 + pmod(xxhash64(id, 2), 1 + id % 900))) AS end_min",
+    )
+    events = materialise(generated)
+    candidates = events.where("event_id % 100 = 0").drop("event_id")
+    ids, _, starts, ends = (np.array(column) for column in events.drop("calendar_id").toArrow())
+    answers = slots.interval_overlap(candidates, events).collect()
+    assert len(answers) > 500
+    for answer in answers:
+        conflicts = ids[(starts < answer.end_min) & (ends > answer.start_min)]
+        assert answer[-2:] == (len(conflicts), conflicts.min())
+
+
+def test_first_pages_shuffle_only_the_leading_events_of_a_calendar(spark):
+    shown = spark.range(ROWS, numPartitions=3).selectExpr(
+        "id % 2 AS calendar_id",
+        "id AS event_id",
+        *(f"string(id % 7) AS {name}" for name in list(listing.FIELDS.values())[1:]),
+    )
+    pages = spark.sql("VALUES (0L, '-id', 20), (1L, '-id', 3000) AS t(calendar_id, ordering, last)")
+    first = listing.leading_positions(shown, pages.where("calendar_id = 0"))
+    assert "Partial" in executed_plan(first).partition("Exchange hashpartitioning")[2]
+    ranks = listing.leading_positions(shown, pages).select("calendar_id", "position", "event_id")
+    depths = {0: listing.PRUNED_DEPTHS[0], 1: 3_000}
+    assert tuples(ranks) == [
+        (calendar, n, ROWS + calendar - 2 * n)
+        for calendar, depth in depths.items()
+        for n in range(1, depth + 1)
+    ]
+
+
+def test_components_of_a_hub_a_chain_and_scattered_links(spark):
+    random = np.random.default_rng(0)
+    chain = random.permutation(np.arange(1_000, 1_040))
+    links = [(900, n) for n in range(500, 800)] + list(zip(chain.tolist(), chain[1:].tolist()))
+    links += [*random.integers(-100, 100, size=(120, 2)).tolist(), (7_000, 7_000), (7_001, None)]
+    roots = {node: node for link in links[:-1] for node in link}
+    for first, second in links[:-1]:
+        low, high = sorted((roots[first], roots[second]))
+        roots = {node: low if root == high else root for node, root in roots.items()}
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert tuples(found) == sorted((node, root) for node, root in roots.items() if node != root)
