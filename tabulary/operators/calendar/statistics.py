@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.functions.dates import format_date
+from tabulary.functions.text import format_label
 from tabulary.operators.calendar.events import DAY, scheduled
 from tabulary.operators.ranking import with_row_number
 
+# The statistics as clients expect them, and the answer for a calendar without scheduled events.
+_DOCUMENT = '{"total":{},"total-current-week":{},"total-current-month":{},"per-day":{}}'
+_NO_EVENTS = '{"message":"no any event exist"}'
+
 
 def daily_totals(events: DataFrame) -> DataFrame:
     """Events and booked minutes per calendar and date. Works on streams too."""
@@ -50,6 +55,18 @@ def event_totals(events: DataFrame, today: dt.date) -> DataFrame:
     )
 
 
+def statistics_documents(events: DataFrame, requests: DataFrame, today: dt.date) -> DataFrame:
+    """The HTTP `status` and JSON `document` of `event_totals` for each calendar of either table."""
+    known = events.select("calendar_id").union(requests.select("calendar_id")).distinct()
+    totals = event_totals(events, today)
+    document = format_label(_DOCUMENT, *totals.columns[1:])
+    return known.join(totals, "calendar_id", "left").select(
+        "calendar_id",
+        F.when(F.col("total").isNotNull(), 200).otherwise(404).alias("status"),
+        F.coalesce(document, F.lit(_NO_EVENTS)).alias("document"),
+    )
+
+
 def events_per_day(events: DataFrame) -> DataFrame:
     """Events and calendars per date over all calendars, numbered in date order."""
     dates = (

@@ -123,6 +123,15 @@ def event_statistics(
     return statistics.event_totals(_events(spark, data_dir), today)
 
 
+def statistics_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: dt.date = DEFAULT_TODAY
+) -> DataFrame:
+    """Store each known calendar's statistics as a JSON document, or its not-found answer."""
+    requests = load(spark, data_dir, EVENT_REQUESTS)
+    documents = statistics.statistics_documents(_events(spark, data_dir), requests, today)
+    return write_table(documents, output, "statistics_documents")
+
+
 def events_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events and calendars of every date, as the data of a bar chart."""
     return statistics.events_per_day(_events(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -12,7 +12,7 @@ from tabulary.plans import calendar_reads, calendar_sql, enrichment, enrichment_
 from tabulary.scratch import materialise
 from tabulary.sources.layouts import CALENDAR_EVENTS, EVENT_REQUESTS
 from tabulary.sources.store import Store, read_table
-from tests.plain_calendar import date_of
+from tests.plain_calendar import PlainCalendars, date_of, slot_fault
 from tests.support import assert_same_rows, duckdb_rows, frame, input_rows, table_rows, tuples
 
 SLOT = '"date": "1-3-2023", "from": "9:00", "to": "10:00"'
@@ -109,15 +109,18 @@ def test_page_documents_hold_each_page_in_order(spark, awkward_dir, tmp_path):
 def test_responses_nest_the_enriched_event(spark, data_dir):
     expected = duckdb_rows(
         data_dir,
-        f"""SELECT request_id, e.* FROM ({calendar_sql.EVENTS_BY_KEY})
+        f"""SELECT request_id, is_found, e.* FROM ({calendar_sql.EVENTS_BY_KEY})
             LEFT JOIN ({enrichment_sql.ENRICHED_EVENTS}) AS e USING (calendar_id, event_id)
             ORDER BY request_id""",
     )
     responses = tuples(enrichment.event_responses(spark, data_dir))
     for (request_id, is_found, text), event in zip(responses, expected, strict=True):
-        assert (request_id, is_found) == (event["request_id"], event["self_href"] is not None)
+        assert (request_id, is_found) == (event["request_id"], event["is_found"])
         assert (text is not None) == is_found
-        if is_found:
+        if is_found and event["self_href"] is None:
+            links = json.loads(text)["_links"]
+            assert links["previous"] == links["next"] == {"href": "nan"}
+        elif is_found:
             document = json.loads(text)
             assert date_of(document["date"]) == event["event_date"]
             marks = ("weather", "humidity", "temperature", "weekend", "holiday")
@@ -150,3 +153,22 @@ def test_bad_listing_parameters_are_refused(spark, sample_dir):
     for order in ("date", "+colour"):
         with pytest.raises(ValueError):
             calendar_reads.sort_events(spark, sample_dir, order)
+
+
+def test_statistics_documents_cover_every_known_calendar(spark, data_dir):
+    calendars = PlainCalendars(input_rows(data_dir, CALENDAR_EVENTS)).calendars
+    known = {*calendars, *(row["calendar_id"] for row in input_rows(data_dir, EVENT_REQUESTS))}
+    expected = []
+    for calendar_id in sorted(known):
+        events = calendars[calendar_id].values()
+        dates = sorted(event["event_date"] for event in events if not slot_fault(event))
+        march = [date.day for date in dates if (date.year, date.month) == (2023, 3)]
+        document = {
+            "total": len(dates),
+            "total-current-week": sum(15 <= day <= 19 for day in march),
+            "total-current-month": len(march),
+            "per-day": Counter(f"{date:%d-%m-%Y}" for date in dates),
+        }
+        status, document = (200, document) if dates else (404, {"message": "no any event exist"})
+        expected.append((calendar_id, status, json.dumps(document, separators=(",", ":"))))
+    assert tuples(calendar_reads.statistics_documents(spark, data_dir)) == expected
