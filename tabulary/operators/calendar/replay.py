@@ -1,16 +1,20 @@
 """A mixed log of requests, applied with the result of taking them one at a time.
 
-Within a calendar this is sequential by nature: the id that a creation gets depends on every
-earlier outcome, and decides which event a later request means. Everything else is done in
-parallel around that step: parsing, validating, finding the free ids and the days and events that
-the requests can touch, and merging locations and descriptions afterwards.
+Only requests whose outcome depends on earlier ones are taken in sequence. Spark parses and
+validates all of them, settles those that need no state, and finds once the free ids and the days
+and events that the others can touch. Locations and descriptions are merged afterwards.
 
-A calendar with more than `wave_size` requests is decided in consecutive waves. One task therefore
-sees at most that many of its requests and the facts they need, never the whole calendar.
+The rest are decided in lanes. Where a calendar gets creations it is one lane, because the id that a
+creation gets depends on every earlier outcome and decides which event a later request means.
+Otherwise a long queue is split into groups of days and events that no request connects.
+
+A lane with more than `wave_size` requests is decided in consecutive waves, which pass on only the
+changes. One task sees at most that many requests and the facts they need, never a whole calendar.
 """
 
 import datetime as dt
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,58 +34,65 @@ from tabulary.operators.calendar.events import (
 from tabulary.operators.calendar.ids import free_ids
 from tabulary.operators.calendar.sequencer import DECISIONS, INVALID, KEEP, Step, decide
 from tabulary.operators.calendar.slots import longest_slots
-from tabulary.operators.calendar.validation import creation_fault, read_payloads
+from tabulary.operators.calendar.validation import creation_fault, read_payloads, stray_fault
+from tabulary.operators.components import connected_components, follow_roots
 from tabulary.operators.joins import attach, broadcast_if_few
 from tabulary.operators.ranking import with_row_number
 from tabulary.scratch import materialise, new_folder
 from tabulary.sources.store import DELETED
 
 WAVE_SIZE = 200_000
+LONG_QUEUE = 20_000
 ACCEPTED = ("created", "updated", "deleted")
 
 # The columns that the sequencer keeps current, and the bulky ones that bypass it.
-_TRACKED = (*SLOT, "event_name")
-_BULKY = ("locations", "description")
+TRACKED = (*SLOT, "event_name")
+BULKY = ("locations", "description")
+_LANE = ("calendar_id", "lane")
 _DAY_ZERO = (dt.date.min - dt.date(1970, 1, 1)).days
 
 
-def replay_requests(events: DataFrame, requests: DataFrame, wave_size: int = WAVE_SIZE) -> Changes:
+def replay_requests(
+    events: DataFrame, requests: DataFrame, wave_size: int = WAVE_SIZE, long_queue: int = LONG_QUEUE
+) -> Changes:
     """Apply POST, PUT and DELETE requests together, and answer each GET for a single event.
 
-    The outcome of an accepted creation or update shows the event's slot and name just after it.
+    The outcome of an accepted creation or update shows the event's slot and name just after it, and
+    the bulky fields that it set, each wrapped in a struct. A refusal shows the `refused_slot` or
+    the `stray_property` behind it. `wave_size` and `long_queue` affect only how the work is shared.
     """
     asked = materialise(_read_requests(requests))
-    pending = _Queue(asked.where(F.col("refusal").isNull()).drop("refusal", *_BULKY))
-    tracked = events.select(*EVENT_KEY, *_TRACKED)
-    if pending.longest <= wave_size:
-        decisions = pending.decide(pending.calendars_in(tracked))
-    else:
-        decisions = _decide_in_waves(pending, tracked, wave_size)
-
-    decided = decisions.select(
-        "request_id", "outcome", F.col("event_id").alias("decided_id"), *_TRACKED
+    queue = _Queue(asked.where(F.col("settled").isNull()))
+    facts = queue.facts(events.select(*EVENT_KEY, *TRACKED))
+    asked = _settle_without_state(asked, facts)
+    decisions = _decide_in_lanes(
+        asked.where(F.col("settled").isNull()), facts, queue.longest, wave_size, long_queue
     )
+
+    decided = decisions.select("request_id", F.struct("outcome", "event_id", *TRACKED).alias("new"))
+    outcome = F.coalesce("settled", "new.outcome")
+    slot = F.struct(*(F.coalesce(f"new.{name}", name).alias(name) for name in SLOT))
     answered = materialise(
-        asked.drop(*_TRACKED)
-        .join(decided, "request_id", "left")
-        .select(
+        asked.join(decided, "request_id", "left").select(
             *REQUEST_COLUMNS,
-            F.coalesce("refusal", "outcome").alias("outcome"),
-            F.coalesce("decided_id", "event_id").alias("event_id"),
-            *_TRACKED,
-            *_BULKY,
+            outcome.alias("outcome"),
+            F.coalesce("new.event_id", "event_id").alias("event_id"),
+            *(F.when(outcome.isin(*ACCEPTED), F.col(f"new.{n}")).alias(n) for n in TRACKED),
+            *BULKY,
+            F.when(outcome.isin("overlap", "time_conflict"), slot).alias("refused_slot"),
+            "stray_property",
         )
     )
-    return Changes(answered.drop(*_BULKY), _final_states(events, answered, pending.size))
+    return Changes(answered, _final_states(events, answered, queue.size))
 
 
-def patch_events(events: DataFrame, requests: DataFrame, wave_size: int = WAVE_SIZE) -> Changes:
+def patch_events(events: DataFrame, requests: DataFrame, **sharing: int) -> Changes:
     """Apply only the PUT requests, each of which sees the earlier ones."""
-    return replay_requests(events, requests.where(F.col("verb") == "PUT"), wave_size)
+    return replay_requests(events, requests.where(F.col("verb") == "PUT"), **sharing)
 
 
 def _read_requests(requests: DataFrame) -> DataFrame:
-    """The parsed requests. `refusal` settles those that fail whatever the calendar holds."""
+    """The parsed requests. Those that fail whatever the calendar holds are already `settled`."""
     verb, has_id = F.col("verb"), F.col("event_id").isNotNull()
     relevant = distinct_requests(
         requests.where((verb != "GET") | has_id), "POST", "PUT", "DELETE", "GET"
@@ -89,75 +100,177 @@ def _read_requests(requests: DataFrame) -> DataFrame:
     return read_payloads(relevant).select(
         *REQUEST_COLUMNS,
         F.when(verb != "POST", F.col("event_id")).alias("event_id"),
-        F.when(verb == "POST", creation_fault()).when(~has_id, "not_found").alias("refusal"),
-        F.coalesce("fault", "stray_property").alias("fault"),
-        *_TRACKED,
-        *(f"sets_{name}" for name in _TRACKED),
+        F.when(verb == "POST", creation_fault()).when(~has_id, "not_found").alias("settled"),
+        F.coalesce("fault", stray_fault()).alias("fault"),
+        "stray_property",
+        *TRACKED,
+        *(f"sets_{name}" for name in TRACKED),
         # A struct tells a value that is set to null from one that isn't set.
-        *(F.when(F.col(f"sets_{name}"), F.struct(name)).alias(name) for name in _BULKY),
+        *(F.when(F.col(f"sets_{name}"), F.struct(name)).alias(name) for name in BULKY),
     )
 
 
+class _Facts(NamedTuple):
+    """The addressed `events`, the `busy` slots of the others, and `free` ids if any are needed."""
+
+    events: DataFrame
+    busy: DataFrame
+    free: DataFrame | None
+
+
 class _Queue:
-    """Requests awaiting the sequencer, with the counts that bound the key tables made of them."""
+    """Requests awaiting a decision, with the counts that bound the key tables made of them."""
 
     def __init__(self, requests: DataFrame):
         self.requests = requests
         queues = requests.groupBy("calendar_id").agg(
             F.count("*").alias("length"), F.count_if(F.col("verb") == "POST").alias("creations")
         )
-        counts = queues.agg(F.count("*"), F.sum("length"), F.max("length"), F.sum("creations"))
-        self.calendars, self.size, self.longest, self.creations = counts.fillna(0).first()
-
-    def calendars_in(self, events: DataFrame) -> DataFrame:
-        """The events of the calendars that the requests go to."""
-        calendars = broadcast_if_few(self.requests.select("calendar_id").distinct(), self.calendars)
-        return materialise(attach(events, calendars, ["calendar_id"], "left_semi"))
-
-    def decide(self, events: DataFrame) -> DataFrame:
-        """Decide all the requests against the events as they are before the first."""
-        requests = self.requests
-        keys = broadcast_if_few(requests.select(*EVENT_KEY).dropna().distinct(), self.size)
-        addressed = events.join(keys, list(EVENT_KEY), "left_semi")
+        counts = queues.agg(F.sum("length"), F.max("length"), F.sum("creations"))
+        self.size, self.longest, self.creations = counts.fillna(0).first()
+
+    def facts(self, events: DataFrame) -> _Facts:
+        """All that the requests need to know of the calendars' events."""
+        creations = self.requests.where(F.col("verb") == "POST")
+        free = None
+        if self.creations:
+            free = free_ids(events, creations).drop("row_no").toDF(*EVENT_KEY)
+        return _Facts(*self.surroundings(events), free)
+
+    def surroundings(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The events that the requests address, and the busy slots of others on the same days."""
+        keys = broadcast_if_few(self.requests.select(*EVENT_KEY).dropna().distinct(), self.size)
+        addressed = materialise(events.join(keys, list(EVENT_KEY), "left_semi"))
         bystanders = events.join(keys, list(EVENT_KEY), "left_anti")
-        days = requests.select(*DAY).union(addressed.select(*DAY)).distinct()
+        days = self.requests.select(*DAY).union(addressed.select(*DAY)).distinct()
         nearby = attach(bystanders, broadcast_if_few(days, 2 * self.size), DAY, "left_semi")
-        facts = {"EVENT": addressed, "BUSY": longest_slots(nearby)}
-        if self.creations:
-            unused = free_ids(events, requests.where(F.col("verb") == "POST"))
-            facts["FREE"] = unused.withColumnRenamed("free_id", "event_id")
-        steps = requests
-        for verb, rows in facts.items():
-            marked = rows.withColumn("verb", F.lit(verb))
-            steps = steps.unionByName(marked, allowMissingColumns=True)
-        # Facts have no time of arrival, so they sort before the requests.
-        return (
-            _in_number_codes(steps)
-            .repartition("calendar_id")
-            .sortWithinPartitions("calendar_id", *REQUEST_ORDER)
-            .select(*Step._fields)
-            .mapInArrow(decide, from_arrow_schema(DECISIONS))
-            .withColumn("event_date", F.date_from_unix_date(F.col("day") + _DAY_ZERO))
-        )
+        return addressed, longest_slots(nearby)
+
+
+def _settle_without_state(asked: DataFrame, facts: _Facts) -> DataFrame:
+    """Settle requests for ids that never exist, and reads and bad updates of permanent ones."""
+    verb = F.col("verb")
+    sources = {"stored": facts.events, "deleted": asked.where(verb == "DELETE"), "free": facts.free}
+    flags = [F.bool_or(verb == sign).alias(sign) for sign in sources]
+    presence = _stack(sources).groupBy(*EVENT_KEY).agg(*flags)
+    known = attach(asked, presence, EVENT_KEY).fillna(False, [*sources])
+
+    while_present = (
+        F.when(verb == "GET", "found")
+        .when(verb == "DELETE", None)
+        .when(F.col("fault").isin("bad_type", "id_changed"), F.col("fault"))
+        .when(F.col("sets_event_date") & F.col("event_date").isNull(), "bad_date")
+    )
+    outcome = (
+        F.when(verb == "POST", None)
+        .when(~F.col("stored") & ~F.col("free"), "not_found")
+        .when(F.col("stored") & ~F.col("deleted"), while_present)
+    )
+    return known.withColumn("settled", F.coalesce("settled", outcome)).drop(*sources)
+
+
+def _decide_in_lanes(
+    requests: DataFrame, facts: _Facts, longest: int, wave_size: int, long_queue: int
+) -> DataFrame:
+    """One decision per request, given the `longest` queue of any calendar."""
+    lanes = _independent_lanes(requests, facts, long_queue) if longest > long_queue else None
+    if longest > wave_size:
+        lengths = _with_lane(requests, lanes).groupBy(*_LANE).count()
+        longest = lengths.agg(F.max("count")).first()[0] or 0
+    if longest <= wave_size:
+        return _decide(requests, facts, lanes)
+    return _decide_in_waves(requests, facts, lanes, math.ceil(longest / wave_size), wave_size)
+
+
+def _node(name: str) -> Column:
+    """A number for an event id or a date of a calendar. A collision only merges two lanes."""
+    return F.when(F.col(name).isNotNull(), F.xxhash64("calendar_id", F.lit(name), name))
 
 
-def _decide_in_waves(pending: _Queue, events: DataFrame, wave_size: int) -> DataFrame:
-    """Decide `wave_size` requests per calendar at a time, carrying the events forward."""
-    spark = events.sparkSession
+def _independent_lanes(requests: DataFrame, facts: _Facts, long_queue: int) -> DataFrame:
+    """The `lane` of each `node` in the calendars with a long queue and no creations.
+
+    An event shares its lane with every day that it is on or is asked to move to.
+    """
+    is_splittable = (F.count("*") > long_queue) & ~F.bool_or(F.col("verb") == "POST")
+    calendars = requests.groupBy("calendar_id").agg(is_splittable.alias("splits")).where("splits")
+    stays = requests.select(*EVENT_KEY, "event_date").union(
+        facts.events.select(*EVENT_KEY, "event_date")
+    )
+    links = attach(stays, calendars, ["calendar_id"], "left_semi").select(
+        _node("event_id").alias("event"), _node("event_date").alias("day")
+    )
+    nodes = links.select(F.explode(F.array("event", "day")).alias("node")).dropna().distinct()
+    lanes = nodes.withColumn("lane", F.col("node"))
+    return materialise(follow_roots(lanes, connected_components(links), "lane"))
+
+
+def _with_lane(rows: DataFrame, lanes: DataFrame | None) -> DataFrame:
+    if lanes is None:
+        return rows.withColumn("lane", F.lit(0))
+    located = rows.withColumn("node", F.coalesce(_node("event_id"), _node("event_date")))
+    return attach(located, lanes, ["node"]).fillna(0, ["lane"]).drop("node")
+
+
+def _stack(tables: dict[str, DataFrame | None]) -> DataFrame:
+    """The given tables as one, each row with its table's name as its `verb`."""
+    stacked, *others = (
+        rows.withColumn("verb", F.lit(name)) for name, rows in tables.items() if rows is not None
+    )
+    for rows in others:
+        stacked = stacked.unionByName(rows, allowMissingColumns=True)
+    return stacked
+
+
+def _decide(requests: DataFrame, facts: _Facts, lanes: DataFrame | None) -> DataFrame:
+    """Decide all the requests, lane by lane, against the facts as they are before the first."""
+    known = _stack({"EVENT": facts.events, "BUSY": facts.busy, "FREE": facts.free})
+    steps = _with_lane(requests.unionByName(known, allowMissingColumns=True), lanes)
+    # Facts have no time of arrival, so they sort before the requests.
+    return (
+        _in_number_codes(steps)
+        .repartition(*_LANE)
+        .sortWithinPartitions(*_LANE, *REQUEST_ORDER)
+        .select(*Step._fields)
+        .mapInArrow(decide, from_arrow_schema(DECISIONS))
+        .withColumn("event_date", F.date_from_unix_date(F.col("day") + _DAY_ZERO))
+    )
+
+
+def _decide_in_waves(
+    requests: DataFrame, facts: _Facts, lanes: DataFrame | None, waves: int, wave_size: int
+) -> DataFrame:
+    """Decide `wave_size` requests per lane at a time, against the facts and the changes so far."""
+    spark = requests.sparkSession
     folder = new_folder(spark, "replay")
-    numbered = with_row_number(pending.requests, REQUEST_ORDER, ["calendar_id"], name="wave")
-    in_waves = numbered.withColumn("wave", quotient(F.col("wave") - 1, wave_size))
+    numbered = with_row_number(
+        _with_lane(requests.drop(*BULKY), lanes), REQUEST_ORDER, _LANE, name="wave"
+    )
+    in_waves = numbered.withColumn("wave", quotient(F.col("wave") - 1, wave_size)).drop("lane")
     in_waves.write.parquet(f"{folder}/asked", partitionBy="wave")
-    for number in range(math.ceil(pending.longest / wave_size)):
+    events, busy, free = facts.events, materialise(facts.busy), facts.free
+    for number in range(waves):
         wave = _Queue(spark.read.parquet(f"{folder}/asked/wave={number}"))
-        events = wave.calendars_in(events)
-        wave.decide(events).write.parquet(f"{folder}/decided/wave={number}")
-        decided = spark.read.parquet(f"{folder}/decided/wave={number}")
-        last = last_per_key(decided.where(F.col("outcome").isin(*ACCEPTED)), EVENT_KEY, ["turn"])
-        events = with_changes(events, last.withColumn(DELETED, F.col("outcome") == "deleted"))
+        slots = events.unionByName(busy, allowMissingColumns=True)
+        unused = _smallest_ids(free, wave_size) if wave.creations else None
+        decided = _decide(wave.requests, _Facts(*wave.surroundings(slots), unused), lanes)
+        decided.write.parquet(f"{folder}/decided/wave={number}")
+
+        accepted = spark.read.parquet(f"{folder}/decided").where(F.col("outcome").isin(*ACCEPTED))
+        changed = last_per_key(accepted, EVENT_KEY, ["wave", "turn"])
+        changed = changed.withColumn(DELETED, F.col("outcome") == "deleted")
+        events = with_changes(facts.events, changed)
+        if free is not None:
+            # An id joins the free ones when its event is deleted, and leaves them otherwise.
+            free = with_changes(facts.free, changed.withColumn(DELETED, ~F.col(DELETED)))
     return spark.read.parquet(f"{folder}/decided")
 
 
+def _smallest_ids(free: DataFrame, count: int) -> DataFrame:
+    ranked = with_row_number(free, ["event_id"], ["calendar_id"])
+    return ranked.where(F.col("row_no") <= count).drop("row_no")
+
+
 def _in_number_codes(steps: DataFrame) -> DataFrame:
     """Give the sequencer integer columns without nulls, which Arrow hands over fastest."""
 
@@ -176,15 +289,15 @@ def _in_number_codes(steps: DataFrame) -> DataFrame:
 def _final_states(events: DataFrame, answered: DataFrame, request_count: int) -> DataFrame:
     """Each changed event as its last accepted request left it, with texts from whoever set them."""
     arrival = F.struct(*REQUEST_ORDER)
-    state = F.struct(*_TRACKED, (F.col("outcome") == "deleted").alias(DELETED))
+    state = F.struct(*TRACKED, (F.col("outcome") == "deleted").alias(DELETED))
     accepted = answered.where(F.col("outcome").isin(*ACCEPTED))
     changed = accepted.groupBy(*EVENT_KEY).agg(
         F.max_by(state, arrival).alias("state"),
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), arrival)).alias(name) for name in _BULKY),
+        *(F.max_by(name, F.when(F.col(name).isNotNull(), arrival)).alias(name) for name in BULKY),
     )
     updated = accepted.where(F.col("outcome") == "updated").select(*EVENT_KEY).distinct()
     stored = events.join(broadcast_if_few(updated, request_count), list(EVENT_KEY), "left_semi")
-    before = stored.select(*EVENT_KEY, *(F.struct(name).alias(f"stored_{name}") for name in _BULKY))
-    texts = (F.coalesce(name, f"stored_{name}")[name].alias(name) for name in _BULKY)
+    before = stored.select(*EVENT_KEY, *(F.struct(name).alias(f"stored_{name}") for name in BULKY))
+    texts = (F.coalesce(name, f"stored_{name}")[name].alias(name) for name in BULKY)
     merged = changed.join(before, list(EVENT_KEY), "left").select(*EVENT_KEY, "state.*", *texts)
     return merged.select(*EVENT_COLUMNS, DELETED)

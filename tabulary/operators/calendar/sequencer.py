@@ -1,4 +1,4 @@
-"""The one sequential step of a replay: deciding a calendar's requests in arrival order.
+"""The one sequential step of a replay: deciding the requests of a lane in arrival order.
 
 Spark has already parsed and checked the payloads and picked out the part of the calendar that the
 requests can touch. What is left is bookkeeping on a bounded number of rows.
@@ -37,6 +37,7 @@ class Step(NamedTuple):
     """A request, or a fact about the calendar beforehand: a BUSY slot, an EVENT or a FREE id."""
 
     calendar_id: int
+    lane: int
     verb: str
     request_id: int
     event_id: int
@@ -102,7 +103,8 @@ class _Calendar:
                 return self._update(step)
             case "DELETE":
                 self._remove(step.event_id)
-                heapq.heappush(self.free_ids, step.event_id)
+                if step.event_id >= 0:
+                    heapq.heappush(self.free_ids, step.event_id)
                 return "deleted", step.event_id, _NOTHING
             case "GET":
                 return "found", step.event_id, _NOTHING
@@ -110,7 +112,7 @@ class _Calendar:
 
     def _create(self, event: _Event) -> _Decision:
         if self._overlaps(event):
-            return "overlap", None, _NOTHING
+            return "overlap", None, event
         event_id = heapq.heappop(self.free_ids)
         self._add(event_id, event)
         return "created", event_id, event
@@ -125,7 +127,8 @@ class _Calendar:
         )
         refusal = self._refusal(new, step.fault)
         self._add(step.event_id, old if refusal else new)
-        return refusal or "updated", step.event_id, _NOTHING if refusal else new
+        is_shown = refusal in (None, "overlap", "time_conflict")
+        return refusal or "updated", step.event_id, new if is_shown else _NOTHING
 
     def _refusal(self, event: _Event, fault: str | None) -> str | None:
         if fault in ("bad_type", "id_changed"):
@@ -161,16 +164,20 @@ class _Calendar:
 
 
 def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn steps sorted by calendar, facts before requests, into one decision per request."""
+    """Turn steps sorted by calendar and lane, facts first, into one decision per request.
+
+    A decision shows the event that the request made, or the one that it was refused for its slot.
+    """
     current, calendar, turns = None, None, count()
     for batch in batches:
         decided = []
         columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in Step._fields)
         for step in map(Step._make, zip(*columns)):
-            if step.calendar_id != current:
-                current, calendar = step.calendar_id, _Calendar()
+            if step[:2] != current:
+                current, calendar = step[:2], _Calendar()
             if decision := calendar.take(step):
                 outcome, event_id, event = decision
-                decided.append((current, step.request_id, next(turns), outcome, event_id, *event))
+                keys = step.calendar_id, step.request_id, next(turns)
+                decided.append((*keys, outcome, event_id, *event))
         if decided:
             yield pa.record_batch(list(zip(*decided)), schema=DECISIONS)

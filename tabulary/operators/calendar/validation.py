@@ -37,7 +37,7 @@ def read_payloads(requests: DataFrame) -> DataFrame:
 
     Every event column is added with its parsed value, null if absent or invalid, and with
     `sets_<column>`, which is false where an update leaves it alone. `fault` is bad_type or
-    id_changed if the payload is unusable, and `stray_property` is unknown_property if it has one.
+    id_changed if the payload is unusable, and `stray_property` is its first unknown property.
     """
     texts = with_fields_of(_with_body(requests), _string_properties())
     return with_fields_of(texts, _findings()).drop("_body", *(f"_{name}" for name in PROPERTIES))
@@ -72,7 +72,7 @@ def _findings() -> Column:
         "fault": F.when(~all_of(type_checks), "bad_type").when(
             is_update & given_id.isNotNull() & ~same_id.eqNullSafe(True), "id_changed"
         ),
-        "stray_property": F.when(~F.forall(names, is_allowed), "unknown_property"),
+        "stray_property": F.get(F.filter(names, lambda name: ~is_allowed(name)), 0),
     }
     return F.struct(*(value.alias(name) for name, value in (values | flags | checks).items()))
 
@@ -104,9 +104,14 @@ def _is_address_list(value: Column) -> Column:
     return F.forall(value.try_cast(_ADDRESSES), is_address).eqNullSafe(True)
 
 
+def stray_fault() -> Column:
+    """Over `read_payloads`: unknown_property if the payload has one, else null."""
+    return F.when(F.col("stray_property").isNotNull(), "unknown_property")
+
+
 def creation_fault() -> Column:
     """Over `read_payloads`: the first rule that a creation breaks, or null."""
-    return F.coalesce("fault", slot_fault(*map(F.col, SLOT)), "stray_property")
+    return F.coalesce("fault", slot_fault(*map(F.col, SLOT)), stray_fault())
 
 
 def validate_events(requests: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tabulary.functions.dates import format_clock, format_date, format_timestamp
 from tabulary.functions.geo import location_count, location_suburb
 from tabulary.functions.links import event_link
-from tabulary.operators.calendar import changes, replay
+from tabulary.operators.calendar import changes, history, replay, responses
 from tabulary.operators.calendar.changes import Changes
 from tabulary.operators.calendar.events import (
+    CHANGING_VERBS,
     EVENT_COLUMNS,
     EVENT_KEY,
     SLOT,
@@ -29,10 +30,10 @@ from tabulary.operators.calendar.slots import repair_calendar
 from tabulary.operators.joins import narrow_if_few
 from tabulary.scratch import materialise
 from tabulary.sources.layouts import CALENDAR_EVENTS, EVENT_REQUESTS
-from tabulary.sources.store import Draft, Store
+from tabulary.sources.store import Draft, Store, write_table
 from tabulary.sources.tables import load, locate, read_input
 
-CHANGING_VERBS = ("POST", "PUT", "DELETE")
+MAX_PUSHED_CALENDARS = 1_000
 OUTCOME_COLUMNS = {
     "request_id": "bigint",
     "calendar_id": "bigint",
@@ -60,12 +61,18 @@ def apply_requests(
     requests: DataFrame,
     operator: Callable[[DataFrame, DataFrame], Changes] = replay.replay_requests,
 ) -> DataFrame:
-    """Apply the requests that have no outcome yet, and return the outcomes written for them."""
+    """Apply the requests that have no outcome yet, and return the operator's outcomes for them."""
     events = version.read("events")
     if version.has("outcomes"):
-        earliest, count = requests.agg(F.min("received_at").cast("string"), F.count("*")).first()
-        # A later batch is usually small, and then the other calendars need not be shuffled.
-        events = narrow_if_few(events, requests.select("calendar_id"), count)
+        first = F.min("received_at").cast("string")
+        earliest, count = requests.agg(first, F.count_distinct("calendar_id")).first()
+        # A later batch is usually small, and then the other calendars need not be read or shuffled.
+        calendars = requests.select("calendar_id").distinct()
+        if count <= MAX_PUSHED_CALENDARS:
+            ids = [calendar_id for (calendar_id,) in calendars.collect()]
+            events = events.where(F.col("calendar_id").isin(ids))
+        else:
+            events = narrow_if_few(events, calendars, count)
         # Copies of a request share their time, so only the outcomes since then need to be read.
         answered = version.read("outcomes").where(
             F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz")
@@ -81,7 +88,7 @@ def apply_requests(
     )
     version.upsert("events", result.events, EVENT_KEY)
     version.append("outcomes", outcomes)
-    return outcomes
+    return result.outcomes
 
 
 def _apply_verb(
@@ -147,6 +154,33 @@ def calendar_replay(spark: SparkSession, data_dir: str, output: str | None = Non
     return replay_log(spark, *paths, output)
 
 
+def write_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the whole log of changes, and store the status and JSON answer of every request."""
+    store = Store(spark, output)
+    create_calendars(store, load(spark, data_dir, CALENDAR_EVENTS))
+    log = load(spark, data_dir, EVENT_REQUESTS).where(F.col("verb").isin(*CHANGING_VERBS))
+    with store.commit() as version:
+        version.append("responses", responses.write_responses(apply_requests(version, log)))
+    return version.read("responses")
+
+
+def answer_reads(
+    spark: SparkSession, calendar_path: str, log_path: str, output: str | None = None
+) -> DataFrame:
+    """Answer each read and listing of a log from its calendar as it stood at that moment."""
+    events = typed_events(read_input(spark, calendar_path, CALENDAR_EVENTS))
+    answers = history.reads_as_of(events, read_input(spark, log_path, EVENT_REQUESTS))
+    return write_table(answers, output, "read_answers")
+
+
+def calendar_reads_as_of(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Answer the reads and listings of a data folder's log, each after all earlier writes."""
+    paths = (locate(spark, data_dir, layout) for layout in (CALENDAR_EVENTS, EVENT_REQUESTS))
+    return answer_reads(spark, *paths, output)
+
+
 def calendar_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the store's events by the valid ones of the data folder, setting the others aside."""
     stored = load(spark, data_dir, CALENDAR_EVENTS)

@@ -74,6 +74,47 @@ def typed(name, value):
     return {"date": date_of, "from": minutes_of, "to": minutes_of}.get(name, str)(value)
 
 
+def read_of(events, event_id):
+    """The outcome, ids, previous link and next link of a single read."""
+    if event_id not in events:
+        return "not_found", [], None, None
+    valid = [key for key, event in events.items() if not slot_fault(event)]
+    valid.sort(key=lambda key: (events[key]["event_date"], events[key]["start_min"], key))
+    if event_id not in valid:
+        return "found", [event_id], "nan", "nan"
+    links = ["nan", *(f"/events/{key}" for key in valid), "nan"]
+    return "found", [event_id], links[valid.index(event_id)], links[valid.index(event_id) + 2]
+
+
+def page_of(events, arguments):
+    """The outcome, ids, previous link and next link of a listing."""
+    defaults = {"sort_order": "+id", "page": 1, "page_size": 10, "field_list": "id,name"}
+    given = {name: value for name, value in arguments.items() if value is not None}
+    order, page, size, fields = (defaults | given).values()
+    known = ["id", *COLUMNS]
+    faults = {
+        "bad_size": size < 1,
+        "bad_page": page < 1 or (page - 1) * size >= len(events),
+        "bad_filter": not set(fields.split(",")) <= set(known),
+        "bad_order": not set(order.split(",")) <= {sign + f for sign in "+-" for f in known},
+    }
+    if any(faults.values()):
+        return next(filter(faults.get, faults)), [], None, None
+
+    def value(event_id, field):
+        found = event_id if field == "id" else events[event_id][COLUMNS[field]]
+        return ((found or [None])[0] or {}).get("suburb") if field == "location" else found
+
+    ids = sorted(events)
+    for item in reversed(order.split(",")):
+        values = {event_id: value(event_id, item[1:]) for event_id in ids}
+        present = [event_id for event_id in ids if values[event_id] is not None]
+        missing = [event_id for event_id in ids if values[event_id] is None]
+        ids = sorted(present, key=values.get, reverse=item[0] == "-") + missing
+    link = f"/events?order={order}&page={page + 1}&size={size}&filter={fields}"
+    return "ok", ids[(page - 1) * size :][:size], None, link if page * size < len(ids) else "nan"
+
+
 class PlainCalendars:
     def __init__(self, stored):
         self.calendars = defaultdict(dict)
@@ -100,6 +141,7 @@ class PlainCalendars:
             if request["verb"] == "GET" and request["event_id"] is None:
                 continue
             events = self.calendars[request["calendar_id"]]
+            request = dict(request)
             outcome, event_id = self._answer(events, request)
             shown = outcome in ("created", "updated")
             event = events[event_id] if shown else dict.fromkeys(COLUMNS.values())
@@ -107,6 +149,23 @@ class PlainCalendars:
             answers.append(request | event | result)
         return answers
 
+    def serve_reads(self, requests):
+        """The answer to every GET, from the calendar as the earlier writes left it."""
+        distinct = {row["request_id"]: row for row in requests}
+        answers = []
+        for request in sorted(distinct.values(), key=lambda r: (r["received_at"], r["request_id"])):
+            self.serve([request], ("POST", "PUT", "DELETE"))
+            if request["verb"] == "GET":
+                events = self.calendars[request["calendar_id"]]
+                if request["event_id"] is None:
+                    outcome, ids, *links = page_of(events, request["list_args"] or {})
+                else:
+                    outcome, ids, *links = read_of(events, request["event_id"])
+                names = [events[event_id]["event_name"] for event_id in ids]
+                answers.append((request["request_id"], request["calendar_id"], outcome, ids, names))
+                answers[-1] += tuple(links)
+        return sorted(answers)
+
     @staticmethod
     def _answer(events, request):
         verb = request["verb"]
@@ -131,6 +190,7 @@ class PlainCalendars:
         for name, value in body.items():
             if name in COLUMNS and not (is_update and value == "-"):
                 event[COLUMNS[name]] = typed(name, value)
+        request |= {"merged": event, "unknown": [name for name in body if name not in COLUMNS]}
         if slot_fault(event):
             return slot_fault(event), event_id
         if set(body) - set(COLUMNS):

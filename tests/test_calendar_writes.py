@@ -2,18 +2,21 @@
 
 import datetime as dt
 import json
+from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tabulary.operators.calendar import changes, replay
+from tabulary.operators.calendar import changes, history, replay
 from tabulary.operators.calendar.events import typed_events
 from tabulary.plans import calendar_writes
 from tabulary.sources.layouts import CALENDAR_EVENTS, EVENT_REQUESTS
 from tabulary.sources.store import Draft, Store, read_table
 from tabulary.sources.tables import load
 from tests.plain_calendar import PlainCalendars, only, overlap, slot_fault
-from tests.support import assert_same_rows, frame, input_rows, table_rows, tuples
+from tests.support import assert_same_rows, frame, input_rows, settings, table_rows, tuples
 
 ALL_VERBS = ("POST", "PUT", "DELETE", "GET")
 ACCEPTED = ("created", "updated", "deleted")
@@ -194,3 +197,115 @@ def test_storing_twice_equals_storing_once(spark, awkward_dir, tmp_path):
     assert_same_rows(store.read("events"), [event for event in events if not slot_fault(event)])
     reasons = [row["reject_reason"] for row in table_rows(store.read("invalid_events"))]
     assert sorted(reasons) == sorted(filter(None, map(slot_fault, events)))
+
+
+def expected_document(answer):
+    outcome, event_id, merged = answer["outcome"], answer["event_id"], answer.get("merged")
+    subject = "null" if event_id is None else event_id
+    if outcome in ("created", "updated"):
+        moment = f"{answer['received_at']:%Y-%m-%d %H:%M:%S}"
+        links = {"self": {"href": f"/events/{event_id}"}}
+        return {"id": event_id, "last-update": moment, "_links": links}
+    if outcome == "deleted":
+        return {"message": f"Event {subject} was removed from the database.", "id": event_id}
+    if outcome == "unknown_property":
+        return {"message": f"Property {answer['unknown'][0]} is invalid"}
+    if outcome in ("overlap", "time_conflict"):
+        times = (divmod(merged[name], 60) for name in ("start_min", "end_min"))
+        start, end = (f"{hour:02}:{minute:02}" for hour, minute in times)
+        if outcome == "time_conflict":
+            return {"message": "time is conflicting", "from": start, "to": end}
+        date = f"{merged['event_date']:%d-%m-%Y}"
+        return {"message": "event is overlap", "date": date, "from": start, "to": end}
+    messages = {
+        "not_found": f"Event {subject} doesn't exist",
+        "bad_date": "Invalid date in Event",
+        "bad_time": "Invalid time in Event",
+        "id_changed": "Identifier cannot be changed",
+        "bad_type": "Input payload validation failed",
+    }
+    return {"message": messages[outcome]}
+
+
+def test_every_write_is_answered_once_however_often_the_job_runs(spark, awkward_dir, tmp_path):
+    answers, events = served(awkward_dir, "POST", "PUT", "DELETE")
+    statuses = {"created": 201, "updated": 200, "deleted": 200, "not_found": 404}
+    expected = []
+    for answer in sorted(answers, key=lambda answer: answer["request_id"]):
+        document = expected_document(answer)
+        link = document.get("_links", {}).get("self", {}).get("href")
+        expected.append(
+            (
+                *(answer[name] for name in ("request_id", "calendar_id", "outcome", "event_id")),
+                statuses.get(answer["outcome"], 400),
+                document,
+                *map(document.get, ("message", "last-update")),
+                link,
+                *map(document.get, ("date", "from", "to")),
+            )
+        )
+    for _ in range(2):
+        rows = tuples(calendar_writes.write_responses(spark, awkward_dir, str(tmp_path)))
+        assert [(*row[:5], json.loads(row[5]), *row[6:]) for row in rows] == expected
+    assert_same_rows(read_table(spark, tmp_path, "events"), events)
+
+
+def reads_of(folder):
+    service = PlainCalendars(input_rows(folder, CALENDAR_EVENTS))
+    return service.serve_reads(input_rows(folder, EVENT_REQUESTS))
+
+
+def test_reads_see_exactly_the_earlier_writes(spark, sample_dir):
+    assert tuples(calendar_writes.calendar_reads_as_of(spark, sample_dir)) == reads_of(sample_dir)
+
+
+def test_reads_are_the_same_through_a_deep_tree(spark, awkward_dir):
+    events = typed_events(load(spark, awkward_dir, CALENDAR_EVENTS))
+    answers = history.reads_as_of(events, load(spark, awkward_dir, EVENT_REQUESTS), fan_out=6)
+    assert tuples(answers) == reads_of(awkward_dir)
+
+
+def test_updates_are_the_same_in_lanes_and_waves(spark, awkward_dir):
+    answers, expected = served(awkward_dir, "PUT", "DELETE")
+    events = typed_events(load(spark, awkward_dir, CALENDAR_EVENTS))
+    log = load(spark, awkward_dir, EVENT_REQUESTS).where("verb IN ('PUT', 'DELETE')")
+    result = replay.replay_requests(events, log, wave_size=40, long_queue=10)
+    assert_same_rows(result.outcomes.select(*VERDICT), only(answers, *VERDICT))
+    assert_same_rows(changes.with_changes(events, result.events), expected)
+
+
+def test_independent_updates_of_one_calendar_run_in_several_tasks(spark, tmp_path, monkeypatch):
+    def recorded(batches, decide=replay.decide, folder=str(tmp_path)):
+        for batch in decide(batches):
+            with Path(folder, str(TaskContext.get().partitionId())).open("a") as log:
+                print(*batch["request_id"].to_pylist(), file=log)
+            yield batch
+
+    monkeypatch.setattr(replay, "decide", recorded)
+    stored = [
+        {"calendar_id": 1, "event_id": n, "event_date": f"{n // 2 + 1}-3-2023"}
+        | {"from_time": f"{9 + n % 2}:00", "to_time": f"{10 + n % 2}:00"}
+        for n in range(40)
+    ]
+    # Both events of a day ask for noon. The last three requests need no state.
+    calls = [(n, '{"from": "12:00", "to": "13:00"}') for n in range(40)]
+    calls += [(99, "{}"), (0, "[]"), (0, '{"id": 5}')]
+    log = [
+        {"request_id": n, "calendar_id": 1, "received_at": dt.datetime(2023, 3, 1), "verb": "PUT"}
+        | {"event_id": event_id, "payload": payload}
+        for n, (event_id, payload) in enumerate(calls)
+    ]
+    events = typed_events(frame(spark, CALENDAR_EVENTS, stored))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = replay.patch_events(events, frame(spark, EVENT_REQUESTS, log), long_queue=10)
+    outcomes = [outcome for _, outcome in tuples(result.outcomes.select("request_id", "outcome"))]
+    assert outcomes == ["updated", "overlap"] * 20 + ["not_found", "bad_type", "id_changed"]
+    tasks = {int(n): path.name for path in tmp_path.iterdir() for n in path.read_text().split()}
+    assert sorted(tasks) == list(range(40))
+    assert max(Counter(tasks.values()).values()) <= 20
+
+
+def test_a_deleted_negative_id_is_not_handed_out(spark):
+    log = log_of(spark, ("DELETE", -1, "", ""), ("POST", None, "9:00", "9:30"))
+    result = replay.replay_requests(calendar_of(spark, (-1, "9:00", "10:00")), log)
+    assert tuples(result.outcomes.select(*VERDICT)) == [(0, "deleted", -1), (1, "created", 0)]
