@@ -115,12 +115,13 @@ def format_chats(
         end = F.sum(size("header") + size("body") + size(footer)).over(so_far) - size(footer)
         bounds += [(end - size("body")).alias(f"start{unit}"), end.alias(f"end{unit}")]
     piece = F.struct("span.end", F.concat("header", "body", footer).alias("text"))
+    trained_span = F.when(F.col("trained"), F.col("span"))
     return (
         rendered.withColumn("span", F.struct(*bounds))
         .groupBy("conv_id", "part")
         .agg(
             F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("trained"), F.col("span")))).alias("loss_spans"),
+            F.sort_array(F.collect_list(trained_span)).alias("loss_spans"),
             F.sort_array(F.collect_set("layout")).alias("layouts"),
             F.count_if(F.col("layout").isNull()).alias("n_unmapped"),
         )

@@ -22,7 +22,7 @@ _STEP = re.compile(r"\[]|[^.\[]+")
 
 @dataclass(frozen=True)
 class Fields:
-    """One turn of a fixed role: the values of some paths, a paragraph each. None if all are null."""
+    """One turn of a fixed role, unless all its paths are null; each value is a paragraph."""
 
     role: str
     paths: tuple[str, ...]
@@ -53,7 +53,8 @@ class Messages:
 
     def turns(self, record: Column) -> Column:
         """The turns that this part reads from a record."""
-        names = F.create_map(*map(F.lit, chain(*self.role_names.items()))).cast("map<string,string>")
+        pairs = chain(*self.role_names.items())
+        names = F.create_map(*map(F.lit, pairs)).cast("map<string,string>")
 
         def turn(message: Column) -> Column:
             role, text = (F.array_join(_strings(message, p), "") for p in (self.role, self.text))

@@ -202,7 +202,8 @@ def _add_up(packets: pa.Table) -> pa.Table:
     _, numbers = arrays.factorise(ngrams.values)
     asks = packets["chunk"].to_numpy() >= 0
     is_asked = np.repeat(asks, ngrams.sizes)
-    totals = np.column_stack([np.bincount(numbers, counts * side) for side in (~is_asked, is_asked)])
+    sides = ~is_asked, is_asked
+    totals = np.column_stack([np.bincount(numbers, counts * side) for side in sides])
     answers = totals.astype(np.float32)[numbers[is_asked]].ravel()
     packed = Ragged(answers, 2 * arrays.offsets(ngrams.sizes[asks])).to_binary()
     return packets.select(["chunk", "shard"]).filter(asks).append_column("totals", packed)

@@ -67,7 +67,8 @@ class Forest:
         self._clumps = unit(clumps.reshape(-1, sample.shape[1]))
 
         shrinkage = 2 / (1 + math.erf(self._margin / math.sqrt(2)))
-        self.depth = max(math.ceil(math.log(len(spread) * scale / settings.leaf_size, shrinkage)), 1)
+        levels = math.log(len(spread) * scale / settings.leaf_size, shrinkage)
+        self.depth = max(math.ceil(levels), 1)
         self._centres: list[np.ndarray] = []
         self._grow(sample[spread].astype(np.float32), settings, random)
 
@@ -77,7 +78,7 @@ class Forest:
         return len(self._centres)
 
     def leaves(self, vectors: np.ndarray) -> Ragged:
-        """The leaves of all trees that each unit vector reaches, as numbers unique in the forest."""
+        """The leaves that each unit vector reaches, as numbers that are unique in the forest."""
         vectors = vectors.astype(np.float32)
         reached = [self._descend(vectors, tree, self.depth) for tree in range(self.trees)]
         rows, leaves = map(np.concatenate, zip(*reached))
@@ -104,7 +105,8 @@ class Forest:
             first, second = (np.delete(v, places[visitors > 1, 0], axis=0) for v in (first, second))
             if len(first) <= (1 - settings.recall) * _TRIALS:
                 return
-        warnings.warn(f"Recall at the threshold is only {1 - len(first) / _TRIALS:.2f}", stacklevel=2)
+        recall = 1 - len(first) / _TRIALS
+        warnings.warn(f"Recall at the threshold is only {recall:.2f}", stacklevel=2)
 
     def _plant(self, points: np.ndarray, tree: int) -> None:
         """Find the centres of a new tree's upper nodes, one level after another."""

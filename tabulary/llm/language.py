@@ -218,7 +218,8 @@ def _fit(sample: pa.Table, random: np.random.Generator) -> LanguageModel:
         starts = np.arange(len(chosen)) == 0
         chains = Chains(_emissions(model, owners, features), starts, model.transitions)
         truth = np.eye(count)[:, labels[chosen]]
-        for weights, squares, errors in zip(model.weights, weight_squares, truth - chains.marginals()):
+        residuals = truth - chains.marginals()
+        for weights, squares, errors in zip(model.weights, weight_squares, residuals):
             gradient = np.bincount(features, errors[owners], len(weights))
             _ascend(weights, squares, gradient, _LEARNING_RATE)
         gradient = truth[:, :-1] @ truth[:, 1:].T - chains.expected_transitions()

@@ -27,7 +27,8 @@ class Signature(NamedTuple):
 
 _LICENSE = "licen[cs]e"
 _V = "(?:version |v ?)?"
-_UNDER = "(?:licen[cs]ed|released|distributed|published|provided|available) under (?:the terms of )?"
+_GIVEN = "(?:licen[cs]ed|released|distributed|published|provided|available)"
+_UNDER = f"{_GIVEN} under (?:the terms of )?"
 _FSF = "(?: as published by the free software foundation)?(?: either)?"
 _LATER = f"(?: of the {_LICENSE})? or (?:at your option )?(?:any )?(?:later|newer|higher)"
 _GPL = f"(?:gnu )?general public {_LICENSE}(?: gpl)?{_FSF}"
@@ -115,10 +116,22 @@ _ADDRESSES = (
 
 _LICENSE_TEXTS = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
-    ("isc", "hereby", "distribute this software for any purpose with or without fee is hereby granted"),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
+    (
+        "isc",
+        "hereby",
+        "distribute this software for any purpose with or without fee is hereby granted",
+    ),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "be used to endorse or promote products derived from this software",
+    ),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
     ("apache-2", "compliance", "you may not use this file except in compliance with the license"),
     ("apache-2", "asf", "licensed to the apache software foundation asf under one or more"),
@@ -129,10 +142,26 @@ _LICENSE_TEXTS = (
     ("mpl-2", "mozilla", "source code form is subject to the terms of the mozilla public license"),
     ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("gpl-2", "freedom", "the licenses for most software are designed to take away your freedom"),
-    ("gpl-3", "copyleft", "general public license is a free copyleft license for software and other"),
-    ("agpl-3", "cooperation", "ensure cooperation with the community in the case of network server"),
-    ("gfdl", "invariant", "with no invariant sections no front cover texts and no back cover texts"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "gpl-3",
+        "copyleft",
+        "general public license is a free copyleft license for software and other",
+    ),
+    (
+        "agpl-3",
+        "cooperation",
+        "ensure cooperation with the community in the case of network server",
+    ),
+    (
+        "gfdl",
+        "invariant",
+        "with no invariant sections no front cover texts and no back cover texts",
+    ),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("fsful", "unlimited", "free software foundation gives unlimited permission to copy"),
     ("hpnd", "hereby", "and its documentation for any purpose and without fee is hereby granted"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
@@ -146,10 +175,22 @@ _LICENSE_TEXTS = (
     ("ruby", "ruby", "under the same (?:terms|license) as ruby"),
     ("openssl", "openssl", "includes software developed by the openssl project"),
     ("php", "php", "this product includes php software freely available"),
-    ("classpath-exception", "independent", "permission to link this library with independent modules"),
+    (
+        "classpath-exception",
+        "independent",
+        "permission to link this library with independent modules",
+    ),
     ("gutenberg", "ebook", "this ebook is for the use of anyone anywhere"),
-    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium"),
-    ("us-government", "government", "(?:is a )?work of the (?:united states|u s) (?:federal )?government"),
+    (
+        "cc-by",
+        "unrestricted",
+        "permits unrestricted use distribution and reproduction in any medium",
+    ),
+    (
+        "us-government",
+        "government",
+        "(?:is a )?work of the (?:united states|u s) (?:federal )?government",
+    ),
 )
 
 _BASE_PHRASES = (
@@ -176,7 +217,11 @@ _GRANTS = (
 )
 
 _FULL_NAMES = (
-    ("apache-2", "apache", f"apache (?:software )?{_LICENSE} {_V}2(?: 0)?|apache 2(?: 0)? {_LICENSE}"),
+    (
+        "apache-2",
+        "apache",
+        f"apache (?:software )?{_LICENSE} {_V}2(?: 0)?|apache 2(?: 0)? {_LICENSE}",
+    ),
     ("apache-1.1", "apache", f"apache (?:software )?{_LICENSE} {_V}1 1"),
     ("gpl-1", "general", f"{_GPL} {_V}1(?: 0)?"),
     ("gpl-2", "general", f"{_GPL} {_V}2(?: 0)?|version 2 of the {_GPL}"),
@@ -186,7 +231,11 @@ _FULL_NAMES = (
     ("lgpl-3", "lesser library", f"{_LGPL} {_V}3(?: 0)?(?:{_LATER})?"),
     ("agpl-3", "affero", f"{_AGPL} {_V}3(?: 0)?(?:{_LATER})?"),
     ("gfdl", "documentation", f"(?:gnu )?free documentation {_LICENSE}"),
-    ("bsd-2-clause", "bsd", f"bsd (?:2|two) clause|(?:2 clause|two clause|simplified) bsd {_LICENSE}"),
+    (
+        "bsd-2-clause",
+        "bsd",
+        f"bsd (?:2|two) clause|(?:2 clause|two clause|simplified) bsd {_LICENSE}",
+    ),
     ("bsd-2-clause", "freebsd", f"freebsd {_LICENSE}"),
     ("bsd-3-clause", "bsd", f"bsd (?:3|three) clause|(?:3|three) clause bsd(?: {_LICENSE})?"),
     ("bsd-3-clause", "bsd", f"(?:new|modified|revised) bsd {_LICENSE}"),
@@ -252,7 +301,11 @@ _FULL_NAMES = (
     ("cc-by-nc-nd", "commons", f"{_CC} {_NC} {_ND}"),
     ("cc0", "commons", "creative commons (?:zero|cc0|public domain dedication)"),
     ("cc-by", "commons", "creative commons (?:namensnennung|paternité|atribución|reconocimiento)"),
-    ("cc-by-sa", "namensnennung", "creative commons namensnennung weitergabe unter gleichen bedingungen"),
+    (
+        "cc-by-sa",
+        "namensnennung",
+        "creative commons namensnennung weitergabe unter gleichen bedingungen",
+    ),
     ("cc-by-nc", "namensnennung", "creative commons namensnennung nicht ?kommerziell"),
     ("cc-by-sa", "partage", f"{_CC} partage dans les mêmes conditions"),
     ("cc-by-nc", "commerciale", f"{_CC} pas d[ ’]utilisation commerciale"),
@@ -290,11 +343,19 @@ _RESERVATIONS = (
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,9} prohibited"),
+    (
+        "proprietary",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,9} prohibited",
+    ),
     ("proprietary", "reproduced", "no part of this (?:publication|book|work) may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
-    ("non-commercial", "commercial noncommercial", f"for (?:personal )?{_NC} (?:use|purposes) only"),
+    (
+        "non-commercial",
+        "commercial noncommercial",
+        f"for (?:personal )?{_NC} (?:use|purposes) only",
+    ),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
     ("no-text-mining", "mining", "(?:rights|those) for text and data mining"),
     ("no-model-training", "train", "(?:may|must) not be used to train (?:ai|machine learning)"),

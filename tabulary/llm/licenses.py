@@ -34,7 +34,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
         ),
         _RULE,
     )
-    keywords = constant_array(sorted({word for rule in signatures for word in rule.keywords}), "string")
+    gates = sorted({word for rule in signatures for word in rule.keywords})
+    keywords = constant_array(gates, "string")
 
     def gated_rules(present: Column) -> Column:
         candidates = F.when(F.size(present) > 0, rules).otherwise(F.slice(rules, 1, 0))

@@ -251,7 +251,8 @@ def _join_components(tile: pa.Table, similarity: Similarity) -> pa.Table:
         waiting[row] = False
         possible = similarity.reached(np.minimum(outward[row], outward), sizes[row], sizes)
         others = np.flatnonzero(waiting & possible & (components != components[row]))
-        sketches = setsketch.Comparison(registers[row], sizes[row], registers[others], sizes[others])
+        own = registers[row], sizes[row]
+        sketches = setsketch.Comparison(*own, registers[others], sizes[others])
         others = others[sketches.may_reach(similarity.percent / 100)]
         if not len(others):
             continue
@@ -259,7 +260,8 @@ def _join_components(tile: pa.Table, similarity: Similarity) -> pa.Table:
         owned[sets[row]] = True
         hits = owned[np.concatenate([sets[other] for other in others])]
         shared = np.add.reduceat(hits, arrays.offsets(sizes[others])[:-1])
-        joined = np.unique(components[others[similarity.reached(shared, sizes[row], sizes[others])]])
+        linked = others[similarity.reached(shared, sizes[row], sizes[others])]
+        joined = np.unique(components[linked])
         links += [(components[row], component) for component in joined]
         components[np.isin(components, joined)] = components[row]
     first, second = np.array(links, np.int64).reshape(-1, 2).T

@@ -152,7 +152,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     responses = records.where(~is_revisit).withColumn("full", details)
     originals = responses.select(F.col("record_id").alias("refers_to"), "full").distinct()
-    return responses.unionByName(attach(records.where(is_revisit), originals, ["refers_to"])).select(
+    revisits = attach(records.where(is_revisit), originals, ["refers_to"])
+    return responses.unionByName(revisits).select(
         "page_id",
         "full.payload_bytes",
         "full.payload_digest",

@@ -25,7 +25,8 @@ def path_of(name):
 
 def packed_and_decoded(tokenizer, text):
     ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-    return len(ids), np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False)
+    decoded = tokenizer.decode(ids, skip_special_tokens=False)
+    return len(ids), np.array(ids, "<u4").tobytes(), decoded
 
 
 @FILES
@@ -57,7 +58,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, name):
     rows += [(None, mixed), (5, mixed), (5, mixed), (5, mixed[::-1]), (6, "It's"), (6, "It's")]
     encoded = bpe.encode_documents(documents(spark, rows), codec, leaf_chars=4_000)
     expected = [(doc_id, *packed_and_decoded(tokenizer, text)) for doc_id, text in rows]
-    assert sorted(tuples(bpe.decode_documents(encoded, codec)), key=str) == sorted(expected, key=str)
+    decoded = bpe.decode_documents(encoded, codec)
+    assert sorted(tuples(decoded), key=str) == sorted(expected, key=str)
     nothing = bpe.encode_documents(documents(spark, []), codec)
     assert bpe.decode_documents(nothing, codec).collect() == []
     unusable = table(spark, "token_ids binary", [(None,), (b"\xff" * 4,)])

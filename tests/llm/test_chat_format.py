@@ -31,7 +31,7 @@ def sha256(text):
 def test_field_paths_select_the_layout_whatever_the_order_and_metadata(spark):
     blocks = [{"type": "text", "text": "Q"}, {"type": "text", "text": "?"}]
     speakers = [{"from": "human", "value": "Q"}, {"value": "A", "from": "gpt", "weight": 1}]
-    parts = [{"role": "user", "parts": [{"text": "Q"}]}, {"role": "model", "parts": [{"text": "A"}]}]
+    parts = [{"role": r, "parts": [{"text": t}]} for r, t in (("user", "Q"), ("model", "A"))]
     cases = [
         ({"text": None, "role": None}, "turn", [("", "")]),
         ({"meta": {"prompt": [1]}, **messages(EXCHANGE)}, "messages", EXCHANGE),
@@ -74,14 +74,16 @@ def test_hostile_and_very_long_texts_are_read_back_exactly(spark, template):
     given = records(spark, [(n, 0, messages(turns)) for n, turns in enumerate(chats)])
     formatted = format_chats(given, template)
     rows = sorted(formatted.collect())
-    for turns, row, digests in zip(chats, rows, tuples(chat_digests(formatted, template)), strict=True):
+    read_back = tuples(chat_digests(formatted, template))
+    for turns, row, digests in zip(chats, rows, read_back, strict=True):
         loss = "".join(text for role, text in turns if role == "assistant")
         said = sha256("".join(f"{role}\n{text}\n" for role, text in turns))
         assert digests[1:] == (len(turns), said, len(loss), sha256(loss), len(row.formatted))
         assert [row.formatted.count(marker) for marker in markers] == [len(turns)] * 2
         data = row.formatted.encode()
         for span in row.loss_spans:
-            assert data[span.start_byte : span.end_byte].decode() == row.formatted[span.start : span.end]
+            by_bytes = data[span.start_byte : span.end_byte].decode()
+            assert by_bytes == row.formatted[span.start : span.end]
 
 
 def test_nulls_ties_repeats_and_unmapped_records(spark):

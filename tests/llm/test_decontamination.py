@@ -79,7 +79,8 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     shouted = first.upper().replace(" ", ",\n")
     long = f"{prose(3, 250_000)} {second}"
     halves = first[: len(first) // 2], first[len(first) // 2 :]
-    texts = [None, "", *halves, f"é😀 {shouted}! {first}", long, (None, first), (7, first), (7, first)]
+    texts = [None, "", *halves, f"é😀 {shouted}! {first}", long]
+    texts += [(None, first), (7, first), (7, first)]
     items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "é😀")]
     docs, items = documents(spark, texts), benchmark(spark, items)
     assert tuples(find_contamination(docs, items, block_chars=1_500)) == [

@@ -16,7 +16,7 @@ LABELLED = "doc_id long, text string, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 80, letters), name) for name, letters in LETTERS.items() for n in range(30)]
+    rows = [(n, prose(n, 80, LETTERS[name]), name) for name in LETTERS for n in range(30)]
     odd = [(None, None, "aa"), (1, "123", "digits"), (2, prose(0, 9), None), rows[0]]
     return language.train_language_model(table(spark, LABELLED, rows + odd), 20)
 

@@ -17,7 +17,10 @@ def test_no_signature_can_match_without_one_of_its_keywords():
 
         @given(st.from_regex(rule.pattern, fullmatch=True))
         @settings(
-            max_examples=8, phases=[Phase.generate], deadline=None, suppress_health_check=HealthCheck
+            max_examples=8,
+            phases=[Phase.generate],
+            deadline=None,
+            suppress_health_check=HealthCheck,
         )
         def has_keyword(text):
             assert set(rule.keywords) & set(text.split(" ")), rule
@@ -52,8 +55,9 @@ def test_suppression_equals_comparing_all_detections(spark):
             for rank, pattern in enumerate(patterns)
             for match in re.finditer(pattern, text)
         )
-        outer = [d for d in found if not any(e[0] <= d[0] and d[1] <= e[1] and e[:2] != d[:2] for e in found)]
-        best = [d for d in outer if not any(e[0] < d[1] and d[0] < e[1] and e[2] < d[2] for e in outer)]
+        covered = {d: set(range(*d[:2])) for d in found}
+        outer = [d for d in found if not any(covered[d] < covered[e] for e in found)]
+        best = [d for d in outer if not any(covered[d] & covered[e] for e in outer if e[2] < d[2])]
         assert [row[:3] for row in scan.detections] == found
         assert [row[:3] for row in scan.findings] == best
 

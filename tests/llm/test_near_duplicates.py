@@ -68,7 +68,8 @@ def test_components_equal_brute_force_on_hard_groups(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 60), prose(1, 60)
-    rows = [(-3, text), (-3, text), (1, text + " more"), (2, other), (None, other), (4, None), (5, "")]
+    rows = [(-3, text), (-3, text), (1, text + " more"), (2, other), (None, other)]
+    rows += [(4, None), (5, "")]
     docs = documents(spark, rows)
     assert tuples(drop_near_duplicates(docs)) == tuples(docs.distinct().where("NOT doc_id <=> 1"))
 

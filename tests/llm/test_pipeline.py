@@ -14,7 +14,8 @@ from tests.support import sample_folder
 
 def test_every_stage_removes_its_planted_documents_and_keeps_the_columns(spark):
     folder = sample_folder("sf0.01")
-    texts, labels = column_by_id(folder, "documents", "text"), column_by_id(folder, "labels", "quality")
+    texts = column_by_id(folder, "documents", "text")
+    labels = column_by_id(folder, "labels", "quality")
     items = list(column_by_id(folder, "benchmark", "text").values())
     good = [texts[n] for n, label in labels.items() if label and 1_500 < len(texts[n]) < 3_000]
     good = [text for text in good if not any(item in text for item in items)]

@@ -47,7 +47,7 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     texts = [prose(n, 40 + n) if n % 2 else "buy " * (40 + n) for n in range(80)]
     known = [(n, n % 2) for n in range(80)] + [(1, 1), (2, None), (None, 1), (3, 7), (999, 0)]
     model = quality.train_quality_model(documents(spark, texts), table(spark, LABELS, known), 60)
-    docs = documents(spark, [None, "", "buy " * 400_000, (None, prose(0, 50)), (None, prose(0, 50))])
+    docs = documents(spark, [None, "", "buy " * 400_000, *[(None, prose(0, 50))] * 2])
     first, second, null, empty, long = tuples(quality.score_quality(docs, model))
     assert first == second and first[2] == 1 and long[2] == 0
     assert null[1:] == empty[1:] and 0 <= null[1] <= 1

@@ -19,7 +19,7 @@ PAGES = "page_id long, url string, html string"
 LOOKALIKE = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"
 ROWS = [(n, f"http://example.org/{n}", prose(n, 100)) for n in range(10, 50)]
 ROWS += [(1, None, None), (2, "http://example.org/é \r\nX: y", ""), (3, "u:3", prose(0, 300_000))]
-ROWS += [(4, "u:4", LOOKALIKE), (6, "u:6", LOOKALIKE), (6, "u:6", LOOKALIKE), (None, "u:", LOOKALIKE)]
+ROWS += [(page_id, f"u:{page_id}", LOOKALIKE) for page_id in (4, 6, 6, None)]
 
 
 @pytest.fixture(scope="module")
