@@ -138,7 +138,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[ChatLayout] = LAYOUTS)
     `fingerprint`, `layout` and `turns` (role, text). The fingerprint covers only the paths that
     some layout names, so ids and other metadata don't disturb it; if layouts share one, the first
     wins. A null role or text is empty. Null, broken and unrecognised payloads have a null layout
-    and no turns.
+    and no turns; so has one that repeats a key or exceeds the size limits of Spark's JSON parser.
     """
     shapes = [(shape, layout.name) for layout in layouts for shape in layout.shapes()]
     known = sorted({path for shape, _ in shapes for path in shape})

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabulary.llm import arrays
 from tabulary.llm.arrays import Ragged, Texts
-from tabulary.llm.tables import id_and_text, over_texts, share, whole_text
+from tabulary.llm.tables import id_and_text, over_texts, share
 from tabulary.scratch import stage
 
 # Token 0 marks both edges of a text, token 1 is any unknown word, and the vocabulary follows.
@@ -77,7 +77,7 @@ class _Vocabulary:
 def cross_entropy_difference(
     docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()
 ) -> DataFrame:
-    """Score how much each document resembles the `text` of `target` rather than all documents.
+    """Score how much each document resembles the `target` documents rather than all `docs`.
 
     Returns `doc_id`, `n_tokens` (lower-cased runs of letters and digits, plus the end of the text),
     `target_loss` and `background_loss` in bits per token, and their difference `score`. The lower
@@ -86,9 +86,9 @@ def cross_entropy_difference(
     A null or empty text is scored on its end alone. Repeated rows are each counted and scored. An
     empty target makes both models uniform, and all scores 0.
     """
-    sources = id_and_text(docs).withColumn("is_target", F.lit(False))
-    sources = sources.union(target.select(F.lit(None), whole_text(), F.lit(True)))
-    vocabulary = _count_words(sources, settings)
+    docs, target = id_and_text(docs), id_and_text(target)
+    sources = docs.select("text", F.lit(False).alias("is_target"))
+    vocabulary = _count_words(sources.union(target.select("text", F.lit(True))), settings)
     shared = share(docs.sparkSession, vocabulary)
     target_chunks, chunks = (
         max(math.ceil(total / settings.chunk_tokens), 1) for total in vocabulary.counts.sum(axis=1)
@@ -97,16 +97,15 @@ def cross_entropy_difference(
     shards = chunks + target_chunks
 
     def in_chunks(texts: DataFrame, first: int, count: int):
-        identity = [name for name in ("doc_id", "text") if name in texts.columns]
-        chunk = (first + F.pmod(F.xxhash64(*identity), F.lit(count))).alias("chunk")
+        chunk = (first + F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).alias("chunk")
         tokens = over_texts(lambda column: shared.value.encode(column), "binary").alias("tokens")
-        return texts.select(chunk, *identity[:-1], tokens).groupBy("chunk")
+        return texts.select(chunk, "doc_id", tokens).groupBy("chunk")
 
     def send(chunk: pa.Table) -> pa.Table:
         return _local_counts(chunk, settings.order, shards)
 
     # The chunks of the target have negative numbers, and get no answer.
-    scored = in_chunks(id_and_text(docs), 0, chunks)
+    scored = in_chunks(docs, 0, chunks)
     packets = "shard long, chunk long, ngrams binary, counts binary"
     totals = (
         scored.applyInArrow(send, packets)
@@ -141,7 +140,7 @@ def _count_words(sources: DataFrame, settings: NgramSettings) -> _Vocabulary:
     def total(is_target: bool):
         return F.sum(F.when(F.col("is_target") == is_target, F.col("count")).otherwise(0))
 
-    counted = sources.drop("doc_id").mapInArrow(count, "word long, count long, is_target boolean")
+    counted = sources.mapInArrow(count, "word long, count long, is_target boolean")
     words = counted.groupBy("word").agg(total(True).alias("target"), total(False).alias("rest"))
     words = stage(words, "words")
     sizes = np.array(words.agg(F.sum("target"), F.sum("rest")).fillna(0).first())

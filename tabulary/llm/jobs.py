@@ -32,10 +32,8 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def format_conversations(
-    spark: SparkSession, data_dir: str, part_turns: int | None = None
-) -> DataFrame:
-    """Render every conversation, or every `part_turns` of it, as training text with a loss mask."""
+def format_conversations(spark: SparkSession, data_dir: str, part_turns: int = 4_096) -> DataFrame:
+    """Render every `part_turns` turns of each conversation as training text with a loss mask."""
     payload = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
     records = read_corpus_table(spark, data_dir, "conversations").select(
         "conv_id", F.col("turn").alias("position"), payload.alias("payload")
