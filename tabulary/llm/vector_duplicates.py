@@ -155,6 +155,9 @@ def _met_before(column: pa.ChunkedArray, leaf: int) -> np.ndarray:
     leaves = Ragged(pc.list_flatten(column).to_numpy(), arrays.offsets(sizes))
     earlier = leaves.where(leaves.values < leaf)
     distinct, numbers = arrays.factorise(earlier.values)
-    membership = np.zeros((len(column), len(distinct)), np.float32)
-    membership[earlier.owners, numbers] = 1
-    return membership @ membership.T > 0
+    # Each earlier leaf has one bit per list; a list has met the members of all its leaves.
+    members = np.zeros((len(distinct), len(column) // 8 + 1), np.uint8)
+    places, bits = np.divmod(earlier.owners, 8)
+    np.bitwise_or.at(members, (numbers, places), (128 >> bits).astype(np.uint8))
+    met = earlier.reduce(np.bitwise_or, members[numbers])
+    return np.unpackbits(met, axis=1, count=len(column)).view(bool)
