@@ -62,12 +62,13 @@ def replay_requests(
     the `stray_property` behind it. `wave_size` and `long_queue` affect only how the work is shared.
     """
     asked = materialise(_read_requests(requests))
-    queue = _Queue(asked.where(F.col("settled").isNull()))
+    is_open = F.col("settled").isNull()
+    queue = _Queue(asked.where(is_open).drop(*BULKY, "stray_property"))
     facts = queue.facts(events.select(*EVENT_KEY, *TRACKED))
-    asked = _settle_without_state(asked, facts)
-    decisions = _decide_in_lanes(
-        asked.where(F.col("settled").isNull()), facts, queue.longest, wave_size, long_queue
-    )
+    sifted = _settle_without_state(queue.requests, facts)
+    stateless = sifted.where(~is_open).select("request_id", F.col("settled").alias("outcome"))
+    decisions = _decide_in_lanes(sifted.where(is_open), facts, queue.longest, wave_size, long_queue)
+    decisions = decisions.unionByName(stateless, allowMissingColumns=True)
 
     decided = decisions.select("request_id", F.struct("outcome", "event_id", *TRACKED).alias("new"))
     outcome = F.coalesce("settled", "new.outcome")
@@ -243,9 +244,7 @@ def _decide_in_waves(
     """Decide `wave_size` requests per lane at a time, against the facts and the changes so far."""
     spark = requests.sparkSession
     folder = new_folder(spark, "replay")
-    numbered = with_row_number(
-        _with_lane(requests.drop(*BULKY), lanes), REQUEST_ORDER, _LANE, name="wave"
-    )
+    numbered = with_row_number(_with_lane(requests, lanes), REQUEST_ORDER, _LANE, name="wave")
     in_waves = numbered.withColumn("wave", quotient(F.col("wave") - 1, wave_size)).drop("lane")
     in_waves.write.parquet(f"{folder}/asked", partitionBy="wave")
     events, busy, free = facts.events, materialise(facts.busy), facts.free
@@ -267,7 +266,7 @@ def _decide_in_waves(
 
 
 def _smallest_ids(free: DataFrame, count: int) -> DataFrame:
-    ranked = with_row_number(free, ["event_id"], ["calendar_id"])
+    ranked = with_row_number(free.where(F.col("event_id") >= 0), ["event_id"], ["calendar_id"])
     return ranked.where(F.col("row_no") <= count).drop("row_no")
 
 
