@@ -5,9 +5,10 @@ parallel. Halves are then concatenated up a binary tree. At each join a window i
 doubled until it agrees with both halves, which yields the ids of encoding the text in one piece.
 """
 
+import hashlib
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 
 from tabulary.llm import arrays
 from tabulary.llm.arrays import Ragged
-from tabulary.llm.tables import id_and_text, over_texts, share
+from tabulary.llm.tables import id_and_text, over_slices, over_texts, share
 
 TOKEN = np.dtype("<u4")
 
@@ -33,6 +34,7 @@ _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 48
 _FIRST_REACH = 64
 _AGREED_TOKENS = 4
+_DIGESTS = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
 
 Piece = tuple[str, np.ndarray]
 
@@ -181,10 +183,25 @@ def encode_documents(docs: DataFrame, codec: Broadcast, leaf_chars: int = 32_768
 def decode_documents(encoded: DataFrame, codec: Broadcast) -> DataFrame:
     """Add `decoded`, the text of `token_ids`, replacing any such column. Null ids give ""."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_slices(batches, "token_ids"):
-            ids = Ragged.from_binary(batch["token_ids"], TOKEN)
-            yield batch.append_column("decoded", codec.value.decode(ids))
+    def decode(packed: pa.Array) -> pa.Array:
+        return codec.value.decode(Ragged.from_binary(packed, TOKEN))
 
-    encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(decode, f"{encoded.schema.toDDL()}, decoded string")
+    return encoded.withColumn("decoded", over_slices(decode, "string", F.col("token_ids")))
+
+
+def round_trip_digests(encoded: DataFrame, codec: Broadcast) -> DataFrame:
+    """Decode each row of `encode_documents`; give `n_tokens`, `ids_sha256` and `decoded_sha256`.
+
+    All three come from one use of `token_ids`, so Spark runs this in the Python process that
+    encodes, and neither ids nor decoded texts travel back.
+    """
+
+    def digests(packed: pa.Array) -> pa.Array:
+        ids = Ragged.from_binary(packed, TOKEN)
+        decoded = codec.value.decode(ids).cast(pa.binary()).to_pylist()
+        hashed = ([hashlib.sha256(row).hexdigest() for row in rows] for rows in (ids, decoded))
+        return pa.StructArray.from_arrays([ids.sizes, *hashed], list(_DIGESTS))
+
+    result_type = ", ".join(map(" ".join, _DIGESTS.items()))
+    summary = over_slices(digests, result_type, F.col("token_ids"))
+    return encoded.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")

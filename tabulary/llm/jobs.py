@@ -67,12 +67,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     """Encode and decode every document, and give digests by which two runs can be compared."""
     codec = bpe.load_codec(spark, tokenizer or default_tokenizer())
     encoded = bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), codec)
-    return bpe.decode_documents(encoded, codec).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe.round_trip_digests(encoded, codec)
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

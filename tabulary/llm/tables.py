@@ -12,6 +12,8 @@ from tabulary.llm.arrays import byte_slices
 from tabulary.operators.joins import attach, broadcast_if_few
 from tabulary.sources.files import Folder
 
+ArrayFunction = Callable[[pa.Array], pa.Array]
+
 SMALL_TABLE_BYTES = 16 << 20
 
 
@@ -37,14 +39,19 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """`function` of the `text` column, called inside tasks on slices of bounded size."""
+def over_slices(function: ArrayFunction, result_type: str, column: Column) -> Column:
+    """`function` of a text or binary column, called inside tasks on slices of bounded size."""
+
+    def in_bounded_slices(values: pa.Array) -> pa.Array:
+        parts = [function(values[part]) for part in byte_slices(values)]
+        return pa.concat_arrays(parts) if parts else function(values)
+
+    return F.arrow_udf(in_bounded_slices, result_type)(column)
 
-    def in_bounded_slices(texts: pa.Array) -> pa.Array:
-        parts = [function(texts[part]) for part in byte_slices(texts)]
-        return pa.concat_arrays(parts) if parts else function(texts)
 
-    return F.arrow_udf(in_bounded_slices, result_type)(whole_text())
+def over_texts(function: ArrayFunction, result_type: str) -> Column:
+    """`over_slices` of the whole `text`."""
+    return over_slices(function, result_type, whole_text())
 
 
 class _WithCode:
