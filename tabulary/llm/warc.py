@@ -130,12 +130,13 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     if wanted is not None:
         index = with_keys(index, wanted)
     places = F.collect_list(F.struct("record_id", "offset", "length")).alias("places")
-    frames = index.groupBy("bundle", "frame").agg(places)
-    # These rows are tiny but stand for whole frames, so adaptive execution must not merge them.
+    # Index rows are tiny but stand for whole records, so adaptive execution must not merge tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bundles = Folder(spark, f"{folder}/bundles").uri()
     return (
-        frames.repartition(tasks, "bundle", "frame")
+        index.repartition(tasks, "bundle", "frame")
+        .groupBy("bundle", "frame")
+        .agg(places)
         .sortWithinPartitions("bundle", "frame")
         .mapInArrow(lambda batches: _read_frames(batches, bundles), from_arrow_schema(_RECORD))
     )
