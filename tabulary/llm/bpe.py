@@ -30,7 +30,7 @@ TOKEN = np.dtype("<u4")
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _PROBE = " It's 12 345,\n\nof the  end.\r\n\tx = (y) ;\nÉté\xa0 ! 東京\u3000a \n"
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED = 48
 _FIRST_REACH = 64
 _AGREED_TOKENS = 4
