@@ -3,7 +3,8 @@
 The feature space is cut into cells of similar population, judged from a bounded sample, and both
 tables are shuffled by cell. A test row first searches its own cell. The k-th distance found there
 bounds the true one, so a second pass sends the row only to the other cells within that distance.
-Neither table is broadcast or collected, and a crowded cell is tiled over many tasks.
+Neither table is broadcast or collected. A cell with too many training rows is cut into parts, which
+are searched like cells, and one with too many test rows is tiled over many tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,18 +16,17 @@ from pyspark.sql import functions as F
 
 from tabulary.functions.columns import column, constant_array, quoted
 from tabulary.operators.joins import tile
+from tabulary.operators.ml.cells import Cells
 from tabulary.operators.ml.encoding import feature_vector
-from tabulary.operators.ml.kdtree import KdTree, depth_for, nearest
+from tabulary.operators.ml.kdtree import KdTree, nearest
 from tabulary.operators.ml.matrices import grouped, to_matrix
 from tabulary.operators.sorting import top_k
 from tabulary.scratch import materialise
 
-MIN_CELL_ROWS = 4_096
-WANTED_CELLS = 64
 TILE_ROWS = 131_072
-MAX_SAMPLE_ROWS = 1 << 20
+SAMPLE_ROWS = 1 << 20
 
-_TILE = ("cell", "shard", "lane")
+_TILE = ("cell", "part", "shard", "lane")
 
 
 def nearest_neighbours(
@@ -38,6 +38,7 @@ def nearest_neighbours(
     k: int = 20,
     reach: float = 1.0,
     tile_rows: int = TILE_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Each test row's key and its `k` nearest training rows, or all of them if there are fewer.
 
@@ -46,32 +47,35 @@ def nearest_neighbours(
 
     The search is exact with `reach=1`. A smaller reach looks into other cells only up to that
     share of the k-th distance: it is cheaper, and can miss only neighbours beyond that share.
+    About `tile_rows` of each table meet in one task, and about `sample_rows` at most place the cuts
+    of one tree.
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError(f"Need k of at least 1 and a reach in (0, 1], not {k} and {reach}")
     vector = feature_vector(features) if features else F.array(F.lit(0.0))
     identified = [column(key).alias("id"), vector.alias("vector")]
     points = materialise(_first_copies(train.select(*identified, column(label).alias("label")), k))
-    tree = _cut_into_cells(points, max(len(features), 1), k, tile_rows)
+    cells = Cells(points, max(len(features), 1), k, tile_rows, sample_rows)
     types = dict(points.dtypes)
     neighbour = f"struct<distance:double,neighbour_id:{types['id']},label:{types['label']}>"
-    if tree is None:
+    if not cells.count:
         return test.select(quoted(key), constant_array([], neighbour).alias("neighbours"))
 
-    points = points.withColumn("cell", _cell_of(tree))
+    points = cells.locate(points)
     schema = (
         f"id {dict(test.dtypes)[key]}, vector array<double>, neighbours array<{neighbour}>,"
         " radius double, onward array<bigint>"
     )
 
     def search(probes: DataFrame, onward_in: KdTree | None) -> DataFrame:
-        held, asking = tile(points, probes, ["cell"], tile_rows, tile_rows)
+        held, asking = tile(points, probes, ["cell", "part"], tile_rows, tile_rows)
         tiles = held.groupBy(*_TILE).cogroup(asking.groupBy(*_TILE))
         return tiles.applyInArrow(_tile_search(k, reach, onward_in), schema)
 
-    unbounded = {"radius": F.lit(float("inf")), "cell": _cell_of(tree)}
-    at_home = materialise(search(test.select(*identified).withColumns(unbounded), tree))
-    travelling = at_home.select("id", "vector", "radius", F.explode("onward").alias("cell"))
+    unbounded = test.select(*identified, F.lit(float("inf")).alias("radius"))
+    at_home = materialise(search(cells.locate(unbounded), cells.tree))
+    visits = at_home.select("id", "vector", "radius", F.posexplode("onward").alias("stop", "cell"))
+    travelling = cells.spread(visits.withColumn("is_home", F.col("stop") == 0).drop("stop"), reach)
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
     found = at_home.union(search(travelling, None)).where(F.size("neighbours") > 0)
     return found.groupBy(F.col("id").alias(key)).agg(merged.alias("neighbours"))
@@ -86,43 +90,8 @@ def _first_copies(points: DataFrame, k: int) -> DataFrame:
     return points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
 
 
-def _cut_into_cells(points: DataFrame, width: int, k: int, tile_rows: int) -> KdTree | None:
-    """Cells that each hold at least `k` points, unless there are fewer in all; None without any.
-
-    The cuts depend on the points alone, never on the cluster. They balance the tasks of an exact
-    search, and also decide which neighbours a search of smaller reach can miss.
-    """
-    axes = [F.col("vector")[axis] for axis in range(width)]
-    count, low, high = points.agg(
-        F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
-    ).first()
-    if not count:
-        return None
-    samples_per_cell = 4 * k
-    depth = min(
-        depth_for(count, min(max(count / WANTED_CELLS, MIN_CELL_ROWS), tile_rows / 2)),
-        depth_for(MAX_SAMPLE_ROWS // 2, samples_per_cell),
-    )
-    sample = np.empty((0, width))
-    if depth:
-        is_drawn = F.abs(F.xxhash64("id") / 2.0**63) < (samples_per_cell << depth) / count
-        sample = to_matrix(points.where(is_drawn).select("vector").toArrow()["vector"])
-    return KdTree(sample, depth, k, np.array(low, dtype=float), np.array(high, dtype=float))
-
-
-def _cell_of(tree: KdTree) -> Column:
-    """The leaf of the tree that holds a row's `vector`."""
-    axes = constant_array(tree.axes.tolist(), "int")
-    cuts = constant_array(tree.cuts.tolist(), "double")
-
-    def descend(node: Column, _level: Column) -> Column:
-        return 2 * node + (F.get("vector", F.get(axes, node)) > F.get(cuts, node)).cast("int")
-
-    return F.aggregate(F.array_repeat(F.lit(0), tree.depth), F.lit(1), descend).cast("bigint")
-
-
 def _tile_search(k: int, reach: float, onward_in: KdTree | None) -> Callable:
-    """The search of one tile. Given the tree of cells, it also lists the cells to visit next."""
+    """The search of one tile. Given the tree of cells, it also lists those in reach, home first."""
 
     def search(tile_key: tuple, points: pa.Table, probes: pa.Table) -> pa.Table:
         if not (len(points) and len(probes)):
@@ -143,15 +112,15 @@ def _tile_search(k: int, reach: float, onward_in: KdTree | None) -> Callable:
         # Every shard of a cell sees the same probes, and one of them sends these onward.
         if onward_in and tile_key[_TILE.index("shard")].as_py() == 0:
             rows, cells = onward_in.other_leaves_within(asked, radii, reach)
+            rows, cells = np.append(np.arange(len(asked)), rows), np.append(probes["cell"], cells)
+        onward = pa.array(cells[np.argsort(rows, kind="stable")])
         return pa.table(
             {
                 "id": probes["id"],
                 "vector": probes["vector"],
                 "neighbours": grouped(neighbours, is_found.sum(axis=1)),
                 "radius": radii,
-                "onward": grouped(
-                    pa.array(cells[np.argsort(rows)]), np.bincount(rows, minlength=len(asked))
-                ),
+                "onward": grouped(onward, np.bincount(rows, minlength=len(asked))),
             }
         )
 

@@ -20,6 +20,7 @@ from tabulary.operators.ml import (
 )
 from tabulary.operators.ml.models import LinearPredictor
 from tabulary.sources.store import Store
+from tabulary.operators.ml.cells import Cells
 from tests.support import table_rows, tuples
 
 
@@ -118,7 +119,8 @@ def points_table(spark, ids, points):
     return table(spark, id=ids, label=ids % 3, **dict(zip("abc", points.T)))
 
 
-def test_search_is_exact_across_many_cells_and_tiles(spark):
+@pytest.mark.parametrize("sample_rows", [neighbours.SAMPLE_ROWS, 300])
+def test_search_is_exact_across_many_cells_and_tiles(spark, sample_rows):
     rng = np.random.default_rng(7)
     points, queries = rng.integers(14, size=(900, 3)), rng.integers(14, size=(240, 3))
     points[::3] = queries[::3] = [5, 5, 5]
@@ -126,7 +128,8 @@ def test_search_is_exact_across_many_cells_and_tiles(spark):
     ids = rng.permutation(len(points)) - 100
     train = points_table(spark, ids, points)
     test = points_table(spark, np.arange(len(queries)), queries)
-    found = neighbours.nearest_neighbours(train, test, "abc", "id", "label", k=5, tile_rows=12)
+    sizes = {"tile_rows": 12, "sample_rows": sample_rows}
+    found = neighbours.nearest_neighbours(train, test, "abc", "id", "label", k=5, **sizes)
     rows = table_rows(found)
     assert len(rows) == len(queries)
     for row in rows:
@@ -135,6 +138,19 @@ def test_search_is_exact_across_many_cells_and_tiles(spark):
         assert [tuple(near.values()) for near in row["neighbours"]] == expected
 
 
+def test_cells_that_the_sample_leaves_crowded_are_cut_again(spark):
+    axes = ", ".join(f"double(xxhash64(id, {axis}) % 100000)" for axis in range(2))
+    points = spark.range(8_000).selectExpr("id", f"array({axes}) AS vector")
+    cells = Cells(points, width=2, k=10, tile_rows=250, sample_rows=1_000)
+    located = cells.locate(points)
+    assert min(size for _, size in tuples(located.groupBy("cell").count())) > 250
+    parts = [size for *_, size in tuples(located.groupBy("cell", "part").count())]
+    assert sum(parts) == 8_000 and 10 <= min(parts) and max(parts) <= 250
+    # With a short radius, only the rows next to a cut go on to another part.
+    visits = located.selectExpr("id", "vector", "cell", "500D AS radius", "true AS is_home")
+    assert 0 < cells.spread(visits, reach=1.0).count() < 1_000
+
+
 def test_votes_use_manhattan_distance_and_prefer_the_smaller_label(spark):
     train = table(spark, id=[1, 2], x=[3, 2], y=[0, 2], label=[2, 1])
     test = table(spark, id=[9], x=[0], y=[0])
