@@ -33,7 +33,7 @@ def vector_duplicates(
 
     A vector that is null, empty or zero, or that holds a null or non-finite component, links with
     nothing, and vectors of different lengths never link. Repeated rows link with each other, and
-    rows without an id are left out. Different vectors must have different ids.
+    rows without an id are left out. Rows that share an id are each judged by their own vector.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -43,34 +43,53 @@ def vector_duplicates(
     )
     distinct = rows.dropna().groupBy("embedding")
     distinct = distinct.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-    distinct = stage(distinct, "vectors")
-    routes = stage(_route(distinct, _fit_forests(distinct, settings)), "routes")
+    # Ids may repeat, so each distinct vector gets a number, which the written table makes final.
+    distinct = stage(distinct.withColumn("number", F.monotonically_increasing_id()), "vectors")
+    found = stage(_find_links(distinct, settings), "found")
+
+    # A vector that occurs once is known by its id and hash, and need not be shuffled again.
+    version = F.xxhash64(vector).alias("version")
+    repeated = distinct.where(F.col("copies") > 1).select("embedding", "original")
+    traced = attach(rows, repeated, ["embedding"]).select(
+        "vec_id", F.coalesce("original", "vec_id").alias("original"), version
+    )
+    groups = _summarise(distinct.select("number", "original", version, "copies"), found)
+    component = F.coalesce("component_id", "vec_id")
+    return attach(traced, groups, ["original", "version"]).select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
+    )
 
+
+def _find_links(distinct: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Per vector `number` and place where it has any, its `links` and a `root` that it reaches."""
+    routes = stage(_route(distinct, _fit_forests(distinct, settings)), "routes")
     members = routes.select(
-        "original", "clique", F.explode("leaves").alias("group"), F.lit(1).alias("weight")
+        "number", "clique", F.explode("leaves").alias("group"), F.lit(1).alias("weight")
     )
+    routed = distinct.drop("original").join(routes.select("number", "leaves"), "number")
     compared = (
-        assign_tiles(members, "original", 2 * settings.leaf_size)
-        .join(distinct.join(routes.select("original", "leaves"), "original"), "original")
+        assign_tiles(members, "number", 2 * settings.leaf_size)
+        .join(routed, "number")
         .groupBy(*TILE_KEY)
         .applyInArrow(
-            lambda tile: _compare(tile, settings.threshold), "original long, links long, root long"
+            lambda tile: _compare(tile, settings.threshold), "number long, links long, root long"
         )
     )
-    found = stage(compared.union(_within_cliques(routes)), "found")
-    roots = connected_components(found.select("original", "root"))
-    links = found.groupBy("original").agg(F.sum("links").alias("links"))
-
-    repeated = distinct.where(F.col("copies") > 1)
-    traced = attach(rows, repeated, ["embedding"]).select(
-        "vec_id", F.coalesce("original", "vec_id").alias("original"), "copies"
-    )
-    counted = attach(traced, links, ["original"]).fillna({"links": 0, "copies": 1})
-    return follow_roots(counted, roots, "original").select(
-        "vec_id",
-        (F.col("links") + F.col("copies") - 1).alias("n_links"),
-        F.col("original").alias("component_id"),
-        (F.col("original") == F.col("vec_id")).alias("kept"),
+    return compared.union(_within_cliques(routes))
+
+
+def _summarise(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """The `n_links` and `component_id` of each distinct vector, by its `original` and `version`."""
+    links = found.groupBy("number").agg(F.sum("links").alias("links"))
+    roots = connected_components(found.select("number", "root"))
+    rooted = follow_roots(vectors.withColumn("group", F.col("number")), roots, "group")
+    smallest = rooted.groupBy("group").agg(F.min("original").alias("component_id"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return attach(attach(rooted, links, ["number"]), smallest, ["group"]).select(
+        "original", "version", n_links.alias("n_links"), "component_id"
     )
 
 
@@ -82,7 +101,7 @@ def _fit_forests(distinct: DataFrame, settings: ForestSettings) -> dict[int, For
     """A forest for each length that several vectors have, fitted to a sample drawn by hash."""
     length, forests = F.size("embedding"), {}
     for size, population in distinct.groupBy(length).count().where("count > 1").collect():
-        drawn = distinct.where(length == size).orderBy(F.xxhash64("original"))
+        drawn = distinct.where(length == size).orderBy(F.xxhash64("original"), "embedding")
         sample = drawn.limit(settings.sample_rows).toArrow()["embedding"]
         forests[size] = Forest(unit(_matrix(sample)), population, settings)
     return forests
@@ -103,28 +122,28 @@ def _route(distinct: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
                 bounds = leaves.bounds.astype(np.int32)
                 yield pa.record_batch(
                     {
-                        "original": part["original"],
+                        "number": part["number"],
                         "copies": part["copies"],
                         "clique": pa.array(tag | cliques, mask=cliques < 0),
                         "leaves": pa.ListArray.from_arrays(bounds, tag | leaves.values),
                     }
                 )
 
-    return distinct.mapInArrow(route, "original long, copies long, clique long, leaves array<long>")
+    return distinct.mapInArrow(route, "number long, copies long, clique long, leaves array<long>")
 
 
 def _within_cliques(routes: DataFrame) -> DataFrame:
     """The links inside clumps so tight that every two members are certain to be linked."""
     members = routes.where(F.col("clique").isNotNull()).drop("leaves")
     cliques = members.groupBy("clique").agg(
-        F.sum("copies").alias("rows"), F.min("original").alias("root")
+        F.sum("copies").alias("rows"), F.min("number").alias("root")
     )
     links = (F.col("rows") - F.col("copies")).alias("links")
-    return attach(members, cliques, ["clique"], "inner").select("original", links, "root")
+    return attach(members, cliques, ["clique"], "inner").select("number", links, "root")
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each linked vector of a tile, the rows it is linked with and the least id it reaches.
+    """For each linked vector of a tile, the rows it links with and the least number it reaches.
 
     Two vectors may share many leaves, and only the first of those counts their link.
     """
@@ -142,11 +161,11 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     linked &= ~_met_before(tile["leaves"], group)
     linked = linked | linked.T
 
-    roots, last = tile["original"].to_numpy(), np.iinfo(np.int64).max
+    roots, last = tile["number"].to_numpy(), np.iinfo(np.int64).max
     while ((lower := np.where(linked, roots, last).min(axis=1, initial=last)) < roots).any():
         roots = np.minimum(roots, lower)
     links = linked @ tile["copies"].to_numpy()
-    return pa.table({"original": tile["original"], "links": links, "root": roots}).filter(links > 0)
+    return pa.table({"number": tile["number"], "links": links, "root": roots}).filter(links > 0)
 
 
 def _met_before(column: pa.ChunkedArray, leaf: int) -> np.ndarray:

@@ -66,6 +66,21 @@ def test_odd_vectors(spark):
     assert vector_duplicates(table(spark, VECTORS, [])).collect() == []
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.0, 1.0]), (5, [0.0, 1.0, 0.0]), (5, None)]
+    rows += [(7, [-0.0, 1.0]), (7, [0.1, 1.0]), (8, [-0.0, 2.0, 0.0]), (9, [-1.0, -0.0])]
+    assert tuples(vector_duplicates(table(spark, VECTORS, rows))) == [
+        (1, 1, 1, True),
+        (5, 0, 5, True),
+        (5, 1, 1, False),
+        (5, 1, 5, True),
+        (5, 2, 5, True),
+        *[(7, 2, 5, False)] * 2,
+        (8, 1, 5, False),
+        (9, 0, 9, True),
+    ]
+
+
 def test_the_sample_matches_sql(spark, sample_dir):
     expected = duckdb_rows(sample_dir, jobs_sql.COSINE_COMPONENTS)
     assert_same_rows(jobs.duplicate_embeddings(spark, sample_dir), expected)
