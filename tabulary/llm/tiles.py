@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.operators.joins import attach
+from tabulary.operators.joins import attach, broadcast_if_few
+from tabulary.scratch import materialise
 
 TILE_KEY = ("group", "low_block", "high_block")
 
@@ -22,7 +23,7 @@ def assign_tiles(members: DataFrame, key: str, capacity: int) -> DataFrame:
     cliques = members.groupBy("group", "clique").agg(F.sum("weight").alias("weight"))
     heaviest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
     main_weight = F.coalesce("main.weight", F.lit(0))
-    plans = (
+    plans = materialise(
         cliques.groupBy("group")
         .agg(heaviest.alias("main"), F.sum("weight").alias("total"))
         .where(F.col("total") > capacity)
@@ -33,7 +34,8 @@ def assign_tiles(members: DataFrame, key: str, capacity: int) -> DataFrame:
             F.ceil((F.col("total") - main_weight) / capacity).alias("other_blocks"),
         )
     )
-    planned = attach(members, plans, ["group"]).fillna({"main_blocks": 0, "other_blocks": 1})
+    planned = attach(members, broadcast_if_few(plans, plans.count()), ["group"])
+    planned = planned.fillna({"main_blocks": 0, "other_blocks": 1})
 
     main, others, dealt = F.col("main_blocks"), F.col("other_blocks"), F.xxhash64(key)
     in_main = F.col("clique") == F.col("main_clique")

@@ -2,6 +2,9 @@
 
 Links are counted and contracted where they are found, so no table of pairs ever exists. Equal
 vectors are collapsed beforehand, and a crowded leaf is cut into tiles of bounded size.
+
+A vector reaches many leaves, so it first goes there rounded to one byte per component. It follows
+in full only to the tiles where that code, allowing for all it may have lost, could have a link.
 """
 
 from collections.abc import Iterator, Mapping
@@ -21,6 +24,8 @@ from tabulary.operators.components import connected_components, follow_roots
 from tabulary.operators.joins import attach
 from tabulary.scratch import stage
 
+_SEAT = (*TILE_KEY, "block", "number", "clique")
+
 
 def vector_duplicates(
     embeddings: DataFrame, settings: ForestSettings = ForestSettings()
@@ -65,18 +70,20 @@ def vector_duplicates(
 
 def _find_links(distinct: DataFrame, settings: ForestSettings) -> DataFrame:
     """Per vector `number` and place where it has any, its `links` and a `root` that it reaches."""
+    threshold = settings.threshold
     routes = stage(_route(distinct, _fit_forests(distinct, settings)), "routes")
     members = routes.select(
-        "number", "clique", F.explode("leaves").alias("group"), F.lit(1).alias("weight")
+        "number", "clique", "code", F.explode("leaves").alias("group"), F.lit(1).alias("weight")
     )
-    routed = distinct.drop("original").join(routes.select("number", "leaves"), "number")
+    seats = assign_tiles(members, "number", 2 * settings.leaf_size).select(*_SEAT, "code")
+    hopeful = seats.groupBy(*TILE_KEY).applyInArrow(
+        lambda tile: _screen(tile, threshold), ", ".join(f"{name} long" for name in _SEAT)
+    )
+    in_full = distinct.drop("original").join(routes.select("number", "leaves"), "number")
     compared = (
-        assign_tiles(members, "number", 2 * settings.leaf_size)
-        .join(routed, "number")
+        hopeful.join(in_full, "number")
         .groupBy(*TILE_KEY)
-        .applyInArrow(
-            lambda tile: _compare(tile, settings.threshold), "number long, links long, root long"
-        )
+        .applyInArrow(lambda tile: _compare(tile, threshold), "number long, links long, root long")
     )
     return compared.union(_within_cliques(routes))
 
@@ -108,7 +115,7 @@ def _fit_forests(distinct: DataFrame, settings: ForestSettings) -> dict[int, For
 
 
 def _route(distinct: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
-    """Each vector's `leaves` and `clique`, numbered apart from those of other lengths."""
+    """Each vector's `code`, and its `leaves` and `clique`, numbered apart for each length."""
     shared = share(distinct.sparkSession, forests)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +133,12 @@ def _route(distinct: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
                         "copies": part["copies"],
                         "clique": pa.array(tag | cliques, mask=cliques < 0),
                         "leaves": pa.ListArray.from_arrays(bounds, tag | leaves.values),
+                        "code": [code.tobytes() for code in to_codes(vectors)],
                     }
                 )
 
-    return distinct.mapInArrow(route, "number long, copies long, clique long, leaves array<long>")
+    schema = "number long, copies long, clique long, leaves array<long>, code binary"
+    return distinct.mapInArrow(route, schema)
 
 
 def _within_cliques(routes: DataFrame) -> DataFrame:
@@ -142,23 +151,49 @@ def _within_cliques(routes: DataFrame) -> DataFrame:
     return attach(members, cliques, ["clique"], "inner").select("number", links, "root")
 
 
+def to_codes(vectors: np.ndarray) -> np.ndarray:
+    """The directions of non-zero rows, rounded to one byte per component."""
+    return np.rint(127 * (vectors / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+
+
+def may_reach(codes: np.ndarray, threshold: float) -> np.ndarray:
+    """For every two codes, false only if the cosine of their vectors is below the threshold.
+
+    Rounding moves a component by at most a half, which bounds the angle between a vector and its
+    code. Two codes are further apart than their vectors by at most twice the widest such angle.
+    """
+    codes = codes.astype(np.float64)
+    lengths = np.linalg.norm(codes, axis=1, keepdims=True)
+    slack = np.arcsin(min(np.sqrt(codes.shape[1]) / 2 / lengths.min(), 1))
+    directions = codes / lengths
+    return directions @ directions.T >= np.cos(min(np.arccos(threshold) + 2 * slack, np.pi)) - 1e-9
+
+
+def _screen(tile: pa.Table, threshold: float) -> pa.Table:
+    """The seats of the vectors whose codes leave room for a link in this tile."""
+    codes = Ragged.from_binary(tile["code"], np.int8).values.reshape(len(tile), -1)
+    return tile.select(_SEAT).filter((may_reach(codes, threshold) & _meeting(tile)).any(axis=1))
+
+
+def _meeting(tile: pa.Table) -> np.ndarray:
+    """For every two vectors of a tile, whether they are to be compared there."""
+    blocks, cliques = tile["block"].to_numpy(), tile["clique"].fill_null(-1).to_numpy()
+    meeting = (cliques[:, None] != cliques) | (cliques < 0)
+    if tile["low_block"][0] != tile["high_block"][0]:
+        meeting &= blocks[:, None] != blocks
+    np.fill_diagonal(meeting, False)
+    return meeting
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector of a tile, the rows it links with and the least number it reaches.
 
     Two vectors may share many leaves, and only the first of those counts their link.
     """
-    vectors, blocks = _matrix(tile["embedding"]), tile["block"].to_numpy()
+    vectors = _matrix(tile["embedding"])
     lengths = np.linalg.norm(vectors, axis=1)
     linked = np.triu(vectors @ vectors.T / np.outer(lengths, lengths) >= threshold, 1)
-    if tile["low_block"][0] != tile["high_block"][0]:
-        linked &= blocks[:, None] != blocks
-    involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-    group, tile = tile["group"][0].as_py(), tile.drop_columns("embedding").take(involved)
-    linked = linked[np.ix_(involved, involved)]
-
-    cliques = tile["clique"].fill_null(-1).to_numpy()
-    linked &= (cliques[:, None] != cliques) | (cliques < 0)
-    linked &= ~_met_before(tile["leaves"], group)
+    linked &= _meeting(tile) & ~_met_before(tile["leaves"], tile["group"][0].as_py())
     linked = linked | linked.T
 
     roots, last = tile["number"].to_numpy(), np.iinfo(np.int64).max

@@ -1,10 +1,11 @@
 """The random-projection forest, against all cosines of made-up vectors."""
 
 import numpy as np
+import pytest
 
 from tabulary.llm import jobs, jobs_sql
 from tabulary.llm.forest import Forest, ForestSettings, unit
-from tabulary.llm.vector_duplicates import vector_duplicates
+from tabulary.llm.vector_duplicates import may_reach, to_codes, vector_duplicates
 from tests.llm.corpus import smallest_reachable, table
 from tests.support import assert_same_rows, duckdb_rows, tuples
 
@@ -28,6 +29,20 @@ def test_a_deep_forest_keeps_its_recall_and_spreads_lopsided_vectors():
     assert np.unique(first.values, return_counts=True)[1].max() < 10
 
 
+@pytest.mark.parametrize("width", [2, 3, 64, 768])
+def test_codes_keep_every_pair_at_the_threshold_and_dismiss_distant_ones(width):
+    random = np.random.default_rng(width)
+    # Heavy tails leave most components only a few steps of the code.
+    even, spiky = unit(random.normal(size=(300, width))), unit(random.standard_cauchy((300, width)))
+
+    def passing(vectors, cosine):
+        pairs = np.stack([vectors, turned(vectors, cosine, random)], axis=1)
+        return [may_reach(to_codes(pair), 0.9)[0, 1] for pair in pairs]
+
+    assert all(passing(even, 0.9)) and all(passing(spiky, 0.9))
+    assert not any(passing(even, 0.86))
+
+
 def test_links_and_components_equal_brute_force(spark):
     random = np.random.default_rng(0)
     spread = unit(random.normal(size=(200, 24)))
