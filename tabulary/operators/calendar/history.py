@@ -25,7 +25,7 @@ from tabulary.operators.calendar.events import (
 )
 from tabulary.operators.calendar.replay import ACCEPTED, BULKY, TRACKED, replay_requests
 from tabulary.operators.joins import attach
-from tabulary.operators.ranking import with_row_number, with_running_total
+from tabulary.operators.ranking import with_gaps_filled, with_row_number, with_running_total
 from tabulary.scratch import stage
 
 FAN_OUT = 64
@@ -103,9 +103,9 @@ def _versions(events: DataFrame, requests: DataFrame) -> DataFrame:
         ),
         allowMissingColumns=True,
     )
-    life = Window.partitionBy(*EVENT_KEY).orderBy("since")
-    last_set = {name: F.last(name, ignorenulls=True).over(life)[name] for name in BULKY}
-    versions = states.withColumns({**last_set, "until": F.lead("since").over(life)})
+    versions = with_gaps_filled(states, ["since"], EVENT_KEY, BULKY, ahead=["since"]).withColumns(
+        {**{name: F.col(name)[name] for name in BULKY}, "until": F.col("next_since")}
+    )
     alive = versions.where(~F.col("outcome").eqNullSafe("deleted"))
     return listing.listed_fields(alive, "since", "until")
 

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and neighbours over orders of any length.
+"""Row numbers, running totals, forward fills and neighbours over orders of any length.
 
 A window function sorts each of its groups in one task. These operators instead range-partition
 the rows by group and order, which spreads a large group, or the whole table, over many sorted
@@ -107,6 +107,41 @@ def with_running_total(
     )
 
 
+def with_gaps_filled(
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    within: Sequence[str],
+    filled: Sequence[str],
+    ahead: Sequence[str] = (),
+) -> DataFrame:
+    """Replace each null of the `filled` columns by the last value before it in its group.
+
+    The same pass adds `next_<name>` from the group's following row for the columns `ahead`.
+    """
+    runs = _sorted_runs(df, [*within, *order], df.columns)
+    span, place = [*map(quoted, within), "_run"], F.col("_place")
+    across_runs = Window.partitionBy(*span[:-1]).orderBy("_run")
+    earlier_runs = across_runs.rowsBetween(Window.unboundedPreceding, -1)
+    in_run = Window.partitionBy(*span).orderBy(place)
+    carried, results = [], {}
+    for name in filled:
+        last_of_run = F.max_by(column(name), F.when(column(name).isNotNull(), place))
+        carried.append(F.last(last_of_run, ignorenulls=True).over(earlier_runs).alias(name))
+        last_so_far = F.last(column(name), ignorenulls=True).over(in_run)
+        results[name] = F.coalesce(last_so_far, F.col("_carried")[name])
+    for name in ahead:
+        result, ends_run = f"next_{name}", F.lead(place).over(in_run).isNull()
+        carried.append(F.lead(F.min_by(column(name), place)).over(across_runs).alias(result))
+        following = F.lead(column(name)).over(in_run)
+        results[result] = F.when(ends_run, F.col("_carried")[result]).otherwise(following)
+    summaries = runs.groupBy(*span).agg(F.struct(*carried).alias("_carried"))
+    return (
+        attach(runs, summaries, [*within, "_run"], "inner")
+        .withColumns(results)
+        .drop("_run", "_place", "_carried")
+    )
+
+
 def with_neighbours(
     df: DataFrame,
     order: Sequence[ColumnOrName],

@@ -71,6 +71,17 @@ def test_running_totals_equal_a_window(skewed, within):
     assert tuples(result) == tuples(skewed.withColumn("total", running))
 
 
+@GROUPINGS
+def test_filled_gaps_equal_a_window(skewed, within):
+    # `rare` is null for whole runs, so its values must be carried across several of them.
+    sparse = skewed.withColumn("rare", F.when(F.col("id") % 4_500 == 3, F.col("id")))
+    by_id = Window.partitionBy(*within).orderBy("id")
+    filled = {name: F.last(name, ignorenulls=True).over(by_id) for name in ("x", "rare")}
+    expected = sparse.withColumns({**filled, "next_x": F.lead("x").over(by_id)})
+    result = ranking.with_gaps_filled(sparse, ["id"], within, ["x", "rare"], ahead=["x"])
+    assert tuples(result) == tuples(expected)
+
+
 @GROUPINGS
 @pytest.mark.parametrize("block_rows", [1, 64])
 def test_neighbours_equal_a_window(skewed, within, block_rows):
