@@ -4,10 +4,15 @@ Every stage takes the session, the documents that the stage before it kept, and
 tables. All but the last return those documents' columns unchanged, extra ones included. Odd rows
 fare as the operators in `tabulary.llm` describe; null, empty and letterless texts leave no later
 than the language stage, and an empty corpus gives an empty result.
+
+From a shell: `python corpus_pipeline.py corpus/ --output out/tokens`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulary import cli
 from tabulary.llm import bpe, decontamination, language, near_duplicates, quality
 from tabulary.llm.jobs import default_tokenizer, is_held_out
 from tabulary.llm.tables import read_corpus_table
@@ -55,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(["run", *sys.argv[1:]], [sys.modules[__name__]])

@@ -1,5 +1,8 @@
 """Each stage of the pipeline removes what it should. The planted documents are made up."""
 
+import runpy
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +62,14 @@ def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
     assert read_table(spark, tmp_path, "document_licenses").where("score > 0").count() > 0
 
 
+def test_the_pipeline_runs_as_a_script(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sys, "argv", ["corpus_pipeline.py", sample_dir, "--output", str(tmp_path)])
+    runpy.run_path(corpus_pipeline.__file__, run_name="__main__")
+    tokens = read_table(spark, tmp_path, "run")
+    assert tokens.columns == ["doc_id", "n_tokens", "token_ids"]
+    assert 0 < tokens.where("n_tokens > 0").count() == tokens.count()
+
+
 def test_a_missing_tokenizer_folder_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(RuntimeError, match="TOKENIZER_DIR"):
