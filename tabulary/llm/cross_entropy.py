@@ -4,10 +4,11 @@ Two n-gram models are counted, one on a target corpus and one on all the documen
 in order, smoothing and vocabulary, and the background counts are scaled to the target's size, so
 their losses differ only through what the texts say.
 
-The n-gram counts grow with the corpus and are never gathered in one place. The texts are dealt into
-chunks and the n-grams into shards, both of bounded size. Each chunk sends its distinct n-grams with
-their local counts to the shards, which add them up and send the totals back. A frequent n-gram
-thus travels once per chunk, however often it occurs.
+The vocabulary and the counts grow with the corpus and are never gathered in one place. The texts
+are dealt into chunks, and the 64-bit hashes of words and n-grams into shards, both of bounded size.
+Each chunk sends its distinct hashes with their local counts to the shards, which add them up and
+send the totals back. A frequent one thus travels once per chunk, however often it occurs. This is
+done first for the words, whose totals tell a chunk which are known, and then for the n-grams.
 """
 
 import math
@@ -17,20 +18,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.llm import arrays
-from tabulary.llm.arrays import Ragged, Texts
-from tabulary.llm.tables import id_and_text, over_texts, share
-from tabulary.scratch import stage
-
-# Token 0 marks both edges of a text, token 1 is any unknown word, and the vocabulary follows.
-_EDGE, _UNKNOWN, _FIRST_WORD = range(3)
-_TOKEN = np.dtype("<u4")
-_TOKEN_BITS = 21
+from tabulary.llm.arrays import GOLDEN, Ragged, Texts
+from tabulary.llm.tables import id_and_text
+
+# Token 0 marks both edges of a text, token 1 is any unknown word, and all others are word hashes.
+_EDGE, _UNKNOWN = np.arange(2, dtype=np.uint64)
+# Texts with few words for their size are dealt into chunks as if a token had this many bytes.
+_TOKEN_BYTES = 16
 _COUNTED_BYTES = 8 << 20
+_PACKETS = "shard long, chunk long, gaps binary, counts binary"
+_ANSWERS = "chunk long, shard long, target binary, background binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -41,37 +42,32 @@ class NgramSettings:
     Attributes:
         order: 2 for bigrams or 3 for trigrams.
         smoothing: The weight, in occurrences, of the next shorter model in every estimate.
-        min_count: The vocabulary is the words that the target has at least this often ...
-        min_share: ... and that make up at least this share of it, which bounds its size.
+        min_count: The vocabulary is the words that the target has at least this often.
         chunk_tokens: About how many tokens one task holds at a time; no effect on results.
     """
 
     order: int = 2
     smoothing: float = 300.0
     min_count: int = 2
-    min_share: float = 5e-7
     chunk_tokens: int = 1_500_000
 
     def __post_init__(self):
-        if self.order not in (2, 3) or self.min_share * ((1 << _TOKEN_BITS) - _FIRST_WORD - 1) < 1:
-            raise ValueError("Need an order of 2 or 3 and a min_share of at least 5e-7")
+        if self.order not in (2, 3):
+            raise ValueError("Need an order of 2 or 3")
 
+    def is_known(self, target_counts):
+        """Which of an array or column of counts in the target belong to words of the vocabulary."""
+        return target_counts >= max(self.min_count, 1)
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The sorted word hashes, and each token's count in the target (row 0) and the background."""
 
-    words: np.ndarray
-    counts: np.ndarray
+@dataclass(frozen=True)
+class _Sizes:
+    """Tokens, unknown tokens and bytes, each as (target, background), and the kinds of token."""
 
-    def encode(self, column: pa.Array) -> pa.Array:
-        """The packed tokens of each text, with an edge at its end."""
-        words = _words(column)
-        distinct, numbers = arrays.factorise(words.values)
-        places = arrays.find(self.words, distinct)
-        known = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype(_TOKEN)
-        tokens = np.insert(known[numbers], words.bounds[1:], _EDGE)
-        return Ragged(tokens, arrays.offsets(words.sizes + 1)).to_binary()
+    tokens: tuple[int, int]
+    unknown: tuple[int, int]
+    text_bytes: tuple[int, int]
+    kinds: int
 
 
 def cross_entropy_difference(
@@ -88,33 +84,34 @@ def cross_entropy_difference(
     """
     docs, target = id_and_text(docs), id_and_text(target)
     sources = docs.select("text", F.lit(False).alias("is_target"))
-    vocabulary = _count_words(sources.union(target.select("text", F.lit(True))), settings)
-    shared = share(docs.sparkSession, vocabulary)
-    target_chunks, chunks = (
-        max(math.ceil(total / settings.chunk_tokens), 1) for total in vocabulary.counts.sum(axis=1)
+    sizes = _measure(sources.union(target.select("text", F.lit(True))), settings)
+    target_chunks, doc_chunks = (
+        math.ceil(max(tokens, size / _TOKEN_BYTES, 1) / settings.chunk_tokens)
+        for tokens, size in zip(sizes.tokens, sizes.text_bytes)
     )
-    chunks = max(chunks, docs.sparkSession.sparkContext.defaultParallelism)
-    shards = chunks + target_chunks
+    doc_chunks = max(doc_chunks, docs.sparkSession.sparkContext.defaultParallelism)
+    shards = doc_chunks + target_chunks
 
-    def in_chunks(texts: DataFrame, first: int, count: int):
+    def in_chunks(texts: DataFrame, first: int, count: int) -> DataFrame:
         chunk = (first + F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).alias("chunk")
-        tokens = over_texts(lambda column: shared.value.encode(column), "binary").alias("tokens")
-        return texts.select(chunk, "doc_id", tokens).groupBy("chunk")
-
-    def send(chunk: pa.Table) -> pa.Table:
-        return _local_counts(chunk, settings.order, shards)
-
-    # The chunks of the target have negative numbers, and get no answer.
-    scored = in_chunks(docs, 0, chunks)
-    packets = "shard long, chunk long, ngrams binary, counts binary"
-    totals = (
-        scored.applyInArrow(send, packets)
-        .union(in_chunks(target, -target_chunks, target_chunks).applyInArrow(send, packets))
-        .groupBy("shard")
-        .applyInArrow(_add_up, "chunk long, shard long, totals binary")
-    )
-    return scored.cogroup(totals.groupBy("chunk")).applyInArrow(
-        lambda chunk, answers: _score(chunk, answers, shared, settings, shards), _SCORES
+        return texts.select(chunk, "doc_id", "text")
+
+    def send_words(chunk: pa.Table) -> pa.Table:
+        return _local_counts(chunk["chunk"][0], _encode(chunk["text"]).values, shards)
+
+    def send_ngrams(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, _ = _tokens(chunk, answers, settings, sizes)
+        return _local_counts(chunk["chunk"][0], _ngrams(tokens.values, settings.order), shards)
+
+    # The chunks of the target have negative numbers, and get answers only about their words.
+    texts = in_chunks(docs, 0, doc_chunks).union(in_chunks(target, -target_chunks, target_chunks))
+    chunks = texts.groupBy("chunk")
+    words = _exchange(chunks.applyInArrow(send_words, _PACKETS), -target_chunks)
+    packets = chunks.cogroup(words.groupBy("chunk")).applyInArrow(send_ngrams, _PACKETS)
+    ngrams = _exchange(packets, 0).withColumn("of_words", F.lit(False))
+    totals = words.withColumn("of_words", F.lit(True)).union(ngrams)
+    return chunks.cogroup(totals.groupBy("chunk")).applyInArrow(
+        lambda chunk, answers: _score(chunk, answers, settings, sizes), _SCORES
     )
 
 
@@ -123,8 +120,18 @@ def _words(column: pa.Array) -> Ragged:
     return texts.hashes(*texts.runs(texts.kinds() <= arrays.DIGIT))
 
 
-def _count_words(sources: DataFrame, settings: NgramSettings) -> _Vocabulary:
-    """Count all words of both corpora in Spark, and collect those of the vocabulary."""
+def _encode(column: pa.ChunkedArray) -> Ragged:
+    """The word hashes of each text, with an edge at its end.
+
+    Every step hashes its chunk anew, because texts are smaller in a shuffle than their hashes.
+    """
+    parts = [_words(column[part]) for part in arrays.byte_slices(column)]
+    tokens = np.concatenate([np.insert(words.values, words.bounds[1:], _EDGE) for words in parts])
+    return Ragged(tokens, arrays.offsets(np.concatenate([words.sizes for words in parts]) + 1))
+
+
+def _measure(sources: DataFrame, settings: NgramSettings) -> _Sizes:
+    """Count all words of both corpora in Spark, and collect only a few sums."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slices(batches, size=_COUNTED_BYTES):
@@ -132,101 +139,148 @@ def _count_words(sources: DataFrame, settings: NgramSettings) -> _Vocabulary:
                 texts = batch["text"].filter(pc.equal(batch["is_target"], is_target))
                 hashes = [_words(texts[part]).values for part in arrays.byte_slices(texts)]
                 words, counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
-                # A null word stands for the ends of the texts.
+                # A null word stands for the ends of the texts, and carries their size.
                 words = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())])
                 columns = [words, np.append(counts, len(texts)), pa.repeat(is_target, len(words))]
-                yield pa.record_batch(columns, ["word", "count", "is_target"])
+                size = np.append(0 * counts, pc.sum(pc.binary_length(texts)).as_py())
+                yield pa.record_batch([*columns, size], ["word", "count", "is_target", "size"])
 
-    def total(is_target: bool):
-        return F.sum(F.when(F.col("is_target") == is_target, F.col("count")).otherwise(0))
+    def total(name: str, is_target: bool):
+        return F.sum(F.when(F.col("is_target") == is_target, F.col(name)).otherwise(0))
 
-    counted = sources.mapInArrow(count, "word long, count long, is_target boolean")
-    words = counted.groupBy("word").agg(total(True).alias("target"), total(False).alias("rest"))
-    words = stage(words, "words")
-    sizes = np.array(words.agg(F.sum("target"), F.sum("rest")).fillna(0).first())
-    least = max(settings.min_count, math.ceil(settings.min_share * sizes[0]), 1)
-    kept = words.where(F.col("word").isNull() | (F.col("target") >= least)).toArrow()
-
-    is_word = kept["word"].is_valid().to_numpy()
-    counts = np.stack([kept["target"].to_numpy(), kept["rest"].to_numpy()])
-    hashes = kept["word"].drop_null().to_numpy().view(np.uint64)
-    edges, unknown = counts[:, ~is_word].sum(axis=1), sizes - counts.sum(axis=1)
-    by_token = np.column_stack([edges, unknown, counts[:, is_word][:, hashes.argsort()]])
-    return _Vocabulary(np.sort(hashes), by_token)
+    sides = {"target": True, "rest": False}
+    counted = sources.mapInArrow(count, "word long, count long, is_target boolean, size long")
+    words = counted.groupBy("word").agg(
+        *(total("count", is_target).alias(side) for side, is_target in sides.items()),
+        *(total("size", is_target).alias(f"{side}_size") for side, is_target in sides.items()),
+    )
+    is_word, is_known = F.col("word").isNotNull(), settings.is_known(F.col("target"))
+    sums = words.agg(
+        *(F.sum(side) for side in sides),
+        *(F.sum(F.when(is_word & ~is_known, F.col(side))) for side in sides),
+        *(F.sum(f"{side}_size") for side in sides),
+        F.count_if(is_word & is_known),
+    ).first()
+    sums = tuple(value or 0 for value in sums)
+    return _Sizes(sums[:2], sums[2:4], sums[4:6], sums[6] + len((_EDGE, _UNKNOWN)))
+
+
+def _tokens(
+    chunk: pa.Table, answers: pa.Table, settings: NgramSettings, sizes: _Sizes
+) -> tuple[Ragged, np.ndarray]:
+    """A chunk's tokens with unknown words merged, and their target and background totals."""
+    words = _encode(chunk["text"])
+    totals = _totals(words.values, answers)
+    is_unknown = ~settings.is_known(totals[0]) & (words.values != _EDGE)
+    totals[:, is_unknown] = np.array(sizes.unknown)[:, None]
+    return Ragged(np.where(is_unknown, _UNKNOWN, words.values), words.bounds), totals
 
 
 def _ngrams(tokens: np.ndarray, order: int) -> np.ndarray:
-    """One row per n from 2 up: a key for the n tokens that end at each position.
+    """One row per n from 2 up: a hash of the n tokens that end at each position.
 
     Every text ends with an edge, which also serves as the start of the next one. No n-gram looks
     back beyond it.
     """
-    keys = earlier = tokens.astype(np.uint64)
+    keys = earlier = tokens
     rows = []
     for back in range(1, order):
-        earlier = np.roll(tokens, back).astype(np.uint64) * ((earlier != _EDGE) | (back == 1))
-        keys = keys | (earlier + np.uint64(1)) << np.uint64(back * _TOKEN_BITS)
+        earlier = np.roll(tokens, back) * ((earlier != _EDGE) | (back == 1))
+        keys = arrays.mix((keys + np.uint64(back)) * GOLDEN + earlier)
         rows.append(keys)
     return np.stack(rows)
 
 
-def _by_shard(ngrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a chunk sends its distinct n-grams, and their shards in that order."""
-    homes = (arrays.mix(ngrams) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    return order, homes[order]
+def _byte_places(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of the eight bytes of a number, where `_pack` puts that byte of every number."""
+    sizes = np.diff(bounds)
+    places, steps = arrays.ranges(8 * bounds[:-1], sizes), np.repeat(sizes, sizes)
+    return (places + byte * steps for byte in range(8))
 
 
-def _local_counts(chunk: pa.Table, order: int, shards: int) -> pa.Table:
-    """One packet per shard with the chunk's distinct n-grams and their counts."""
-    tokens = Ragged.from_binary(chunk["tokens"], _TOKEN).values
-    ngrams, counts = np.unique(_ngrams(tokens, order), return_counts=True)
-    sequence, homes = _by_shard(ngrams, shards)
-    numbers, sizes = np.unique(homes, return_counts=True)
+def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Rows of numbers with their bytes grouped by rank, so that the shuffle compresses them."""
+    data = np.empty(8 * len(numbers), np.uint8)
+    ranks = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    for places, rank in zip(_byte_places(bounds), ranks):
+        data[places] = rank
+    return Ragged(data, 8 * bounds).to_binary()
+
+
+def _unpack(column: pa.ChunkedArray) -> Ragged:
+    """The inverse of `_pack`."""
+    data = Ragged.from_binary(column, np.uint8)
+    bounds = data.bounds // 8
+    numbers = np.column_stack([data.values[places] for places in _byte_places(bounds)])
+    return Ragged(numbers.ravel().view("<u8"), bounds)
+
+
+def _local_counts(chunk: pa.Scalar, keys: np.ndarray, shards: int) -> pa.Table:
+    """One packet per shard with the chunk's distinct keys and their counts.
+
+    A shard is a range of keys, which travel in ascending order as the gaps between them.
+    """
+    keys, counts = np.unique(keys, return_counts=True)
+    numbers, sizes = np.unique(keys // np.uint64((1 << 64) // shards + 1), return_counts=True)
     bounds = arrays.offsets(sizes)
+    gaps = keys - np.roll(keys, 1)
+    gaps[bounds[:-1]] = keys[bounds[:-1]]
     return pa.table(
         {
             "shard": numbers.astype(np.int64),
-            "chunk": pa.repeat(chunk["chunk"][0], len(numbers)),
-            "ngrams": Ragged(ngrams[sequence], bounds).to_binary(),
-            "counts": Ragged(counts[sequence].astype(np.uint32), bounds).to_binary(),
+            "chunk": pa.repeat(chunk, len(numbers)),
+            "gaps": _pack(gaps, bounds),
+            "counts": _pack(counts, bounds),
         }
     )
 
 
-def _add_up(packets: pa.Table) -> pa.Table:
-    """Answer each packet with the target and background totals of its n-grams, in its own order."""
-    ngrams = Ragged.from_binary(packets["ngrams"], np.uint64)
-    counts = Ragged.from_binary(packets["counts"], np.uint32).values
-    _, numbers = arrays.factorise(ngrams.values)
-    asks = packets["chunk"].to_numpy() >= 0
-    is_asked = np.repeat(asks, ngrams.sizes)
-    sides = ~is_asked, is_asked
-    totals = np.column_stack([np.bincount(numbers, counts * side) for side in sides])
-    answers = totals.astype(np.float32)[numbers[is_asked]].ravel()
-    packed = Ragged(answers, 2 * arrays.offsets(ngrams.sizes[asks])).to_binary()
-    return packets.select(["chunk", "shard"]).filter(asks).append_column("totals", packed)
+def _exchange(packets: DataFrame, first_chunk: int) -> DataFrame:
+    """Add up all packets by shard, and answer those of the chunks from `first_chunk` on."""
+    return packets.groupBy("shard").applyInArrow(lambda rows: _add_up(rows, first_chunk), _ANSWERS)
+
+
+def _add_up(packets: pa.Table, first_chunk: int) -> pa.Table:
+    """Answer packets with the target and background totals of their keys, in their own order."""
+    gaps, counts = _unpack(packets["gaps"]), _unpack(packets["counts"]).values
+    running = np.cumsum(gaps.values)
+    keys = running - np.repeat((running - gaps.values)[gaps.bounds[:-1]], gaps.sizes)
+    _, numbers = arrays.factorise(keys)
+    chunks = packets["chunk"].to_numpy()
+    asks, is_target = chunks >= first_chunk, np.repeat(chunks < 0, gaps.sizes)
+    asked, bounds = numbers[np.repeat(asks, gaps.sizes)], arrays.offsets(gaps.sizes[asks])
+    answers = packets.select(["chunk", "shard"]).filter(asks)
+    for name, side in (("target", is_target), ("background", ~is_target)):
+        totals = np.bincount(numbers, counts * side)
+        answers = answers.append_column(name, _pack(totals[asked], bounds))
+    return answers
+
+
+def _totals(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The totals of the keys that a chunk sent, in the target (row 0) and the background."""
+    distinct, places = arrays.factorise(keys.ravel())
+    answers, totals = answers.sort_by("shard"), np.empty((2, len(distinct)))
+    totals[:, distinct.argsort()] = [_unpack(answers[s]).values for s in ("target", "background")]
+    return totals.take(places.reshape(keys.shape), axis=1)
 
 
-def _score(
-    chunk: pa.Table, answers: pa.Table, shared: Broadcast, settings: NgramSettings, shards: int
-) -> pa.Table:
+def _score(chunk: pa.Table, answers: pa.Table, settings: NgramSettings, sizes: _Sizes) -> pa.Table:
     """The losses of a chunk's documents, each order smoothed towards the one below it."""
-    tokens, unigrams = Ragged.from_binary(chunk["tokens"], _TOKEN), shared.value.counts
-    ngrams, places = np.unique(_ngrams(tokens.values, settings.order), return_inverse=True)
-    answered = Ragged.from_binary(answers.sort_by("shard")["totals"], np.float32).values
-    totals = np.empty((len(ngrams), 2))
-    totals[_by_shard(ngrams, shards)[0]] = answered.reshape(-1, 2)
-
-    previous, weight, losses = np.roll(tokens.values, 1), settings.smoothing, []
-    for counts, ngram_counts in zip(unigrams, totals.T):
-        scale = unigrams[0].sum() / counts.sum() if counts.any() else 0.0
-        chance = ((scale * counts + 1) / (scale * counts.sum() + len(counts)))[tokens.values]
-        context = scale * counts[previous]
-        for row in places.reshape(settings.order - 1, -1):
-            seen = scale * ngram_counts[row]
+    names = ["doc_id", "n_tokens", "target_loss", "background_loss", "score"]
+    if chunk["chunk"][0].as_py() < 0:
+        return pa.table([np.empty(0, np.int64)] * 2 + [np.empty(0)] * 3, names)
+    of_words = answers["of_words"]
+    tokens, unigrams = _tokens(chunk, answers.filter(of_words), settings, sizes)
+    ngrams = _totals(_ngrams(tokens.values, settings.order), answers.filter(pc.invert(of_words)))
+
+    is_first, weight, losses = np.roll(tokens.values, 1) == _EDGE, settings.smoothing, []
+    for size, counts, ngram_counts in zip(sizes.tokens, unigrams, ngrams):
+        scale = sizes.tokens[0] / size if size else 0.0
+        chance = (scale * counts + 1) / (scale * size + sizes.kinds)
+        context = scale * np.roll(counts, 1)
+        for row in ngram_counts:
+            seen = scale * row
             chance = (seen + weight * chance) / (context + weight)
-            context = np.where(previous == _EDGE, context, np.roll(seen, 1))
+            context = np.where(is_first, context, np.roll(seen, 1))
         losses.append(-tokens.reduce(np.add, np.log2(chance)) / tokens.sizes)
-    columns = [chunk["doc_id"], tokens.sizes, *losses, losses[0] - losses[1]]
-    return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+    return pa.table([chunk["doc_id"], tokens.sizes, *losses, losses[0] - losses[1]], names)

@@ -59,6 +59,23 @@ def test_scores_equal_plain_counting_over_many_chunks(spark, order):
     assert_same_rows(scores, list(plain_scores(rows, target, settings)))
 
 
+def test_a_word_seen_twice_is_known_in_a_target_with_millions_of_words(spark):
+    count, length = 2_200, 1_000
+    texts = [" ".join(map(str, range(n * length, (n + 1) * length))) for n in range(count)]
+    target = documents(spark, texts * 2 + ["once"])
+    scores = cross_entropy_difference(documents(spark, ["7", "once", "never"]), target)
+    ends, weight = 2 * count + 1, NgramSettings().smoothing
+    mass = (2 * count * length + 1 + ends) + (count * length + 2)
+
+    def loss(seen, alone):
+        first = (alone + weight * (seen + 1) / mass) / (ends + weight)
+        last = (alone + weight * (ends + 1) / mass) / (seen + weight)
+        return -math.log2(first * last) / 2
+
+    losses = [row.target_loss for row in sorted(scores.collect())]
+    assert losses == pytest.approx([loss(2, 0), loss(1, 1), loss(1, 1)], rel=1e-12)
+
+
 def test_empty_corpora_and_a_very_long_text(spark):
     nothing, docs = documents(spark, []), documents(spark, [prose(0, 250_000)])
     assert cross_entropy_difference(nothing, docs).collect() == []
