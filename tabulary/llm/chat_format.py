@@ -1,14 +1,20 @@
 """Rendering chat records as training text with a loss mask, and reading such text back."""
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulary.functions.columns import let
 from tabulary.llm.chat_layouts import LAYOUTS, ChatLayout, canonical_turns
+from tabulary.llm.tables import with_keys, without_keys
+from tabulary.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -87,10 +93,9 @@ def format_chats(
     Records are ordered by position, nulls last, and ties by their turns. Repeated records are all
     rendered, and records with a null `conv_id` form one conversation.
     """
-    part = F.floor(F.col("position") / part_positions) if part_positions else F.lit(0).cast("long")
     turns = canonical_turns(records, layouts).select(
         "conv_id",
-        part.alias("part"),
+        _part(part_positions).alias("part"),
         "position",
         "layout",
         # A lone turn is its own tie-breaker; this keeps the turns of longer records together.
@@ -134,8 +139,57 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     `turns_sha256` covers role, line feed, text and line feed of every turn, and `loss_sha256` the
     unescaped text under the mask. Comparing them with the source proves that nothing was bent.
     """
+    return _read_back(chats, template).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def conversation_digests(
+    records: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    layouts: Sequence[ChatLayout] = LAYOUTS,
+    part_positions: int = 4_096,
+) -> DataFrame:
+    """The `chat_digests` of whole conversations, none of which is ever gathered in one row.
+
+    Parts of `part_positions` are formatted and read back in separate tasks. SHA-256 is sequential
+    and Spark's can't be resumed, so the parts of a conversation that has several then stream, in
+    order, through one Python task. All other conversations stay in the JVM.
+
+    Records of one conversation that share a position, or have none, are always in the same part.
+    """
+    # The struct makes the null part count in the comparison.
+    part = F.struct(_part(part_positions).alias("part"))
+    spread = records.groupBy("conv_id").agg((F.min(part) != F.max(part)).alias("is_cut"))
+    cut = stage(spread.where("is_cut").select("conv_id"), "cut_conversations")
+    has_cuts = not cut.isEmpty()
+    uncut = without_keys(records, cut) if has_cuts else records
+    digests = chat_digests(format_chats(uncut, template, layouts, part_positions), template)
+    if not has_cuts:
+        return digests
+    parts = format_chats(with_keys(records, cut), template, layouts, part_positions)
+    return digests.union(
+        _read_back(parts, template)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+        .mapInArrow(_digest_in_order, digests.schema)
+    )
+
+
+def _part(part_positions: int | None) -> Column:
+    return F.floor(F.col("position") / part_positions) if part_positions else F.lit(0).cast("long")
+
+
+def _read_back(chats: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The counts of each part, and the two texts that its digests cover."""
     read = chats.select(
         "conv_id",
+        "part",
         template.parse(F.col("formatted")).alias("turns"),
         template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
@@ -143,9 +197,31 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return read.select(
         "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").cast("binary").alias("said"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("loss").cast("binary").alias("loss"),
         "formatted_chars",
     )
+
+
+def _digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold read-back parts, sorted by conversation and part, into one row per conversation."""
+    rows = (batch.slice(n, 1) for batch in batches for n in range(len(batch)))
+    for conv_id, parts in groupby(rows, lambda row: row["conv_id"]):
+        said, loss, sums = hashlib.sha256(), hashlib.sha256(), Counter()
+        for part in (row.to_pylist()[0] for row in parts):
+            said.update(part["said"])
+            loss.update(part["loss"])
+            sums.update({name: part[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
+        yield pa.record_batch(
+            {
+                "conv_id": conv_id,
+                "n_turns": [sums["n_turns"]],
+                "turns_sha256": [said.hexdigest()],
+                "loss_chars": [sums["loss_chars"]],
+                "loss_sha256": [loss.hexdigest()],
+                "formatted_chars": [sums["formatted_chars"]],
+            }
+        )

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tabulary.llm import jobs
-from tabulary.llm.chat_format import ChatTemplate, chat_digests, format_chats
+from tabulary.llm.chat_format import ChatTemplate, chat_digests, conversation_digests, format_chats
 from tabulary.llm.chat_layouts import canonical_turns, layout_census
 from tests.llm.corpus import prose, table
 from tests.support import executed_plan, tuples
@@ -118,6 +118,19 @@ def test_conversations_are_cut_into_parts_without_python(spark, sample_dir):
     assert sum(sizes) == spark.read.parquet(f"{sample_dir}/conversations.parquet").count()
 
 
+def test_digests_made_in_parts_equal_those_of_whole_conversations(spark):
+    positions = {1: [*range(-2, 9_000), 4_096, None], None: [0, 5_000], 2: [0, None], 3: [0, 1]}
+    rows = [
+        (conv_id, position, {"role": ("user", "assistant")[n % 2], "text": f"é</turn>{n}"})
+        for conv_id, places in positions.items()
+        for n, position in enumerate(places)
+    ]
+    given = records(spark, [*reversed(rows), (4, 0, "broken"), (4, 9_000, None)])
+    digests = conversation_digests(given)
+    assert tuples(digests) == tuples(chat_digests(format_chats(given)))
+    assert "Arrow" not in executed_plan(conversation_digests(given.where("conv_id = 3")))
+
+
 @pytest.mark.parametrize("closing", ["x", "a\\b", "abab", "</t>\n"])
 def test_a_marker_that_cannot_be_escaped_is_refused(closing):
     with pytest.raises(ValueError):
