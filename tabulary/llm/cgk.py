@@ -30,11 +30,14 @@ class Matching:
 
     Attributes:
         edit_percent: Words that may be inserted, deleted or replaced, in percent of the item's.
-        min_words: Shorter items turn up in any text by chance and are not searched for.
+        min_words: An item with fewer runs of letters and digits, and also under `min_chars`, turns
+            up in any text by chance. It is not searched for, and a warning counts such items.
         recall: The share of copies with the most edits allowed that must be found. Copies without
             edits are always found.
         max_tables: Hash tables per item size; if `recall` needs more, a warning says so.
         seed: Fixes the walks and the sampled positions.
+        min_chars: The letters and digits that make an item of few words long enough. Wide ones,
+            as in Chinese, count twice.
     """
 
     edit_percent: int = 15
@@ -42,6 +45,7 @@ class Matching:
     recall: float = 0.98
     max_tables: int = 128
     seed: int = 0
+    min_chars: int = 20
 
     def edits(self, words: int) -> int:
         """The edits allowed in a copy of an item of this length."""
@@ -116,7 +120,7 @@ class EditIndex:
         self._known_pairs[self._pair_slots(items.values)] = True
         self._classes = []
         sizes = items.sizes
-        pending = sizes >= max(matching.min_words, 1)
+        pending = sizes > 0
         while pending.any():
             members = np.flatnonzero(pending & (sizes <= _SIZE_SPREAD * sizes[pending].min()))
             self._classes.append(self._build_class(members))

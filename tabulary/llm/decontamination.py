@@ -1,6 +1,8 @@
 """Finding and removing documents that contain benchmark items, verbatim or lightly edited."""
 
 import math
+import unicodedata
+import warnings
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,6 +22,21 @@ from tabulary.scratch import stage
 _ITEM_CHARS = 500
 _COPY = "doc_id long, item_id long, edits long, similarity double, start long, end long"
 
+# The code point ranges, ends excluded, of scripts that put no spaces between words.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x1950, 0x1B80),  # Tai scripts, Buginese, Balinese
+        (0x3000, 0x3130),  # Kana, Bopomofo
+        (0x3190, 0xA4D0),  # Han, Yi
+        (0xA980, 0xAAE0),  # Javanese, Cham, more Myanmar, Tai Viet
+        (0xF900, 0xFB00),  # Han variants
+        (0xFF66, 0xFFA0),  # Half-width Kana
+        (0x20000, 0x40000),  # Rare Han
+    ]
+)
+
 
 def find_contamination(
     docs: DataFrame,
@@ -30,7 +47,9 @@ def find_contamination(
     """One row for each benchmark item (`item_id`, `text`) that a document holds a copy of.
 
     Texts are compared as sequences of lower-cased runs of letters and digits, so case, punctuation
-    and layout don't matter. Item-sized windows of every document are embedded and hashed, and each
+    and layout don't matter. In scripts without spaces, such as Chinese, each character is a word.
+    Items that are too short by both `matching.min_words` and `matching.min_chars` are skipped, and
+    a warning says how many. Item-sized windows of every document are embedded and hashed, and each
     collision is verified by exact word edit distance. Returns `doc_id`, `item_id`, `edits`,
     `similarity` (1 - edits per word of the item), and the code point offsets `start` and `end` of
     the closest copy; of equally close ones, the first.
@@ -45,10 +64,18 @@ def find_contamination(
     size = items.agg(F.sum(F.length("text") + _ITEM_CHARS)).first()[0] or 1
     blocks = math.ceil(size / block_chars)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = (
-        _search(id_and_text(docs), items.where(block == number).toArrow(), matching)
-        for number in range(blocks)
-    )
+    found, skipped = [], 0
+    for number in range(blocks):
+        members = items.where(block == number).toArrow()
+        searched = members.filter(_is_long_enough(members["text"], matching))
+        skipped += len(members) - len(searched)
+        found.append(_search(id_and_text(docs), searched, matching))
+    if skipped:
+        warnings.warn(
+            f"Skipped {skipped} benchmark item(s) with fewer than {matching.min_words} words and"
+            f" fewer than {matching.min_chars} letters and digits",
+            stacklevel=2,
+        )
     return reduce(DataFrame.union, found)
 
 
@@ -60,9 +87,27 @@ def drop_contaminated(
     return without_keys(docs, stage(found, "contaminated"))
 
 
+def _is_long_enough(column: pa.ChunkedArray, matching: Matching) -> np.ndarray:
+    """Which items have enough runs of letters and digits, or enough of those characters."""
+    texts = Texts(pc.utf8_lower(column))
+    inside = texts.kinds() <= arrays.DIGIT
+    starts, _ = texts.runs(inside)
+    enough = np.diff(np.searchsorted(starts, texts.bounds)) >= max(matching.min_words, 1)
+    letters = arrays.Ragged(texts.chars, texts.bounds).where(inside)
+    for item in np.flatnonzero(~enough):
+        wide = sum(unicodedata.east_asian_width(chr(code)) == "W" for code in letters[item])
+        enough[item] = len(letters[item]) + wide >= max(matching.min_chars, 1)
+    return enough
+
+
 def _split(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
+    """The lower-cased texts, and where their words start and end."""
     texts = Texts(pc.utf8_lower(column))
-    return texts, *texts.runs(texts.kinds() <= arrays.DIGIT)
+    inside = texts.kinds() <= arrays.DIGIT
+    joins, high = inside.copy(), np.flatnonzero(texts.chars >= _UNSPACED[0])
+    joins[high] &= np.searchsorted(_UNSPACED, texts.chars[high], side="right") % 2 == 0
+    cuts = ~np.pad(joins[:-1] & joins[1:], 1)
+    return texts, np.flatnonzero(inside & cuts[:-1]), np.flatnonzero(inside & cuts[1:]) + 1
 
 
 def _search(docs: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:

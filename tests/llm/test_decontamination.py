@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -95,6 +96,21 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     assert find_contamination(documents(spark, [first]), benchmark(spark, [])).collect() == []
 
 
+def test_long_items_of_few_words_are_found_and_short_ones_are_counted(spark):
+    question = "小明有十二个苹果，他给了小红三个，又买了五个，现在他一共有多少个苹果"
+    word, phrase = "Donaudampfschifffahrtsgesellschaft", "Define photosynthetic phosphorylation"
+    items = benchmark(spark, enumerate([question, word, phrase, "so it is", "苹果"]))
+    texts = [f"请问{question}呢", question.replace("红", "兰"), f"Die {word}.", phrase.upper()]
+    docs = documents(spark, [*texts, "so it is 苹果", "Define photosynthetic rates"])
+    with pytest.warns(UserWarning, match="Skipped 2 benchmark"):
+        assert tuples(find_contamination(docs, items).drop("similarity")) == [
+            (0, 0, 0, 2, 2 + len(question)),
+            (1, 0, 1, 0, len(question)),
+            (2, 1, 0, 4, 4 + len(word)),
+            (3, 2, 0, 0, len(phrase)),
+        ]
+
+
 def test_every_verbatim_item_of_the_sample_is_found(spark, sample_dir):
     texts, items = (column_by_id(sample_dir, name, "text") for name in ("documents", "benchmark"))
     verbatim = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
