@@ -8,7 +8,7 @@ doubled until it agrees with both halves, which yields the ids of encoding the t
 import hashlib
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -142,6 +142,15 @@ def load_codec(spark: SparkSession, path: str) -> Broadcast:
     return share(spark, Codec(path))
 
 
+def _streamed(function: Callable, result_type: str, name: str) -> Column:
+    """`function` of each value of a column, handed to Python a hundred rows at a time.
+
+    An Arrow batch has up to 10,000 texts, and their ids are larger still. Both would be held
+    several times over, in the JVM and in Python, for work that is done text by text anyway.
+    """
+    return F.udf(function, result_type, useArrow=False)(name)
+
+
 def encode_documents(docs: DataFrame, codec: Broadcast, leaf_chars: int = 32_768) -> DataFrame:
     """`doc_id`, `n_tokens` and `token_ids`, as little-endian unsigned 32-bit integers, per row.
 
@@ -152,9 +161,11 @@ def encode_documents(docs: DataFrame, codec: Broadcast, leaf_chars: int = 32_768
     texts = id_and_text(docs)
     is_long = F.length("text") > leaf_chars
 
-    def encode(column: pa.Array) -> pa.Array:
-        rows = (codec.value.encode(text).tobytes() for text in column.to_pylist())
-        return pa.array(rows, pa.binary())
+    def encode(text: str) -> bytes:
+        return codec.value.encode(text).tobytes()
+
+    def encode_leaves(column: pa.Array) -> pa.Array:
+        return pa.array(map(encode, column.to_pylist()), pa.binary())
 
     def concatenate(leaves: pa.Table) -> pa.Table:
         leaves = leaves.sort_by("leaf")
@@ -169,12 +180,12 @@ def encode_documents(docs: DataFrame, codec: Broadcast, leaf_chars: int = 32_768
         .select("doc_id", "version", F.posexplode(cut).alias("leaf", "text"))
         .groupBy("doc_id", "version", "leaf", "text")
         .agg(F.count("*").cast("int").alias("copies"))
-        .withColumn("token_ids", over_texts(encode, "binary"))
+        .withColumn("token_ids", over_texts(encode_leaves, "binary"))
         .groupBy("doc_id", "version")
         .applyInArrow(concatenate, "doc_id long, copies int, token_ids binary")
         .select("doc_id", "token_ids", F.explode(F.array_repeat(F.lit(0), "copies")))
     )
-    short_ones = texts.where(~is_long).withColumn("token_ids", over_texts(encode, "binary"))
+    short_ones = texts.where(~is_long).withColumn("token_ids", _streamed(encode, "binary", "text"))
     count = (F.octet_length("token_ids") / TOKEN.itemsize).cast("long").alias("n_tokens")
     columns = "doc_id", count, "token_ids"
     return short_ones.select(*columns).union(long_ones.select(*columns))
@@ -196,12 +207,12 @@ def round_trip_digests(encoded: DataFrame, codec: Broadcast) -> DataFrame:
     encodes, and neither ids nor decoded texts travel back.
     """
 
-    def digests(packed: pa.Array) -> pa.Array:
-        ids = Ragged.from_binary(packed, TOKEN)
-        decoded = codec.value.decode(ids).cast(pa.binary()).to_pylist()
-        hashed = ([hashlib.sha256(row).hexdigest() for row in rows] for rows in (ids, decoded))
-        return pa.StructArray.from_arrays([ids.sizes, *hashed], list(_DIGESTS))
+    def digests(packed: bytes | None) -> tuple[int, str, str]:
+        ids = Ragged.from_binary(pa.array([packed], pa.binary()), TOKEN)
+        decoded = codec.value.decode(ids)[0].as_py().encode()
+        hashed = (hashlib.sha256(data).hexdigest() for data in (ids.values, decoded))
+        return len(ids.values), *hashed
 
     result_type = ", ".join(map(" ".join, _DIGESTS.items()))
-    summary = over_slices(digests, result_type, F.col("token_ids"))
+    summary = _streamed(digests, result_type, "token_ids")
     return encoded.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")

@@ -5,10 +5,12 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tabulary.llm import bpe, jobs
+from tabulary.llm.tables import share
 from tests.llm.corpus import column_by_id, documents, prose, table
 from tests.support import sample_folder, tuples
 
@@ -66,6 +68,20 @@ def test_odd_rows_are_encoded_and_decoded(spark, name):
     assert tuples(bpe.decode_documents(unusable, codec).select("decoded")) == [("",), ("",)]
 
 
+def test_ids_do_not_pile_up_in_a_worker(spark):
+    class Gauge:
+        """A made-up codec, whose ids are the megabytes that Arrow holds in its process."""
+
+        def encode(self, text):
+            return np.full(len(text), pa.total_allocated_bytes() >> 20, "<u4")
+
+    docs = spark.range(2_000, numPartitions=1).selectExpr("id doc_id", "rpad(id, 8000) text")
+    encoded = bpe.encode_documents(docs, share(spark, Gauge()))
+    readings = tuples(encoded.selectExpr("substring(token_ids, 1, 4)"))
+    held = [int.from_bytes(reading, "little") for (reading,) in readings]
+    assert len(held) == 2_000 and max(held) - min(held) < 8
+
+
 def test_digests_of_the_sample(spark):
     folder, tokenizer = sample_folder("sf0.01"), Tokenizer.from_file(jobs.default_tokenizer())
     expected = []
