@@ -2,16 +2,17 @@
 
 The writes are replayed once, which gives every version that an event has had and the moments at
 which it began and ended. All versions of a calendar are ranked under each order in use, and the
-ranks form the leaves of a tree. A request then walks down from the root, asking only how many
-versions under a node were alive at its moment. No calendar is copied per request, and the requests
-to one calendar don't wait for each other.
+ranks form the leaves of a tree that is as deep as that calendar needs. A request then walks down
+from the root, asking only how many versions under a node's children were alive at its moment. No
+calendar is copied per request, and the requests to one calendar don't wait for each other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulary.functions.geo import location_suburb
 from tabulary.functions.links import neighbour_link
 from tabulary.functions.numbers import quotient
 from tabulary.operators.calendar import listing
@@ -25,7 +26,7 @@ from tabulary.operators.calendar.events import (
 )
 from tabulary.operators.calendar.replay import ACCEPTED, BULKY, TRACKED, replay_requests
 from tabulary.operators.joins import attach
-from tabulary.operators.ranking import with_gaps_filled, with_row_number, with_running_total
+from tabulary.operators.ranking import running_totals_at, with_gaps_filled, with_row_number
 from tabulary.scratch import stage
 
 FAN_OUT = 64
@@ -55,8 +56,9 @@ def reads_as_of(events: DataFrame, requests: DataFrame, fan_out: int = FAN_OUT)
 
     ranked = _rank(versions, pages.select(*_RANKING).union(reads.select(*_RANKING)).distinct())
     timeline = ranked.where(F.col("ordering") == _TIMELINE)
+    asked_for = attach(timeline, reads.select(*EVENT_KEY), EVENT_KEY, "left_semi")
     # At most one version of an event is alive, so this sum is its position, or 0.
-    reads = _total_as_of(reads, timeline, EVENT_KEY, F.col("position"), "own")
+    reads = stage(_total_as_of(reads, asked_for, EVENT_KEY, F.col("position"), "own"), "reads")
     is_found = F.col("own") > 0
     askers = pages.select(*_ASKER, "ordering", "skipped", "last").unionByName(
         reads.where(is_found).drop("event_id"), allowMissingColumns=True
@@ -64,14 +66,16 @@ def reads_as_of(events: DataFrame, requests: DataFrame, fan_out: int = FAN_OUT)
 
     side = F.coalesce(F.signum(F.col("position") - F.col("own")), F.lit(0))
     shown = F.when(side == 0, F.struct("position", "event_id", "event_name"))
+    previous_id = F.max_by("event_id", F.when(side < 0, F.col("position")))
+    next_id = F.min_by("event_id", F.when(side > 0, F.col("position")))
     is_on_timeline = F.min("counts") > 0
     contents = (
         attach(_descend(askers, ranked, fan_out), ranked, [*_RANKING, "position"], "inner")
         .groupBy("request_id")
         .agg(
             F.sort_array(F.collect_list(shown)).alias("shown"),
-            F.when(is_on_timeline, F.max(F.when(side < 0, F.col("event_id")))).alias("previous_id"),
-            F.when(is_on_timeline, F.max(F.when(side > 0, F.col("event_id")))).alias("next_id"),
+            F.when(is_on_timeline, previous_id).alias("previous_id"),
+            F.when(is_on_timeline, next_id).alias("next_id"),
         )
     )
     outcomes = listings.join(pages.select("request_id", "next_href"), "request_id", "left")
@@ -103,11 +107,16 @@ def _versions(events: DataFrame, requests: DataFrame) -> DataFrame:
         ),
         allowMissingColumns=True,
     )
-    versions = with_gaps_filled(states, ["since"], EVENT_KEY, BULKY, ahead=["since"]).withColumns(
-        {**{name: F.col(name)[name] for name in BULKY}, "until": F.col("next_since")}
+    # Listings show nothing of the locations but a suburb, so the rest need not be shuffled.
+    suburb = F.struct(location_suburb(F.col("locations.locations")).alias("suburb"))
+    states = states.withColumn("suburb", F.when(F.col("locations").isNotNull(), suburb))
+    texts = ("suburb", "description")
+    states = states.select(*EVENT_KEY, *TRACKED, *texts, "outcome", "since")
+    versions = with_gaps_filled(states, ["since"], EVENT_KEY, texts, ahead=["since"]).withColumns(
+        {**{name: F.col(name)[name] for name in texts}, "until": F.col("next_since")}
     )
     alive = versions.where(~F.col("outcome").eqNullSafe("deleted"))
-    return listing.listed_fields(alive, "since", "until")
+    return alive.select("calendar_id", *listing.FIELDS.values(), "since", "until")
 
 
 def _rank(versions: DataFrame, orderings: DataFrame) -> DataFrame:
@@ -125,10 +134,8 @@ def _rank(versions: DataFrame, orderings: DataFrame) -> DataFrame:
     return stage(ranked, "ranks")
 
 
-def _total_as_of(
-    askers: DataFrame, versions: DataFrame, keys: Sequence[str], amount: Column, name: str
-) -> DataFrame:
-    """Add the sum of `amount` over the versions with a request's keys that were alive for it."""
+def _steps(versions: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """A `step` up by `amount` at the `moment` when a version began, and down when it ended."""
     steps = F.array(
         F.struct(F.col("since").alias("moment"), amount.alias("step")),
         F.when(
@@ -136,44 +143,83 @@ def _total_as_of(
             F.struct(F.col("until").alias("moment"), (-amount).alias("step")),
         ),
     )
-    changes = versions.select(*keys, F.inline(steps)).groupBy(*keys, "moment")
-    changes = changes.agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+    return versions.select(*keys, F.inline(steps)).where(F.col("step") != 0)
+
+
+def _netted(steps: DataFrame) -> DataFrame:
+    """The steps with equal keys and moments as one, unless they cancel out."""
+    groups = steps.groupBy(*steps.drop("step").columns)
+    return groups.agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+
+
+def _totals_as_of(
+    askers: DataFrame, steps: DataFrame, keys: Sequence[str], amounts: Sequence[Column], name: str
+) -> DataFrame:
+    """Add an array of the sums of `amounts` over the earlier steps with a request's keys."""
     log = askers.withColumn("moment", F.struct(*REQUEST_ORDER))
-    log = log.unionByName(changes, allowMissingColumns=True)
-    totals = with_running_total(log, F.col("step"), ["moment"], keys, name)
-    return totals.where(F.col("step").isNull()).select(*askers.columns, name)
+    log = log.unionByName(steps, allowMissingColumns=True)
+    totals = running_totals_at(log, F.col("step").isNull(), amounts, ["moment"], keys, name)
+    return totals.select(*askers.columns, name)
+
+
+def _total_as_of(
+    askers: DataFrame, versions: DataFrame, keys: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """Add the sum of `amount` over the versions with a request's keys that were alive for it."""
+    steps = _netted(_steps(versions, keys, amount))
+    totals = _totals_as_of(askers, steps, keys, [F.col("step")], name)
+    return totals.withColumn(name, F.col(name)[0])
 
 
 def _descend(askers: DataFrame, ranked: DataFrame, fan_out: int) -> DataFrame:
-    """The positions that answer each request: a page's, or a read's `own` and its neighbours'.
+    """The positions that answer each request: a page's, or a read's `own` and a few around it.
 
-    At every level a listing keeps the nodes that its page reaches into. A read keeps the node of
-    its event and the nearest node on either side under which a version is alive.
+    A calendar takes part only from the level of its own root down, so that a large one adds no
+    work for the others.
     """
-    sizes = ranked.where(F.col("position") == 1).select(*_RANKING, "positions")
-    spans, longest = [1], sizes.agg(F.max("positions")).first()[0] or 0
+    positions = F.col("positions")
+    sizes = ranked.where(F.col("position") == 1).select(*_RANKING, positions)
+    spans, longest = [1], sizes.agg(F.max(positions)).first()[0] or 0
     while spans[0] * fan_out < longest:
         spans.insert(0, spans[0] * fan_out)
 
-    node, alive, before = F.col("node"), F.col("alive"), F.col("before")
     frontier = attach(askers, sizes, _RANKING, "inner").withColumns(
         {"node": F.lit(0).cast("long"), "before": F.lit(0).cast("long")}
     )
     for span in spans:
-        last_child = F.least(fan_out * (node + 1) - 1, quotient(F.col("positions") - 1, span))
-        children = frontier.withColumn("node", F.explode(F.sequence(fan_out * node, last_child)))
-        under = ranked.withColumn("node", quotient(F.col("position") - 1, span))
-        counted = _total_as_of(children, under, [*_RANKING, "node"], F.col("counts"), "alive")
-
-        request, own = Window.partitionBy("request_id"), quotient(F.col("own") - 1, span)
-        siblings = Window.partitionBy("request_id", quotient(node, fan_out)).orderBy("node")
-        left = F.max(F.when((alive > 0) & (node < own), node)).over(request)
-        right = F.min(F.when((alive > 0) & (node > own), node)).over(request)
-        on_page = (alive > 0) & (before < F.col("last")) & (before + alive > F.col("skipped"))
-        frontier = (
-            counted.withColumn("is_near", node.isin(left, own, right))
-            .withColumn("before", before + F.sum(alive).over(siblings) - alive)
-            .where(on_page | F.col("is_near"))
-        )
-        frontier = stage(frontier.drop("alive", "is_near"), "frontier")
-    return frontier.select("request_id", *_RANKING, "own", (node + 1).alias("position"))
+        frontier = stage(frontier, "frontier")
+        has_level = (positions > span) | F.lit(span == 1)
+        children = _children(frontier.where(has_level), ranked.where(has_level), span, fan_out)
+        frontier = children.unionByName(frontier.where(~has_level))
+    return frontier.select("request_id", *_RANKING, "own", (F.col("node") + 1).alias("position"))
+
+
+def _children(frontier: DataFrame, ranked: DataFrame, span: int, fan_out: int) -> DataFrame:
+    """Replace each `node` by those of its children, of `span` positions, that the request needs.
+
+    A listing keeps the children that its page reaches into. A read keeps that of its event and the
+    nearest on either side under which a version is alive. One row per node is shuffled; it learns
+    the counts of all children at once.
+    """
+    node, child, place = F.col("node"), F.col("child"), quotient(F.col("position") - 1, span)
+    keys = [*_RANKING, "node"]
+    under = ranked.withColumns({"node": quotient(place, fan_out), "child": place % fan_out})
+    steps = _steps(under, [*keys, "child"], F.col("counts"))
+    if span > 1:
+        steps = _netted(steps)
+    amounts = [F.expr(f"IF(child < {bound}, step, 0)") for bound in range(fan_out + 1)]
+    counted = _totals_as_of(frontier, steps, keys, amounts, "alive")
+
+    def alive_before(number: Column) -> Column:
+        return F.col("alive")[F.least(F.greatest(number, F.lit(0)), F.lit(fan_out)).cast("int")]
+
+    start, end, before = alive_before(child), alive_before(child + 1), F.col("before")
+    own = quotient(F.col("own") - 1, span) - fan_out * node
+    is_nearest = own.isNotNull() & ((end == alive_before(own)) | (start == alive_before(own + 1)))
+    is_on_page = (before + start < F.col("last")) & (before + end > F.col("skipped"))
+    return (
+        counted.withColumn("child", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))))
+        .where((child == own) | ((end > start) & (is_on_page | is_nearest)))
+        .withColumns({"node": fan_out * node + child, "before": before + start})
+        .select(*frontier.columns)
+    )

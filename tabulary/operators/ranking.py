@@ -107,6 +107,42 @@ def with_running_total(
     )
 
 
+def running_totals_at(
+    df: DataFrame,
+    wanted: Column,
+    amounts: Sequence[Column],
+    order: Sequence[ColumnOrName],
+    within: Sequence[str],
+    name: str,
+) -> DataFrame:
+    """The `wanted` rows, with an array of what `with_running_total` gives for each of `amounts`.
+
+    The amounts are worked out after the last shuffle and sort, so their number widens neither.
+    """
+    runs = _sorted_runs(df, [*within, *order], df.columns)
+    span = [*map(quoted, within), "_run"]
+    sums = [F.sum(F.coalesce(amount, F.lit(0))) for amount in amounts]
+    across_runs = Window.partitionBy(*span[:-1]).orderBy("_run")
+    earlier_runs = across_runs.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*span).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        runs.groupBy(*span)
+        .agg(F.array(*(F.sum(total).over(earlier_runs) for total in sums)).alias("_carried"))
+        .where(F.col("_carried")[0].isNotNull())
+    )
+    in_run = (
+        runs.repartition(*span)
+        .sortWithinPartitions(*span, "_place")
+        .withColumn(name, F.array(*(total.over(so_far) for total in sums)))
+        .where(wanted)
+    )
+    return (
+        attach(in_run, carried, [*within, "_run"])
+        .withColumn(name, F.coalesce(F.zip_with(name, "_carried", lambda a, b: a + b), name))
+        .drop("_run", "_place", "_carried")
+    )
+
+
 def with_gaps_filled(
     df: DataFrame,
     order: Sequence[ColumnOrName],

@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tabulary.operators import ranking
 from tabulary.operators.calendar import changes, history, replay
 from tabulary.operators.calendar.events import typed_events
 from tabulary.plans import calendar_writes
@@ -265,6 +266,33 @@ def test_reads_are_the_same_through_a_deep_tree(spark, awkward_dir):
     assert tuples(answers) == reads_of(awkward_dir)
 
 
+def test_reads_of_a_large_calendar_sort_few_rows_each(spark, monkeypatch):
+    def recorded(rows, materialise=ranking.materialise):
+        sorts.append(materialise(rows))
+        return sorts[-1]
+
+    sorts, count = [], 5_000
+    monkeypatch.setattr(ranking, "materialise", recorded)
+    # One event a day, with ids that fall as the days pass.
+    days = (dt.date(2023, 3, 1) - dt.timedelta(n) for n in range(count))
+    stored = [
+        {"calendar_id": 1, "event_id": n, "event_date": f"{day:%d-%m-%Y}"}
+        | {"from_time": "9:00", "to_time": "10:00"}
+        for n, day in enumerate(days)
+    ]
+    asked = range(1, count - 1, 7)
+    log = [
+        {"request_id": n, "calendar_id": 1, "received_at": dt.datetime(2023, 3, 1), "verb": "GET"}
+        | {"event_id": n}
+        for n in asked
+    ]
+    events = typed_events(frame(spark, CALENDAR_EVENTS, stored))
+    assert tuples(history.reads_as_of(events, frame(spark, EVENT_REQUESTS, log))) == [
+        (n, 1, "found", [n], [None], f"/events/{n + 1}", f"/events/{n - 1}") for n in asked
+    ]
+    assert sum(rows.count() for rows in sorts) < 3 * count + 20 * len(asked)
+
+
 def test_updates_are_the_same_in_lanes_and_waves(spark, awkward_dir):
     answers, expected = served(awkward_dir, "PUT", "DELETE")
     events = typed_events(load(spark, awkward_dir, CALENDAR_EVENTS))
