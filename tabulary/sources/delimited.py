@@ -15,6 +15,8 @@ from tabulary.sources.layouts import Layout
 # noncharacter serves as that spelling, which leaves "" to mean empty text.
 _UNUSED_TEXT = "\uffff"
 
+ROWS_PER_FILE = 100_000
+
 
 def csv_reader(
     spark: SparkSession, separator: str = ",", multi_line: bool = True
@@ -36,8 +38,12 @@ def csv_reader(
 
 
 def write_delimited(df: DataFrame, path: str, separator: str = ",", header: bool = True) -> None:
-    """Write a new folder of delimited files. An existing path is an error."""
-    df.write.csv(
+    """Write a new folder of delimited files. An existing path is an error.
+
+    A file with line breaks in its fields can only be read whole, so none gets more than
+    `ROWS_PER_FILE` rows.
+    """
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         sep=separator,
         header=header,
@@ -55,11 +61,38 @@ def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[st
 def read_text_fields(
     spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True
 ) -> DataFrame:
-    """All fields as text, under the files' own headings."""
+    """All fields as text, under the files' own headings.
+
+    Files too large for one task are split wherever every line proves to be a whole record.
+    `multi_line=False` promises as much, and saves the pass that checks it.
+    """
     schema = StructType([StructField(h, StringType()) for h in read_header(spark, path, separator)])
+    if multi_line and _has_large_file(spark, path):
+        multi_line = not _lines_are_records(spark, path, separator)
     return csv_reader(spark, separator, multi_line).schema(schema).load(path)
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file has more bytes than the session gives to one task."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.search(r"(\d+)([kmgtp]?)", setting).groups()
+    task_bytes = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return not spark.read.text(path).where(F.col("_metadata.file_size") > task_bytes).isEmpty()
+
+
+def _lines_are_records(spark: SparkSession, path: str, separator: str) -> bool:
+    """Whether reading line by line gives the same rows, judged by a parallel scan of all lines.
+
+    No line may leave a quote open. That way of reading also skips a line of only white space, and
+    drops a byte order mark from the first line of each task.
+    """
+    separator, line = re.escape(separator), F.col("value")
+    field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}]*+)'
+    is_open = line.contains('"') & ~line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+    is_at_risk = line.rlike(r"\A(?:[\x00-\x20]++\z|\ufeff)")
+    return spark.read.text(path).where(is_open | is_at_risk).isEmpty()
+
+
 def read_delimited(
     spark: SparkSession, path: str, layout: Layout, multi_line: bool = True
 ) -> DataFrame:

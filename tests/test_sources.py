@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulary.plans import catalogue, catalogue_sql, discovery, enrichment, models
 from tabulary.sources import layouts
@@ -33,6 +34,41 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, separator):
     assert tuples(read_delimited(spark, str(tmp_path / "notes"), layout)) == tuples(rows)
 
 
+def most_rows_in_a_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("separator", [",", "\t"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, separator):
+    layout = Layout("notes", {"a": "string", "n": "int", "b": "string"}, separator=separator)
+    texts = [text and text[:50] for text in TRICKY if not set("\r\n\ufeff") & set(text or "")]
+    rows = spark.createDataFrame([(v, n, v) for n, v in enumerate(texts * 100)], layout.schema)
+    write_delimited(rows.coalesce(1), str(tmp_path / "notes"), separator)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        read = read_delimited(spark, str(tmp_path / "notes"), layout)
+        assert tuples(read) == tuples(rows)
+        assert most_rows_in_a_task(read) < 400
+
+
+@pytest.mark.parametrize("odd_row", [("a", "b\nc\td"), ('"\r', "b"), (None, None), ("\ufeffa", "")])
+def test_a_large_file_is_not_split_if_that_would_change_a_row(spark, tmp_path, odd_row):
+    layout = Layout("notes", {"a": "string", "b": "string"}, separator="\t")
+    rows = spark.createDataFrame([("a", "b")] * 3_000 + [odd_row] * 3_000, layout.schema)
+    write_delimited(rows.coalesce(1), str(tmp_path / "notes"), "\t")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert tuples(read_delimited(spark, str(tmp_path / "notes"), layout)) == tuples(rows)
+
+
+def test_many_rows_with_line_breaks_are_written_for_several_readers(spark, tmp_path):
+    layout = Layout("notes", {"id": "bigint", "note": "string"})
+    rows = spark.range(250_000, numPartitions=1).withColumn("note", F.lit("a\nb"))
+    write_delimited(rows, str(tmp_path / "notes"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        read = read_delimited(spark, str(tmp_path / "notes"), layout)
+        assert tuples(read.groupBy("note").count()) == [("a\nb", 250_000)]
+        assert most_rows_in_a_task(read) <= 100_000
+
+
 def test_headings_are_matched_by_name(spark, tmp_path):
     header = "Diet,Person,gender,Age,Height,pre.weight,Notes,weight6weeks"
     write(tmp_path / "diet_trials.csv", f"{header}\r\n3,007,NA,44,168,71,fine,69.5\r\n")
@@ -130,6 +166,9 @@ def test_one_large_file_is_read_by_several_tasks_if_no_field_spans_lines(spark,
         return cities.selectExpr("spark_partition_id()").distinct().count()
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert (tasks(), tasks(multi_line=False)) == (4, 4)
+        # Made-up stray quotes leave it in doubt where records end, so only the promise splits.
+        write(tmp_path / "book_cities.csv", "city,country\n" + 'Ashby,"Ut"op\n' * 1_000)
         assert (tasks(), tasks(multi_line=False)) == (1, 4)
 
 
