@@ -12,10 +12,14 @@ FEATURES = list(ATM_RECORDS.columns)[2:-2]
 
 
 class PlainSites:
-    """The encoded training and test sites of a data folder, ordered by id."""
+    """The encoded training and test sites of a data folder, ordered by id.
 
-    def __init__(self, folder):
+    The texts in `markers` stand for a missing value.
+    """
+
+    def __init__(self, folder, markers=()):
         rows = sorted(input_rows(folder, ATM_RECORDS), key=lambda row: row["row_id"])
+        rows = [{name: None if v in markers else v for name, v in row.items()} for row in rows]
         self.train = [row for row in rows if row["source_file"] == "train"]
         self.test = [row for row in rows if row["source_file"] == "test"]
         for name in [*FEATURES, "rating", "revenue"]:
